@@ -84,3 +84,8 @@ SELECT model, NULL::INTEGER, CASE WHEN count(auc) = count(*) THEN avg(auc) END F
 """
 
 APPROX_OVR_AUC_SQL = OVR_AUC_SQL
+
+STREAM_CONFUSION_COUNTS_SQL = (
+    "SELECT model, regime AS actual, prediction AS predicted, count(*) AS n FROM regime_predictions "
+    "WHERE regime IS NOT NULL GROUP BY ALL"
+)

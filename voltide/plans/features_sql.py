@@ -136,3 +136,8 @@ INTRADAY_FEATURES_SQL = (
     "SELECT ticker, date, close, log_return, rv_10, rv_20, rv_60, vol_mean_10, vol_std_10, vol_mean_20, vol_std_20, fwd_rv_5 "
     f"FROM ({features_sql(RESAMPLE_TRADES_HOURLY_SQL)})"
 )
+
+STREAM_MARKET_CONTEXT_SQL = f"""
+SELECT c.*, i.vix_close, i.vix_volume, i.vix_log_return, i.vix_rv_10, i.vix_rv_20
+FROM ({CORRECTED_CLEAN_SQL}) c LEFT JOIN ({INDEX_FEATURES_SQL}) i ON c.date = i.date
+"""
