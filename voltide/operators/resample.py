@@ -15,13 +15,14 @@ def usable_prints(prints: DataFrame) -> DataFrame:
     """Prints with a usable price, each trade once.
 
     Repeated prints are exact copies sharing a ``trade_id``; grouping by the
-    trade number (with a map-side partial stage) keeps one of each.
+    trade number (and its ticker, which copies share) keeps one of each.  The
+    remaining buffers are fixed-width, so this stays a hash aggregate with a
+    map-side partial stage.
     """
     require_columns(prints, PRINT_COLUMNS, "trade prints")
     valid = prints.filter(is_valid_price("price"))
-    return valid.groupBy("trade_id").agg(
+    return valid.groupBy("trade_id", "ticker").agg(
         F.first("ts").alias("ts"),
-        F.first("ticker").alias("ticker"),
         F.first("price").alias("price"),
         F.first("size").alias("size"),
     )
