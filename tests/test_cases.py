@@ -259,3 +259,22 @@ def test_ingest_wide_and_flat(spark):
     assert tagged["ticker"] == "ZZ" and tagged["adj_close"] is None
     empty = wide_to_long(wide.limit(0))
     assert empty.count() == 0 and empty.columns == ["date", "ticker", "open", "high", "low", "close", "adj_close", "volume"]
+
+
+@pytest.mark.parametrize("block", [60, 97, 1000])
+def test_blocked_features_equal_whole_series(spark, block):
+    rng = random.Random(11)
+    parts = []
+    for t, n in (("A", 400), ("B", 61), ("C", 3)):
+        closes = [100.0]
+        for _ in range(n - 1):
+            closes.append(closes[-1] * math.exp(rng.gauss(0, 0.02)))
+        parts.append(_series(spark, closes, [rng.randint(0, 1000) for _ in range(n)], ticker=t))
+    df = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    whole = sorted(map(tuple, add_features(df).collect()), key=lambda r: (r[1], r[0]))
+    blocked = sorted(map(tuple, add_features(df, block_rows=block).collect()), key=lambda r: (r[1], r[0]))
+    assert len(whole) == len(blocked)
+    for a, b in zip(whole, blocked):
+        assert a[:4] == b[:4]
+        for x, y in zip(a[4:], b[4:]):
+            assert (x is None and y is None) or x == pytest.approx(y, rel=1e-12)

@@ -7,11 +7,11 @@ landing was fine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltide.functions.columns import is_valid_bar, is_valid_price, strip_ticker
-from voltide.sources.bars import BAR_COLUMNS, RAW_BAR_COLUMNS, require_columns, REQUIRED_BAR_COLUMNS
+from voltide.sources.bars import BAR_COLUMNS, REQUIRED_BAR_COLUMNS, require_columns
 
 
 def normalize_keys(raw: DataFrame) -> DataFrame:
@@ -50,23 +50,30 @@ def classify_landings(raw: DataFrame, order_col: str = "seq") -> DataFrame:
     """Every landed row with ``ticker_key`` (stripped) and the first rule it breaks, or null when it is kept.
 
     Reasons, in order: ``superseded``, ``bad_price``, ``bad_volume``,
-    ``high_below_low``.  One window over the key computes the key's latest
-    arrival; the rows stay whole, so the raw ticker text is kept.
+    ``high_below_low``.  Each key's latest arrival comes from a grouped ``max``
+    (partial aggregation before the shuffle) joined back on the key with
+    null-safe equality, so a key landed very many times is split by adaptive
+    skew handling instead of sitting in one window task.  The rows stay whole,
+    so the raw ticker text is kept.
     """
     require_columns(raw, REQUIRED_BAR_COLUMNS + [order_col], "landed bars")
-    key = Window.partitionBy("ticker_key", "date")
+    keyed = raw.withColumn("ticker_key", strip_ticker("ticker"))
+    latest = keyed.groupBy("ticker_key", "date").agg(F.max(order_col).alias("_latest"))
+    latest = latest.select(F.col("ticker_key").alias("_k"), F.col("date").alias("_d"), "_latest")
+    on = keyed["ticker_key"].eqNullSafe(latest["_k"]) & (keyed["date"] == latest["_d"])
+    joined = keyed.join(latest, on, "left").drop("_k", "_d")
     prices_ok = F.lit(True)
     for p in ("open", "high", "low", "close"):
         prices_ok = prices_ok & is_valid_price(p)
     volume_ok = F.coalesce(F.col("volume").isNotNull() & (F.col("volume") >= 0), F.lit(False))
     range_ok = F.coalesce(F.col("high") >= F.col("low"), F.lit(False))
     reason = (
-        F.when(F.col(order_col) < F.max(order_col).over(key), "superseded")
+        F.when(F.col(order_col) < F.col("_latest"), "superseded")
         .when(~prices_ok, "bad_price")
         .when(~volume_ok, "bad_volume")
         .when(~range_ok, "high_below_low")
     )
-    return raw.withColumn("ticker_key", strip_ticker("ticker")).withColumn("reason", reason)
+    return joined.withColumn("reason", reason).drop("_latest")
 
 
 def quarantine_bars(raw: DataFrame, order_col: str = "seq") -> DataFrame:
@@ -129,16 +136,3 @@ def adjust_prices(bars: DataFrame) -> DataFrame:
     }
     return bars.withColumns(cols).select(*BAR_COLUMNS)
 
-
-__all__ = [
-    "RAW_BAR_COLUMNS",
-    "adjust_prices",
-    "bar_quality_by_ticker",
-    "bars_summary",
-    "classify_landings",
-    "clean_bars",
-    "latest_versions",
-    "normalize_keys",
-    "quarantine_bars",
-    "validate_bars",
-]

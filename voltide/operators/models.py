@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltide.settings import MODEL_FEATURES
@@ -85,19 +85,17 @@ def scaled_features(matrix: DataFrame, stats: Sequence[tuple[float, float]]) ->
 
 
 def class_weights(matrix: DataFrame, target: str = "regime") -> DataFrame:
-    """Per training class: its rows and the weight ``n / (k * rows)`` that equalises class totals."""
+    """Per training class: its rows and the weight ``n / (k * rows)`` that equalises class totals.
+
+    The window spans the per-class counts, one row per class.
+    """
     train = matrix.filter(F.col("split") == "train")
     counts = train.groupBy(target).agg(F.count("*").alias("rows"))
-    w = F.sum("rows").over(_all()) / (F.count("*").over(_all()) * F.col("rows"))
+    every = Window.partitionBy(F.lit(0))
+    w = F.sum("rows").over(every) / (F.count("*").over(every) * F.col("rows"))
     return counts.select(target, "rows", w.alias("weight"))
 
 
-def _all():
-    from pyspark.sql import Window
-
-    return Window.partitionBy(F.lit(0))
-
-
 def _weight_column(matrix: DataFrame, target: str) -> F.Column:
     rows = class_weights(matrix, target).collect()
     if len(rows) > MAX_CLASSES:

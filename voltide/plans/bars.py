@@ -5,14 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from voltide.operators import clean
 from voltide.operators.corrections import upsert_bars
 from voltide.operators.resample import resample_prints
-from voltide.operators.features import add_features
+from voltide.operators.features import features_in
 from voltide.settings import FeatureSettings
-from voltide.sources.bars import BAR_COLUMNS, read_raw_bars, select_bars
+from voltide.sources.bars import read_raw_bars, select_bars
 from voltide.sources.sinks import write_and_read
 from voltide.sources.vendor import canonical_bars, wide_to_long
 from voltide.workspace import output_path, table_path
@@ -142,18 +141,16 @@ def ingest_trade_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_rv20_from_trades_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's 20-bar annualised volatility per trading day, from trade-built daily bars."""
     daily = ingest_trade_bars_job(spark, data_dir)
-    feats = add_features(daily, FeatureSettings(rv_windows=(20,), vol_windows=()))
+    feats = features_in(spark, daily, FeatureSettings(rv_windows=(20,), vol_windows=()))
     return feats.select("ticker", "date", "close", "log_return", "rv_20")
 
 
 def intraday_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volatility and volume features over hourly bars built from trade prints."""
     hourly = resample_prints(trade_prints(spark, data_dir), "hour")
-    feats = add_features(hourly)
+    feats = features_in(spark, hourly)
     return feats.select(
         "ticker", "date", "close", "log_return", "rv_10", "rv_20", "rv_60",
         "vol_mean_10", "vol_std_10", "vol_mean_20", "vol_std_20", "fwd_rv_5",
     )
 
-
-__all__ = ["BAR_COLUMNS", "F"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from voltide.operators import clean
 from voltide.operators.corrections import merge_keyed, read_keyed
-from voltide.operators.features import add_features, drop_incomplete, drop_warmup, forward_labels
+from voltide.operators.features import features_in, drop_incomplete, drop_warmup, forward_labels
 from voltide.operators.regimes import assign_regimes, edges_frame, fit_approx_edges, fit_regime_edges
 from voltide.plans.bars import clean_table, raw_bars
 from voltide.plans.market import market_context_job
@@ -26,17 +26,17 @@ REFRESH_COLUMNS = [
 
 def add_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing return, volatility and volume features and the forward label on every clean bar."""
-    return add_features(clean_table(spark, data_dir))
+    return features_in(spark, clean_table(spark, data_dir))
 
 
 def drop_warmup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows with complete windows and label (library variant)."""
-    return drop_warmup(add_features(clean_table(spark, data_dir)))
+    return drop_warmup(features_in(spark, clean_table(spark, data_dir)))
 
 
 def complete_rows(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Merged bars with features, kept when the script variant's columns are all present; written once."""
-    feats = add_features(market_context_job(spark, data_dir), settings)
+    feats = features_in(spark, market_context_job(spark, data_dir), settings)
     return write_and_read(spark, drop_incomplete(feats, settings), output_path(spark, data_dir, "complete_features"))
 
 
@@ -75,7 +75,7 @@ def approx_regime_edges_job(spark: SparkSession, data_dir: str, train_end: str =
 
 
 def library_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    feats = add_features(clean_table(spark, data_dir))
+    feats = features_in(spark, clean_table(spark, data_dir))
     return write_and_read(spark, feats, output_path(spark, data_dir, "library_features"))
 
 
@@ -95,7 +95,7 @@ def library_regime_edges_job(spark: SparkSession, data_dir: str, train_end: str
 
 def library_labelled_features_job(spark: SparkSession, data_dir: str, train_end: str = TRAIN_END) -> DataFrame:
     """Library path end to end: features, warm-up rows dropped, regimes fitted on what remains; written."""
-    rows = write_and_read(spark, drop_warmup(add_features(clean_table(spark, data_dir))), output_path(spark, data_dir, "warm_features"))
+    rows = write_and_read(spark, drop_warmup(features_in(spark, clean_table(spark, data_dir))), output_path(spark, data_dir, "warm_features"))
     edges, _ = fit_regime_edges(rows, DEFAULT_SETTINGS.label_col, train_end)
     out = assign_regimes(rows, DEFAULT_SETTINGS.label_col, edges)
     return write_and_read(spark, out, output_path(spark, data_dir, "library_labelled_features"))
@@ -122,13 +122,13 @@ def multi_horizon_labels_job(spark: SparkSession, data_dir: str, horizons: tuple
 def adjusted_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return and volatility features on split- and dividend-adjusted prices."""
     adjusted = clean.adjust_prices(clean_table(spark, data_dir))
-    feats = add_features(adjusted)
+    feats = features_in(spark, adjusted)
     return feats.select("ticker", "date", "close", "log_return", "rv_10", "rv_20", "rv_60", "fwd_rv_5")
 
 
 def model_ready_rows(merged: DataFrame) -> DataFrame:
     """Merged bars with features whose thirteen model inputs are all present."""
-    feats = add_features(merged)
+    feats = features_in(merged.sparkSession, merged)
     cond = F.lit(True)
     for f in MODEL_FEATURES:
         cond = cond & F.col(f).isNotNull()
@@ -151,7 +151,7 @@ def refresh_features(spark: SparkSession, target: str, clean_bars: DataFrame, to
     """Recompute features only for ``touched`` tickers from the clean table and swap their rows in."""
     tickers = touched.select("ticker").distinct()
     affected = clean_bars.join(tickers, clean_bars["ticker"].eqNullSafe(tickers["ticker"]), "left_semi")
-    fresh = add_features(affected).select(*REFRESH_COLUMNS)
+    fresh = features_in(spark, affected).select(*REFRESH_COLUMNS)
     return merge_keyed(spark, target, fresh, ["ticker"], ["ticker"], REFRESH_COLUMNS, removed_keys=tickers)
 
 
@@ -162,7 +162,7 @@ def incremental_feature_refresh_job(spark: SparkSession, data_dir: str) -> DataF
     clean_target = output_path(spark, data_dir, "refresh_clean_bars")
     feature_target = output_path(spark, data_dir, "refresh_features")
     base = upsert_bars(spark, clean_target, clean.clean_bars(raw_bars(spark, data_dir)), replace=True)
-    merge_keyed(spark, feature_target, add_features(base).select(*REFRESH_COLUMNS), ["ticker"], ["ticker"], REFRESH_COLUMNS, replace=True)
+    merge_keyed(spark, feature_target, features_in(spark, base).select(*REFRESH_COLUMNS), ["ticker"], ["ticker"], REFRESH_COLUMNS, replace=True)
     batch = clean.latest_versions(raw_bars(spark, data_dir, "bar_corrections"))
     corrected = upsert_bars(spark, clean_target, batch)
     refresh_features(spark, feature_target, corrected, batch.filter(F.col("ticker").isNotNull()))

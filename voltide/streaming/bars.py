@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltide.functions.columns import is_valid_bar
 from voltide.operators import clean
 from voltide.operators.corrections import merge_keyed, read_keyed, upsert_bars
-from voltide.operators.features import add_features
 from voltide.operators.market import join_index
 from voltide.operators import models
 from voltide.plans.features import REFRESH_COLUMNS, model_ready_rows, refresh_features
@@ -58,7 +58,7 @@ def stream_market_context(spark: SparkSession, stream: DataFrame, index: DataFra
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         upsert_bars(spark, clean_target, batch)
-        flagged = batch.withColumn("_valid", clean.is_valid_bar())
+        flagged = batch.withColumn("_valid", is_valid_bar())
         live = join_index(flagged.filter("_valid").select(*BAR_COLUMNS), index)
         gone = flagged.filter(~F.col("_valid")).select("ticker", "date")
         merge_keyed(spark, merged_target, live, ["ticker", "date"], ["ticker"], MERGED_COLUMNS, removed_keys=gone)
@@ -131,5 +131,3 @@ def stream_score_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     index = write_and_read(spark, index_context(spark, data_dir), f"{base}/index", order_by=("date",))
     return stream_score_bars(spark, landed_bars(spark, data_dir), index, fitted, base)
 
-
-__all__ = ["add_features", "stream_clean_bars_job", "stream_market_context_job", "stream_feature_updates_job", "stream_score_bars_job"]
