@@ -10,7 +10,8 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
-from voltide.plans import bars, baselines, evaluation, features, market
+from voltide.plans import bars, baselines, diagnostics, evaluation, features, market
+from voltide.plans import diagnostics_sql as D
 from voltide.plans import bars_sql as B
 from voltide.plans import baselines_sql as L
 from voltide.plans import evaluation_sql as E
@@ -64,6 +65,8 @@ CASES = [
     ("model_matrix", baselines.model_matrix_job, L.MODEL_MATRIX_SQL, TD),
     ("standardize_features", baselines.standardize_features_job, L.STANDARDIZE_FEATURES_SQL, TD),
     ("class_weights", baselines.class_weights_job, L.CLASS_WEIGHTS_SQL, ["regime"]),
+    ("regime_transitions", diagnostics.regime_transitions_job, D.REGIME_TRANSITIONS_SQL, ["from_regime", "to_regime"]),
+    ("feature_drift_by_year", diagnostics.feature_drift_by_year_job, D.FEATURE_DRIFT_BY_YEAR_SQL, ["year", "feature"]),
 ]
 
 

@@ -20,8 +20,8 @@ from voltide.workspace import output_path
 log = logging.getLogger(__name__)
 
 # Split bounds of the baseline run (both inclusive) and the end of the validation year.
-TEST_START = "2022-01-01 00:00:00"
-VAL_END = "2022-12-31 00:00:00"
+TEST_START = "2022-01-01"
+VAL_END = "2022-12-31"
 WALK_FORWARD_YEARS = (2022, 2023, 2024)
 
 MODEL_NAMES = ("logreg", "rf")
@@ -48,10 +48,12 @@ def split_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_profile(split_rows(spark, data_dir)).select("split", "regime", "n", "split_rows")
 
 
-def matrix_from(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
-    """Model input rows, written; the number of rows left out for a null target or feature is logged."""
+def matrix_from(rows: DataFrame, spark: SparkSession, path: str, counts: dict | None = None) -> DataFrame:
+    """Model input rows, written; the number of rows left out for a null target or feature is logged and kept in ``counts``."""
     dropped = models.left_out_rows(rows)
     log.info("model matrix leaves out %d rows with a null target or feature", dropped)
+    if counts is not None:
+        counts["left_out_rows"] = dropped
     return write_and_read(spark, models.model_matrix(rows), path)
 
 
@@ -144,7 +146,8 @@ def train_baselines_job(
     spark: SparkSession, data_dir: str, train_end: str = TRAIN_END, test_start: str = TEST_START
 ) -> DataFrame:
     """The whole baseline: label, split, fit both models, evaluate on test, save the models, write the report."""
-    matrix = matrix_from(split_rows(spark, data_dir, train_end, test_start), spark, output_path(spark, data_dir, "model_matrix"))
+    counts: dict = {}
+    matrix = matrix_from(split_rows(spark, data_dir, train_end, test_start), spark, output_path(spark, data_dir, "model_matrix"), counts)
     sizes = {r["split"]: r["n"] for r in matrix.groupBy("split").agg(F.count("*").alias("n")).collect()}
     fitted = fit_both(matrix)
     for name, m in fitted.items():
@@ -177,6 +180,7 @@ def train_baselines_job(
     report = {
         "train_size": sizes.get("train", 0),
         "test_size": sizes.get("test", 0),
+        "left_out_rows": counts["left_out_rows"],
         "feature_count": len(MODEL_FEATURES),
         "feature_cols": MODEL_FEATURES,
         "train_end": train_end,
@@ -224,7 +228,7 @@ def walk_forward_evaluation_job(spark: SparkSession, data_dir: str, years: tuple
     """Refit edges and both models each year on all earlier rows and score the following year."""
     results = None
     for year in years:
-        train_end = f"{year - 1}-12-31 00:00:00"
+        train_end = f"{year - 1}-12-31"
         labelled, _, _ = labelled_features(spark, data_dir, train_end, name=f"labelled_features_{year}")
         d = F.col("date")
         split = F.when(d <= ntz_literal(train_end), "train").when(

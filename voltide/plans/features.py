@@ -16,7 +16,7 @@ from voltide.sources.sinks import write_and_read
 from voltide.workspace import output_path
 
 # Labelling cut-off: regime edges are fitted on labels dated up to this instant.
-TRAIN_END = "2021-12-31 00:00:00"
+TRAIN_END = "2021-12-31"
 
 REFRESH_COLUMNS = [
     "ticker", "date", "close", "volume", "log_return", "rv_10", "rv_20", "rv_60",
