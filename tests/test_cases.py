@@ -278,3 +278,36 @@ def test_blocked_features_equal_whole_series(spark, block):
         assert a[:4] == b[:4]
         for x, y in zip(a[4:], b[4:]):
             assert (x is None and y is None) or x == pytest.approx(y, rel=1e-12)
+
+
+def test_resample_bars_to_weeks(spark):
+    rows = [(datetime(2024, 1, d), "A", float(d), float(d) + 1, float(d) - 1, float(d) + 0.5, None, d * 10) for d in (2, 3, 4, 5, 8)]
+    bars = spark.createDataFrame(rows, "date timestamp_ntz, ticker string, open double, high double, low double, close double, adj_close double, volume bigint")
+    from voltide.operators.resample import resample_bars
+
+    out = {r["date"].day: r for r in resample_bars(bars, "week").collect()}
+    assert sorted(out) == [1, 8]
+    week = out[1]
+    assert (week["open"], week["high"], week["low"], week["close"], week["volume"]) == (2.0, 6.0, 1.0, 5.5, 140)
+
+
+def test_select_features_by_prefix(spark):
+    from voltide.operators.models import select_features
+    from voltide.settings import MODEL_FEATURES
+
+    cols = ["date", "ticker", "open", "volume", *MODEL_FEATURES[:5], "log_return", *MODEL_FEATURES[6:], "fwd_rv_5", "regime"]
+    df = spark.createDataFrame([], ", ".join(f"`{c}` double" for c in cols))
+    assert select_features(df) == MODEL_FEATURES
+
+
+def test_ingest_wide_selects_and_adjusts(spark, tmp_path):
+    from voltide.sources.ingest import ingest_bars
+
+    wide = spark.createDataFrame(
+        [(datetime(2024, 1, 2), 10.0, 12.0, 9.0, 11.0, 5.5, 100), (datetime(2024, 1, 9), 10.0, 12.0, 9.0, 11.0, None, 100)],
+        "date timestamp_ntz, open_aa double, high_aa double, low_aa double, close_aa double, adj_close_aa double, volume_aa bigint",
+    )
+    path = str(tmp_path / "wide")
+    wide.write.parquet(path)
+    out = ingest_bars(spark, path, ["AA"], "2024-01-01", "2024-01-05", layout="wide", auto_adjust=True).collect()
+    assert len(out) == 1 and out[0]["close"] == 5.5 and out[0]["open"] == pytest.approx(5.0) and out[0]["adj_close"] is None

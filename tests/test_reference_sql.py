@@ -30,6 +30,7 @@ CASES = [
     ("select_bars", bars.select_bars_job, B.SELECT_BARS_SQL, ["seq"]),
     ("adjust_prices", bars.adjust_prices_job, B.ADJUST_PRICES_SQL, TD),
     ("upsert_bar_corrections", bars.upsert_bar_corrections_job, B.UPSERT_BAR_CORRECTIONS_SQL, TD),
+    ("weekly_bars", bars.weekly_bars_job, B.WEEKLY_BARS_SQL, TD),
     ("land_wide_quotes", bars.land_wide_quotes_job, B.LAND_WIDE_QUOTES_SQL, TD),
     ("wide_quotes_to_clean_bars", bars.wide_quotes_to_clean_bars_job, B.WIDE_QUOTES_TO_CLEAN_BARS_SQL, TD),
     ("land_single_symbol_bars", bars.land_single_symbol_bars_job, B.LAND_SINGLE_SYMBOL_BARS_SQL, ["date"]),

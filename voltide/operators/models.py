@@ -29,6 +29,18 @@ FOREST_SUBSET = "3"
 MAX_CLASSES = 1000
 
 
+# Model inputs are chosen by name: these prefixes plus the asset's own return.
+FEATURE_PREFIXES = ("rv_", "vol_", "vix_")
+
+
+def select_features(df: DataFrame) -> list[str]:
+    """Model input columns in table order: names starting ``rv_``, ``vol_`` or ``vix_``, and ``log_return``.
+
+    ``volume`` and the forward labels (``fwd_rv_*``) do not match.
+    """
+    return [c for c in df.columns if c == "log_return" or c.startswith(FEATURE_PREFIXES)]
+
+
 def model_matrix(rows: DataFrame, features: Sequence[str] = MODEL_FEATURES, target: str = "regime") -> DataFrame:
     """``ticker``, ``date``, ``split``, target and the feature array; rows with a null target or feature are left out."""
     cond = F.col(target).isNotNull()

@@ -55,3 +55,26 @@ def resample_prints(prints: DataFrame, unit: str = "hour", deduplicated: bool =
         F.lit(None).cast("double").alias("adj_close"),
         F.col("volume").cast("bigint").alias("volume"),
     ).select(*BAR_COLUMNS)
+
+
+def resample_bars(bars: DataFrame, unit: str = "day") -> DataFrame:
+    """Coarser bars from finer ones per (ticker, ``date_trunc(unit, date)``).
+
+    Open is the first bar's open and close the last bar's close (bars are one
+    per ticker and time, so time order is total); high and low are the
+    extremes, volume the sum, and the adjusted close the last bar's.  Every
+    aggregate has a fixed-width buffer, so this is a hash aggregate with a
+    map-side partial stage.
+    """
+    require_columns(bars, ["date", "ticker", "open", "high", "low", "close", "volume"], "bars")
+    bucket = F.date_trunc(unit, F.col("date")).cast("timestamp_ntz").alias("bucket")
+    has_adj = "adj_close" in bars.columns
+    out = bars.groupBy("ticker", bucket).agg(
+        F.min_by("open", "date").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "date").alias("close"),
+        (F.max_by("adj_close", "date") if has_adj else F.lit(None).cast("double")).alias("adj_close"),
+        F.sum("volume").cast("bigint").alias("volume"),
+    )
+    return out.withColumnRenamed("bucket", "date").select(*BAR_COLUMNS)

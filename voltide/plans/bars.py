@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltide.operators import clean
 from voltide.operators.corrections import upsert_bars
-from voltide.operators.resample import resample_prints
+from voltide.operators.resample import resample_bars, resample_prints
 from voltide.operators.features import features_in
 from voltide.settings import FeatureSettings
 from voltide.sources.bars import read_raw_bars, select_bars
@@ -94,6 +94,11 @@ def upsert_bar_corrections_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_bars(spark, target, batch)
 
 
+def weekly_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean daily bars rolled up into weekly bars (weeks start on Monday)."""
+    return resample_bars(clean_table(spark, data_dir), "week")
+
+
 def land_wide_quotes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide vendor download as long canonical bars, written as a landed table."""
     long = wide_to_long(spark.read.parquet(table_path(data_dir, "wide_quotes")))

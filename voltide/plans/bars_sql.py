@@ -153,3 +153,9 @@ FROM p GROUP BY ALL
 RESAMPLE_TRADES_HOURLY_SQL = trade_bars_sql("hour")
 
 INGEST_TRADE_BARS_SQL = trade_bars_sql("day")
+
+WEEKLY_BARS_SQL = f"""
+SELECT date_trunc('week', date) AS date, ticker, arg_min(open, date) AS open, max(high) AS high, min(low) AS low,
+  arg_max(close, date) AS close, arg_max_null(adj_close, date) AS adj_close, sum(volume)::BIGINT AS volume
+FROM ({CLEAN_BARS_SQL}) GROUP BY ALL
+"""

@@ -49,7 +49,13 @@ def split_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matrix_from(rows: DataFrame, spark: SparkSession, path: str, counts: dict | None = None) -> DataFrame:
-    """Model input rows, written; the number of rows left out for a null target or feature is logged and kept in ``counts``."""
+    """Model input rows, written; the number of rows left out for a null target or feature is logged and kept in ``counts``.
+
+    Features are chosen by name from the labelled table and must be the thirteen model inputs in their order.
+    """
+    chosen = models.select_features(rows)
+    if chosen != MODEL_FEATURES:
+        raise ValueError(f"labelled rows carry features {chosen}, expected {MODEL_FEATURES}")
     dropped = models.left_out_rows(rows)
     log.info("model matrix leaves out %d rows with a null target or feature", dropped)
     if counts is not None:
