@@ -311,3 +311,15 @@ def test_ingest_wide_selects_and_adjusts(spark, tmp_path):
     wide.write.parquet(path)
     out = ingest_bars(spark, path, ["AA"], "2024-01-01", "2024-01-05", layout="wide", auto_adjust=True).collect()
     assert len(out) == 1 and out[0]["close"] == 5.5 and out[0]["open"] == pytest.approx(5.0) and out[0]["adj_close"] is None
+
+
+def test_regime_runs_break_on_missing_regime(spark):
+    from voltide.plans.diagnostics import regime_duration, regime_runs
+
+    regimes = [0, 0, 1, None, 1, 1, 2, 0, 0, 0]
+    rows = [("T", datetime(2024, 1, i + 1), r) for i, r in enumerate(regimes)] + [("U", datetime(2024, 1, 1), 0)]
+    df = spark.createDataFrame(rows, "ticker string, date timestamp_ntz, regime int")
+    runs = sorted((r["ticker"], r["regime"], r["length"]) for r in regime_runs(df).collect())
+    assert runs == [("T", 0, 2), ("T", 0, 3), ("T", 1, 1), ("T", 1, 2), ("T", 2, 1), ("U", 0, 1)]
+    summary = {r["regime"]: (r["runs"], r["bars"], r["max_length"]) for r in regime_duration(df).collect()}
+    assert summary == {0: (3, 6, 3), 1: (2, 3, 2), 2: (1, 1, 1)}

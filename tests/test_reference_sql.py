@@ -68,6 +68,7 @@ CASES = [
     ("class_weights", baselines.class_weights_job, L.CLASS_WEIGHTS_SQL, ["regime"]),
     ("regime_transitions", diagnostics.regime_transitions_job, D.REGIME_TRANSITIONS_SQL, ["from_regime", "to_regime"]),
     ("feature_drift_by_year", diagnostics.feature_drift_by_year_job, D.FEATURE_DRIFT_BY_YEAR_SQL, ["year", "feature"]),
+    ("regime_duration", diagnostics.regime_duration_job, D.REGIME_DURATION_SQL, ["regime"]),
 ]
 
 

@@ -41,3 +41,32 @@ def feature_drift(matrix: DataFrame, features: list[str] = MODEL_FEATURES) -> Da
 def feature_drift_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly mean and deviation of the thirteen model features, to see how far later years drift from training."""
     return feature_drift(model_matrix(spark, data_dir))
+
+
+def regime_runs(labelled: DataFrame) -> DataFrame:
+    """Runs of consecutive labelled bars of one ticker in one regime; a bar without a regime ends a run."""
+    w = Window.partitionBy("ticker").orderBy("date")
+    starts = F.when(F.col("regime").isNull(), 0).when(F.lag("regime").over(w).eqNullSafe(F.col("regime")), 0).otherwise(1)
+    marked = labelled.select("ticker", "date", "regime", starts.alias("_start"))
+    runs = marked.withColumn("_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return (
+        runs.filter(F.col("regime").isNotNull())
+        .groupBy("ticker", "_run", "regime")
+        .agg(F.count("*").alias("length"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+        .drop("_run")
+    )
+
+
+def regime_duration(labelled: DataFrame) -> DataFrame:
+    """Per regime: number of runs, bars in them, and mean and longest run length."""
+    return regime_runs(labelled).groupBy("regime").agg(
+        F.count("*").alias("runs"),
+        F.sum("length").alias("bars"),
+        F.avg("length").alias("mean_length"),
+        F.max("length").alias("max_length"),
+    )
+
+
+def regime_duration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long a regime lasts once it starts: runs of consecutive bars per ticker, summarised per regime."""
+    return regime_duration(build_features_job(spark, data_dir))

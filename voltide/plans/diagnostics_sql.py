@@ -23,3 +23,17 @@ WITH e AS (
 SELECT year::INTEGER AS year, {_NAMES}[pos] AS feature, count(value) AS rows, avg(value) AS mean, stddev_pop(value) AS std
 FROM e GROUP BY year, pos
 """
+
+REGIME_DURATION_SQL = f"""
+WITH m AS (
+  SELECT ticker, date, regime,
+    CASE WHEN regime IS NULL THEN 0
+         WHEN lag(regime) OVER (PARTITION BY ticker ORDER BY date) IS NOT DISTINCT FROM regime THEN 0 ELSE 1 END AS s
+  FROM ({BUILD_FEATURES_SQL})
+), r AS (
+  SELECT *, sum(s) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM m
+), l AS (
+  SELECT ticker, run, regime, count(*) AS length FROM r WHERE regime IS NOT NULL GROUP BY ALL
+)
+SELECT regime, count(*) AS runs, sum(length)::BIGINT AS bars, avg(length) AS mean_length, max(length) AS max_length FROM l GROUP BY regime
+"""

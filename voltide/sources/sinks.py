@@ -16,14 +16,14 @@ def write_table(
 ) -> None:
     """Overwrite the Parquet table at ``path``.
 
-    With ``order_by`` the files are written in that order (nulls last), through
-    a range-partitioned sort, so readers of a file see sorted rows.
+    With ``order_by`` the table is written in that order (nulls last) through a
+    range-partitioned sort, so the files hold consecutive key ranges; with
+    ``partition_by`` each partition folder is sorted on its own.
     """
     out = df
     if order_by:
-        out = out.sortWithinPartitions(*[F.col(c).asc_nulls_last() for c in order_by]) if partition_by else out.orderBy(
-            *[F.col(c).asc_nulls_last() for c in order_by]
-        )
+        keys = [F.col(c).asc_nulls_last() for c in order_by]
+        out = out.sortWithinPartitions(*keys) if partition_by else out.orderBy(*keys)
     writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -42,5 +42,5 @@ def write_and_read(
 
 
 def write_json(df: DataFrame, path: str) -> None:
-    """One JSON object per row, in a single overwritten folder."""
+    """One JSON object per row, in a single file of an overwritten folder; meant for small reports."""
     df.coalesce(1).write.mode("overwrite").json(path)

@@ -15,7 +15,7 @@ from voltide.plans.market import index_context
 from voltide.settings import INDEX_COLS, MODEL_FEATURES
 from voltide.sources.bars import BAR_COLUMNS, ntz_literal, typed_bars
 from voltide.sources.sinks import write_and_read
-from voltide.streaming.common import file_stream, foreach_batch, run_to_end
+from voltide.streaming.common import STATE_VERSION, file_stream, foreach_batch, run_to_end
 from voltide.workspace import output_path, table_path
 
 MERGED_COLUMNS = BAR_COLUMNS + INDEX_COLS
@@ -47,7 +47,7 @@ def stream_clean_bars(spark: SparkSession, stream: DataFrame, target: str, check
 
 def stream_clean_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean bars kept current from raw landings followed by corrections, across restarts."""
-    base = output_path(spark, data_dir, "streams/clean_bars")
+    base = output_path(spark, data_dir, f"streams/{STATE_VERSION}/clean_bars")
     return stream_clean_bars(spark, landed_bars(spark, data_dir), f"{base}/table", f"{base}/checkpoint")
 
 
@@ -70,7 +70,7 @@ def stream_market_context(spark: SparkSession, stream: DataFrame, index: DataFra
 
 def stream_market_context_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean bars joined to the index context of their date while landings stream in."""
-    base = output_path(spark, data_dir, "streams/market_context")
+    base = output_path(spark, data_dir, f"streams/{STATE_VERSION}/market_context")
     index = write_and_read(spark, index_context(spark, data_dir), f"{base}/index", order_by=("date",))
     return stream_market_context(spark, landed_bars(spark, data_dir), index, base)
 
@@ -91,7 +91,7 @@ def stream_feature_updates(spark: SparkSession, stream: DataFrame, base: str) ->
 
 def stream_feature_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing features and forward labels kept current as bars and corrections stream in."""
-    base = output_path(spark, data_dir, "streams/features")
+    base = output_path(spark, data_dir, f"streams/{STATE_VERSION}/features")
     return stream_feature_updates(spark, landed_bars(spark, data_dir), base)
 
 
@@ -127,7 +127,7 @@ def stream_score_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from voltide.plans.baselines import saved_models
 
     fitted = saved_models(spark, data_dir)
-    base = output_path(spark, data_dir, "streams/scores")
+    base = output_path(spark, data_dir, f"streams/{STATE_VERSION}/scores")
     index = write_and_read(spark, index_context(spark, data_dir), f"{base}/index", order_by=("date",))
     return stream_score_bars(spark, landed_bars(spark, data_dir), index, fitted, base)
 

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 
+# Version of the streaming state layout; checkpoints of another version are not resumed.
+STATE_VERSION = "v1"
+
+
 def glob_of(paths: Sequence[str]) -> str:
     """One glob matching exactly ``paths``: their common folder, then the names in braces."""
     folder = posixpath.commonpath([posixpath.dirname(p.rstrip("/")) for p in paths])

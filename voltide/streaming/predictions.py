@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltide.operators.corrections import merge_keyed, read_keyed
-from voltide.streaming.common import file_stream, foreach_batch, run_to_end
+from voltide.streaming.common import STATE_VERSION, file_stream, foreach_batch, run_to_end
 from voltide.workspace import output_path, table_path
 
 COUNT_COLUMNS = ["model", "actual", "predicted", "n"]
@@ -30,5 +30,5 @@ def stream_confusion_counts(spark: SparkSession, preds: DataFrame, base: str) ->
 
 def stream_confusion_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-model confusion counts over the prediction log, kept current across restarts."""
-    base = output_path(spark, data_dir, "streams/confusion")
+    base = output_path(spark, data_dir, f"streams/{STATE_VERSION}/confusion")
     return stream_confusion_counts(spark, file_stream(spark, [table_path(data_dir, "regime_predictions")]), base)

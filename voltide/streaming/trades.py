@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from voltide.functions.columns import is_valid_price
 from voltide.operators.corrections import merge_keyed, read_keyed
 from voltide.sources.bars import BAR_COLUMNS
-from voltide.streaming.common import event_time, file_stream, foreach_batch, run_to_end
+from voltide.streaming.common import STATE_VERSION, event_time, file_stream, foreach_batch, run_to_end
 from voltide.workspace import output_path, table_path
 
 # Prints may reach the feed this long after they were executed.
@@ -59,5 +59,5 @@ def stream_trades_to_bars(spark: SparkSession, prints: DataFrame, base: str, lat
 
 def stream_trades_to_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly bars maintained from the trade feed across stops and restarts."""
-    base = output_path(spark, data_dir, "streams/trade_bars")
+    base = output_path(spark, data_dir, f"streams/{STATE_VERSION}/trade_bars")
     return stream_trades_to_bars(spark, file_stream(spark, [table_path(data_dir, "trade_prints")]), base)
