@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from voltide.operators import metrics, models
 from voltide.operators.splits import split_profile, split_train_test, split_train_val_test
-from voltide.plans.features import TRAIN_END, labelled_features, latest_feature_rows_job
+from voltide.plans.features import TRAIN_END, complete_rows, label_rows, labelled_features, latest_feature_rows_job
 from voltide.settings import MODEL_FEATURES
 from voltide.sources.bars import ntz_literal
 from voltide.sources.sinks import write_and_read
@@ -137,7 +138,11 @@ def _scores(preds: DataFrame) -> DataFrame:
 
 
 def fit_both(matrix: DataFrame) -> dict[str, PipelineModel]:
-    return {"logreg": models.fit_logistic(matrix), "rf": models.fit_forest(matrix)}
+    """Fit the logistic model and the forest as concurrent Spark jobs; they share only the input."""
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        lr = pool.submit(models.fit_logistic, matrix)
+        rf = pool.submit(models.fit_forest, matrix)
+        return {"logreg": lr.result(), "rf": rf.result()}
 
 
 def score_both(fitted: dict[str, PipelineModel], rows: DataFrame) -> DataFrame:
@@ -230,31 +235,41 @@ def evaluate_period(fitted: dict[str, PipelineModel], rows: DataFrame) -> DataFr
     return _scores(score_both(fitted, rows))
 
 
+def _walk_forward_year(spark: SparkSession, data_dir: str, rows: DataFrame, year: int) -> DataFrame:
+    train_end = f"{year - 1}-12-31"
+    labelled, _, _ = label_rows(spark, rows, output_path(spark, data_dir, f"labelled_features_{year}"), train_end)
+    d = F.col("date")
+    split = F.when(d <= ntz_literal(train_end), "train").when(
+        (d >= ntz_literal(f"{year}-01-01")) & (d < ntz_literal(f"{year + 1}-01-01")), "test"
+    )
+    year_rows = labelled.withColumn("split", split).filter(F.col("split").isNotNull())
+    matrix = matrix_from(year_rows, spark, output_path(spark, data_dir, f"walk_forward_matrix_{year}"))
+    sizes = {r["split"]: r["n"] for r in matrix.groupBy("split").agg(F.count("*").alias("n")).collect()}
+    scores = evaluate_period(fit_both(matrix), _test_rows(matrix)).select(
+        F.lit(year).alias("year"),
+        "model",
+        F.lit(sizes.get("train", 0)).cast("bigint").alias("train_size"),
+        F.lit(sizes.get("test", 0)).cast("bigint").alias("test_size"),
+        "f1_macro",
+        "accuracy",
+        "roc_auc",
+    )
+    return write_and_read(spark, scores, output_path(spark, data_dir, f"walk_forward_{year}"), ("model",))
+
+
 def walk_forward_evaluation_job(spark: SparkSession, data_dir: str, years: tuple[int, ...] = WALK_FORWARD_YEARS) -> DataFrame:
-    """Refit edges and both models each year on all earlier rows and score the following year."""
-    results = None
-    for year in years:
-        train_end = f"{year - 1}-12-31"
-        labelled, _, _ = labelled_features(spark, data_dir, train_end, name=f"labelled_features_{year}")
-        d = F.col("date")
-        split = F.when(d <= ntz_literal(train_end), "train").when(
-            (d >= ntz_literal(f"{year}-01-01")) & (d < ntz_literal(f"{year + 1}-01-01")), "test"
-        )
-        rows = labelled.withColumn("split", split).filter(F.col("split").isNotNull())
-        matrix = matrix_from(rows, spark, output_path(spark, data_dir, f"walk_forward_matrix_{year}"))
-        sizes = {r["split"]: r["n"] for r in matrix.groupBy("split").agg(F.count("*").alias("n")).collect()}
-        scores = evaluate_period(fit_both(matrix), _test_rows(matrix)).select(
-            F.lit(year).alias("year"),
-            "model",
-            F.lit(sizes.get("train", 0)).cast("bigint").alias("train_size"),
-            F.lit(sizes.get("test", 0)).cast("bigint").alias("test_size"),
-            "f1_macro",
-            "accuracy",
-            "roc_auc",
-        )
-        scores = write_and_read(spark, scores, output_path(spark, data_dir, f"walk_forward_{year}"), ("model",))
-        results = scores if results is None else results.unionByName(scores)
-    return results
+    """Refit edges and both models each year on all earlier rows and score the following year.
+
+    The complete feature rows are built once; the years are independent, so
+    their labelling and fits are submitted as concurrent Spark jobs.
+    """
+    rows = complete_rows(spark, data_dir)
+    with ThreadPoolExecutor(max_workers=len(years)) as pool:
+        parts = list(pool.map(lambda y: _walk_forward_year(spark, data_dir, rows, y), years))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def validation_and_test_scores_job(spark: SparkSession, data_dir: str, train_end: str = TRAIN_END, val_end: str = VAL_END) -> DataFrame:

@@ -50,9 +50,21 @@ def labelled_features(
 ) -> tuple[DataFrame, list[float], int]:
     """Complete rows labelled with regimes whose edges are fitted on rows up to ``train_end``; written."""
     rows = complete_rows(spark, data_dir, settings)
+    return label_rows(spark, rows, output_path(spark, data_dir, name), train_end, settings, clamp)
+
+
+def label_rows(
+    spark: SparkSession,
+    rows: DataFrame,
+    path: str,
+    train_end: str = TRAIN_END,
+    settings: FeatureSettings = DEFAULT_SETTINGS,
+    clamp: bool = False,
+) -> tuple[DataFrame, list[float], int]:
+    """Fit edges on ``rows`` up to ``train_end``, label every row and write the result to ``path``."""
     edges, n = fit_regime_edges(rows, settings.label_col, train_end, settings.n_regimes)
     out = assign_regimes(rows, settings.label_col, edges, clamp)
-    return write_and_read(spark, out, output_path(spark, data_dir, name)), edges, n
+    return write_and_read(spark, out, path), edges, n
 
 
 def build_features_job(spark: SparkSession, data_dir: str, train_end: str = TRAIN_END) -> DataFrame:
