@@ -60,6 +60,7 @@ CASES = [
     ("macro_f1", evaluation.macro_f1_job, E.MACRO_F1_SQL, ["model"]),
     ("binary_auc", evaluation.binary_auc_job, E.BINARY_AUC_SQL, ["model"]),
     ("ovr_auc", evaluation.ovr_auc_job, E.OVR_AUC_SQL, ["model", "class"]),
+    ("regime_forecast_calibration", evaluation.regime_forecast_calibration_job, E.REGIME_FORECAST_CALIBRATION_SQL, ["model", "class", "bin"]),
     ("split_train_test", baselines.split_train_test_job, L.SPLIT_TRAIN_TEST_SQL, TD),
     ("split_train_val_test", baselines.split_train_val_test_job, L.SPLIT_TRAIN_VAL_TEST_SQL, TD),
     ("split_profile", baselines.split_profile_job, L.SPLIT_PROFILE_SQL, ["split", "regime"]),

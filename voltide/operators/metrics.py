@@ -232,3 +232,18 @@ def roc_auc(preds: DataFrame) -> DataFrame:
     binary = binary_auc(preds)
     multi = ovr_auc(preds).filter(F.col("class").isNull()).select("model", "auc")
     return binary.unionByName(multi)
+
+
+def calibration(preds: DataFrame, bins: int = 10, actual: str = "regime", prob: str = "probability", model: str = "model") -> DataFrame:
+    """Per model, class and probability bin: rows, mean predicted probability and observed frequency of the class.
+
+    Bins are ``[i / bins, (i + 1) / bins)``, the last one closed; one grouped
+    aggregation with a map-side partial stage.
+    """
+    rows = labelled(preds, actual).select(model, F.col(actual).alias("actual"), F.posexplode(prob).alias("class", "score"))
+    b = F.least(F.greatest(F.floor(F.col("score") * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
+    return rows.groupBy(model, "class", b.alias("bin")).agg(
+        F.count("*").alias("rows"),
+        F.avg("score").alias("mean_score"),
+        F.avg(F.when(F.col("actual") == F.col("class"), 1.0).otherwise(0.0)).alias("observed"),
+    )

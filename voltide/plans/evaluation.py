@@ -44,6 +44,11 @@ def approx_ovr_auc_job(spark: SparkSession, data_dir: str, tolerance: float = 1e
     return metrics.ovr_auc(predictions(spark, data_dir), exact=False, tolerance=tolerance)
 
 
+def regime_forecast_calibration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether logged class probabilities can be read as probabilities: observed frequency per predicted-probability tenth."""
+    return metrics.calibration(predictions(spark, data_dir))
+
+
 def evaluation_record(preds: DataFrame) -> DataFrame:
     """One nested record per model: classes, confusion matrix, F1, accuracy, AUC and the class report."""
     conf = metrics.confusion_counts(preds)

@@ -89,3 +89,13 @@ STREAM_CONFUSION_COUNTS_SQL = (
     "SELECT model, regime AS actual, prediction AS predicted, count(*) AS n FROM regime_predictions "
     "WHERE regime IS NOT NULL GROUP BY ALL"
 )
+
+REGIME_FORECAST_CALIBRATION_SQL = """
+WITH e AS (
+  SELECT model, regime, unnest(probability) AS score, generate_subscripts(probability, 1) - 1 AS class
+  FROM regime_predictions WHERE regime IS NOT NULL
+)
+SELECT model, class::INTEGER AS class, least(greatest(floor(score * 10), 0), 9)::INTEGER AS bin, count(*) AS rows,
+  avg(score) AS mean_score, avg(CASE WHEN regime = class THEN 1.0 ELSE 0.0 END)::DOUBLE AS observed
+FROM e GROUP BY ALL
+"""
