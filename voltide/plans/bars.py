@@ -45,7 +45,7 @@ def clean_index_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed bar that cleaning discards, with the first rule it breaks, written as its own table."""
     rejected = clean.quarantine_bars(raw_bars(spark, data_dir))
-    return write_and_read(spark, rejected, output_path(spark, data_dir, "quarantine_bars"), order_by=("seq",))
+    return write_and_read(spark, rejected, output_path(spark, data_dir, "quarantine_bars"), order_by=None)
 
 
 def bar_quality_by_ticker_job(spark: SparkSession, data_dir: str) -> DataFrame:

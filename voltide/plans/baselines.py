@@ -61,7 +61,7 @@ def matrix_from(rows: DataFrame, spark: SparkSession, path: str, counts: dict |
     log.info("model matrix leaves out %d rows with a null target or feature", dropped)
     if counts is not None:
         counts["left_out_rows"] = dropped
-    return write_and_read(spark, models.model_matrix(rows), path)
+    return write_and_read(spark, models.model_matrix(rows), path, order_by=None)
 
 
 def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,7 +237,7 @@ def evaluate_period(fitted: dict[str, PipelineModel], rows: DataFrame) -> DataFr
 
 def _walk_forward_year(spark: SparkSession, data_dir: str, rows: DataFrame, year: int) -> DataFrame:
     train_end = f"{year - 1}-12-31"
-    labelled, _, _ = label_rows(spark, rows, output_path(spark, data_dir, f"labelled_features_{year}"), train_end)
+    labelled, _, _ = label_rows(spark, rows, output_path(spark, data_dir, f"labelled_features_{year}"), train_end, ordered=False)
     d = F.col("date")
     split = F.when(d <= ntz_literal(train_end), "train").when(
         (d >= ntz_literal(f"{year}-01-01")) & (d < ntz_literal(f"{year + 1}-01-01")), "test"

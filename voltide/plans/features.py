@@ -37,7 +37,7 @@ def drop_warmup_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def complete_rows(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Merged bars with features, kept when the script variant's columns are all present; written once."""
     feats = features_in(spark, market_context_job(spark, data_dir), settings)
-    return write_and_read(spark, drop_incomplete(feats, settings), output_path(spark, data_dir, "complete_features"))
+    return write_and_read(spark, drop_incomplete(feats, settings), output_path(spark, data_dir, "complete_features"), order_by=None)
 
 
 def labelled_features(
@@ -60,11 +60,15 @@ def label_rows(
     train_end: str = TRAIN_END,
     settings: FeatureSettings = DEFAULT_SETTINGS,
     clamp: bool = False,
+    ordered: bool = True,
 ) -> tuple[DataFrame, list[float], int]:
-    """Fit edges on ``rows`` up to ``train_end``, label every row and write the result to ``path``."""
+    """Fit edges on ``rows`` up to ``train_end``, label every row and write the result to ``path``.
+
+    ``ordered`` writes the table sorted by ticker and date, for tables that are published.
+    """
     edges, n = fit_regime_edges(rows, settings.label_col, train_end, settings.n_regimes)
     out = assign_regimes(rows, settings.label_col, edges, clamp)
-    return write_and_read(spark, out, path), edges, n
+    return write_and_read(spark, out, path, ("ticker", "date") if ordered else None), edges, n
 
 
 def build_features_job(spark: SparkSession, data_dir: str, train_end: str = TRAIN_END) -> DataFrame:
@@ -88,7 +92,7 @@ def approx_regime_edges_job(spark: SparkSession, data_dir: str, train_end: str =
 
 def library_features(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = features_in(spark, clean_table(spark, data_dir))
-    return write_and_read(spark, feats, output_path(spark, data_dir, "library_features"))
+    return write_and_read(spark, feats, output_path(spark, data_dir, "library_features"), order_by=None)
 
 
 def add_regimes_job(spark: SparkSession, data_dir: str, train_end: str = TRAIN_END) -> DataFrame:
@@ -107,7 +111,7 @@ def library_regime_edges_job(spark: SparkSession, data_dir: str, train_end: str
 
 def library_labelled_features_job(spark: SparkSession, data_dir: str, train_end: str = TRAIN_END) -> DataFrame:
     """Library path end to end: features, warm-up rows dropped, regimes fitted on what remains; written."""
-    rows = write_and_read(spark, drop_warmup(features_in(spark, clean_table(spark, data_dir))), output_path(spark, data_dir, "warm_features"))
+    rows = write_and_read(spark, drop_warmup(features_in(spark, clean_table(spark, data_dir))), output_path(spark, data_dir, "warm_features"), order_by=None)
     edges, _ = fit_regime_edges(rows, DEFAULT_SETTINGS.label_col, train_end)
     out = assign_regimes(rows, DEFAULT_SETTINGS.label_col, edges)
     return write_and_read(spark, out, output_path(spark, data_dir, "library_labelled_features"))

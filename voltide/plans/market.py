@@ -17,7 +17,7 @@ def index_context(spark: SparkSession, data_dir: str) -> DataFrame:
     clean_index = clean.clean_bars(raw_bars(spark, data_dir, "index_bars"))
     series = select_index(clean_index)
     path = output_path(spark, data_dir, "index_series")
-    series = write_and_read(spark, series, path, order_by=("date",))
+    series = write_and_read(spark, series, path, order_by=None)
     check_unique_dates(series)
     return index_features(series)
 

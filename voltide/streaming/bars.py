@@ -71,7 +71,7 @@ def stream_market_context(spark: SparkSession, stream: DataFrame, index: DataFra
 def stream_market_context_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean bars joined to the index context of their date while landings stream in."""
     base = output_path(spark, data_dir, f"streams/{STATE_VERSION}/market_context")
-    index = write_and_read(spark, index_context(spark, data_dir), f"{base}/index", order_by=("date",))
+    index = write_and_read(spark, index_context(spark, data_dir), f"{base}/index", order_by=None)
     return stream_market_context(spark, landed_bars(spark, data_dir), index, base)
 
 
@@ -128,6 +128,6 @@ def stream_score_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     fitted = saved_models(spark, data_dir)
     base = output_path(spark, data_dir, f"streams/{STATE_VERSION}/scores")
-    index = write_and_read(spark, index_context(spark, data_dir), f"{base}/index", order_by=("date",))
+    index = write_and_read(spark, index_context(spark, data_dir), f"{base}/index", order_by=None)
     return stream_score_bars(spark, landed_bars(spark, data_dir), index, fitted, base)
 
