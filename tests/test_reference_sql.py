@@ -99,3 +99,37 @@ def test_approx_ovr_auc_within_tolerance(request, spark, folder):
         assert (v is None) == (got[k] is None)
         if v is not None:
             assert abs(got[k] - v) <= 1e-3
+
+
+def test_approx_edges_lie_within_rank_error(spark, sf_dir):
+    con = duck_for(sf_dir)
+    labels = f"SELECT fwd_rv_5 FROM ({FS.COMPLETE_SQL}) WHERE date <= TIMESTAMP '2021-12-31 00:00:00' AND fwd_rv_5 IS NOT NULL"
+    values = sorted(r[0] for r in con.sql(labels).fetchall())
+    row = features.approx_regime_edges_job(spark, sf_dir).first()
+    edges = row["edges"]
+    assert row["n_labels"] == len(values) and len(edges) == 4
+
+    def is_label(e):
+        # Spark's and DuckDB's rolling deviations may differ in the last digits.
+        return min(abs(v - e) for v in values) <= 1e-12 * abs(e)
+
+    assert is_label(edges[0]) and is_label(edges[-1])
+    assert abs(edges[0] - values[0]) <= 1e-12 * values[0] and abs(edges[-1] - values[-1]) <= 1e-12 * values[-1]
+    for q, e in zip((1 / 3, 2 / 3), edges[1:3]):
+        lo, hi = con.sql(f"SELECT quantile_cont(fwd_rv_5, [{q - 0.001}, {q + 0.001}]) FROM ({labels})").fetchall()[0][0]
+        assert is_label(e) and lo * (1 - 1e-12) <= e <= hi * (1 + 1e-12)
+
+
+def test_baselines_beat_majority_class(spark, sf_dir):
+    out = {r["model"]: r for r in baselines.train_baselines_job(spark, sf_dir).collect()}
+    assert set(out) == {"logreg", "rf"}
+    for r in out.values():
+        matrix = r["confusion_matrix"]
+        support = [sum(row) for row in matrix]
+        assert sum(support) == r["test_size"]
+        k = len(matrix)
+        majority = max(range(k), key=lambda i: support[i])
+        share = support[majority] / sum(support)
+        majority_f1 = (2 * share / (share + 1)) / k
+        assert r["f1_macro"] > majority_f1
+        assert r["feature_count"] == 13 and r["train_end"] == "2021-12-31" and r["test_start"] == "2022-01-01"
