@@ -16,22 +16,32 @@ from pyspark.sql import SparkSession
 _ROOT_KEY = "spark.checkpoint.dir"
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``).
 
     In local mode, where no cluster folder exists, a new folder is made once per
-    session and recorded in the session so that later jobs find it.
+    application and registered as its checkpoint folder, so later jobs find it.
     """
-    root = spark.conf.get(_ROOT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get(_ROOT_KEY, None)
     if root:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(root)
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    app = sc.applicationId
+    if app in _LOCAL_ROOTS:
+        return _LOCAL_ROOTS[app]
+    if sc.getCheckpointDir():
+        _LOCAL_ROOTS[app] = sc.getCheckpointDir().rstrip("/")
+        return _LOCAL_ROOTS[app]
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     root = tempfile.mkdtemp(prefix="voltide-")
-    spark.conf.set(_ROOT_KEY, root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
+    sc.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
+    _LOCAL_ROOTS[app] = root
     return root
 
 
