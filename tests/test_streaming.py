@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
@@ -100,3 +101,30 @@ def test_trade_stream_counts_late_copy_once(spark):
     got = {r["date"].hour: (r["open"], r["high"], r["low"], r["close"], r["volume"]) for r in out.collect()}
     assert got == {10: (10.0, 12.0, 9.0, 9.0, 9), 11: (11.0, 11.0, 11.0, 11.0, 2)}
     assert list(out.columns) == BAR_COLUMNS
+
+
+def test_stream_scores_equal_batch_scores_of_saved_models(spark, sf_dir):
+    from voltide.operators.market import join_index
+    from voltide.plans.baselines import saved_models
+    from voltide.plans.features import model_ready_rows
+    from voltide.plans.market import index_context
+    from voltide.settings import MODEL_FEATURES
+    from voltide.sources.bars import ntz_literal
+
+    streamed = SB.stream_score_bars_job(spark, sf_dir)
+    fitted = saved_models(spark, sf_dir)
+    landed = read_raw_bars(spark, table_path(sf_dir, "raw_bars")).unionByName(read_raw_bars(spark, table_path(sf_dir, "bar_corrections")))
+    ready = model_ready_rows(join_index(clean_bars(landed), index_context(spark, sf_dir)))
+    ready = ready.filter(F.col("date") >= ntz_literal(SB.SCORE_FROM))
+    rows = ready.select("ticker", "date", F.array(*[F.col(f).cast("double") for f in MODEL_FEATURES]).alias("features"))
+    batch = SB.score_rows(fitted, rows)
+    def key(r):
+        return (r["ticker"], r["date"], r["model"])
+
+    got = sorted(streamed.collect(), key=key)
+    want = sorted(batch.collect(), key=key)
+    assert len(got) == len(want) > 0
+    for g, w in zip(got, want):
+        assert key(g) == key(w) and g["prediction"] == w["prediction"]
+        assert g["probability"] == pytest.approx(w["probability"], abs=1e-12)
+        assert sum(g["probability"]) == pytest.approx(1.0, abs=1e-9)
