@@ -41,6 +41,17 @@ def confusion_counts(preds: DataFrame, actual: str = "regime", predicted: str =
     )
 
 
+def confusion_arrays(confusion: DataFrame, model: str = "model") -> DataFrame:
+    """Per model: ``classes`` as strings and ``confusion_matrix`` with actual classes as rows, both in class order."""
+    rows = confusion.groupBy(model, "actual").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("predicted", "n"))), lambda x: x["n"]).alias("row")
+    )
+    return rows.groupBy(model).agg(
+        F.transform(F.array_sort(F.collect_list("actual")), lambda c: c.cast("string")).alias("classes"),
+        F.transform(F.array_sort(F.collect_list(F.struct("actual", "row"))), lambda x: x["row"]).alias("confusion_matrix"),
+    )
+
+
 def per_class_counts(confusion: DataFrame, model: str = "model") -> DataFrame:
     """Per (model, class): correct predictions, predictions of the class and its support, in one aggregation."""
     sides = confusion.select(

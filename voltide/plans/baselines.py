@@ -164,13 +164,7 @@ def train_baselines_job(
     for name, m in fitted.items():
         models.save_model(m, model_dir(spark, data_dir, name))
     preds = write_and_read(spark, score_both(fitted, _test_rows(matrix)), output_path(spark, data_dir, "test_predictions"), None)
-    conf = metrics.confusion_counts(preds)
-    rows = conf.groupBy("model", "actual").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("predicted", "n"))), lambda x: x["n"]).alias("row")
-    )
-    matrix_col = rows.groupBy("model").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("actual", "row"))), lambda x: x["row"]).alias("confusion_matrix")
-    )
+    matrix_col = metrics.confusion_arrays(metrics.confusion_counts(preds)).select("model", "confusion_matrix")
     classes = [str(r[0]) for r in matrix.filter(F.col("split") == "train").select("regime").distinct().orderBy("regime").collect()]
     summary = _scores(preds).join(matrix_col, "model").select(
         "model",

@@ -44,6 +44,14 @@ def approx_ovr_auc_job(spark: SparkSession, data_dir: str, tolerance: float = 1e
     return metrics.ovr_auc(predictions(spark, data_dir), exact=False, tolerance=tolerance)
 
 
+def regime_confusion_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts of logged predictions per model and calendar year, zero cells included."""
+    preds = predictions(spark, data_dir)
+    by_year = preds.withColumn("model_year", F.struct(F.col("model").alias("model"), F.year("date").alias("year")))
+    conf = metrics.confusion_counts(by_year, model="model_year")
+    return conf.select("model_year.model", "model_year.year", "actual", "predicted", "n")
+
+
 def regime_forecast_calibration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether logged class probabilities can be read as probabilities: observed frequency per predicted-probability tenth."""
     return metrics.calibration(predictions(spark, data_dir))
@@ -52,13 +60,7 @@ def regime_forecast_calibration_job(spark: SparkSession, data_dir: str) -> DataF
 def evaluation_record(preds: DataFrame) -> DataFrame:
     """One nested record per model: classes, confusion matrix, F1, accuracy, AUC and the class report."""
     conf = metrics.confusion_counts(preds)
-    rows = conf.groupBy("model", "actual").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("predicted", "n"))), lambda x: x["n"]).alias("row")
-    )
-    matrix = rows.groupBy("model").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("actual", "row"))), lambda x: x["row"]).alias("confusion_matrix"),
-        F.transform(F.array_sort(F.collect_list("actual")), lambda c: c.cast("string")).alias("classes"),
-    )
+    matrix = metrics.confusion_arrays(conf)
     report = metrics.classification_report(conf)
     entries = report.filter(F.col("label") != "accuracy").groupBy("model").agg(
         F.map_from_entries(

@@ -99,3 +99,12 @@ SELECT model, class::INTEGER AS class, least(greatest(floor(score * 10), 0), 9):
   avg(score) AS mean_score, avg(CASE WHEN regime = class THEN 1.0 ELSE 0.0 END)::DOUBLE AS observed
 FROM e GROUP BY ALL
 """
+
+REGIME_CONFUSION_BY_YEAR_SQL = f"""
+WITH p AS (SELECT model, year(date)::INTEGER AS year, regime, prediction FROM regime_predictions WHERE regime IS NOT NULL),
+cls AS (SELECT DISTINCT model, year, regime AS c FROM p UNION SELECT DISTINCT model, year, prediction FROM p),
+grid AS (SELECT a.model, a.year, a.c AS actual, b.c AS predicted FROM cls a JOIN cls b ON a.model = b.model AND a.year = b.year),
+cnt AS (SELECT model, year, regime AS actual, prediction AS predicted, count(*) AS n FROM p GROUP BY ALL)
+SELECT g.model, g.year, g.actual, g.predicted, coalesce(cnt.n, 0)::BIGINT AS n
+FROM grid g LEFT JOIN cnt ON g.model = cnt.model AND g.year = cnt.year AND g.actual = cnt.actual AND g.predicted = cnt.predicted
+"""
