@@ -61,6 +61,7 @@ CASES = [
     ("binary_auc", evaluation.binary_auc_job, E.BINARY_AUC_SQL, ["model"]),
     ("ovr_auc", evaluation.ovr_auc_job, E.OVR_AUC_SQL, ["model", "class"]),
     ("regime_confusion_by_year", evaluation.regime_confusion_by_year_job, E.REGIME_CONFUSION_BY_YEAR_SQL, ["model", "year", "actual", "predicted"]),
+    ("regime_hit_rate_by_vix_level", evaluation.regime_hit_rate_by_vix_level_job, E.REGIME_HIT_RATE_BY_VIX_LEVEL_SQL, ["model", "vix_band"]),
     ("regime_forecast_calibration", evaluation.regime_forecast_calibration_job, E.REGIME_FORECAST_CALIBRATION_SQL, ["model", "class", "bin"]),
     ("split_train_test", baselines.split_train_test_job, L.SPLIT_TRAIN_TEST_SQL, TD),
     ("split_train_val_test", baselines.split_train_val_test_job, L.SPLIT_TRAIN_VAL_TEST_SQL, TD),

@@ -52,6 +52,40 @@ def regime_confusion_by_year_job(spark: SparkSession, data_dir: str) -> DataFram
     return conf.select("model_year.model", "model_year.year", "actual", "predicted", "n")
 
 
+# Volatility-index close levels that bound the market bands: calm below 15, normal to 20,
+# elevated to 30, turbulent from 30 on.
+VIX_BANDS = [(15.0, "calm"), (20.0, "normal"), (30.0, "elevated")]
+TOP_BAND = "turbulent"
+
+
+def vix_band(level):
+    band = F.when(level.isNull(), F.lit(None).cast("string"))
+    for edge, name in VIX_BANDS:
+        band = band.when(level < edge, name)
+    return band.otherwise(TOP_BAND)
+
+
+def regime_hit_rate_by_vix_level_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of logged predictions per model and market band of the day's volatility-index close.
+
+    Predictions join the index context of their exact date; a date without an
+    index row has no band.
+    """
+    from voltide.operators.market import join_index
+    from voltide.plans.market import index_context
+
+    preds = labelled_predictions(spark, data_dir)
+    with_index = join_index(preds, index_context(spark, data_dir))
+    return with_index.groupBy("model", vix_band(F.col("vix_close")).alias("vix_band")).agg(
+        F.count("*").alias("rows"),
+        F.avg(F.when(F.col("regime") == F.col("prediction"), 1.0).otherwise(0.0)).alias("accuracy"),
+    )
+
+
+def labelled_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.labelled(predictions(spark, data_dir)).select("model", "ticker", "date", "regime", "prediction")
+
+
 def regime_forecast_calibration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether logged class probabilities can be read as probabilities: observed frequency per predicted-probability tenth."""
     return metrics.calibration(predictions(spark, data_dir))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from voltide.plans.features_sql import INDEX_FEATURES_SQL
+
 _LABELLED = "SELECT * FROM regime_predictions WHERE regime IS NOT NULL"
 
 CONFUSION_MATRIX_SQL = f"""
@@ -108,3 +110,13 @@ cnt AS (SELECT model, year, regime AS actual, prediction AS predicted, count(*)
 SELECT g.model, g.year, g.actual, g.predicted, coalesce(cnt.n, 0)::BIGINT AS n
 FROM grid g LEFT JOIN cnt ON g.model = cnt.model AND g.year = cnt.year AND g.actual = cnt.actual AND g.predicted = cnt.predicted
 """
+
+REGIME_HIT_RATE_BY_VIX_LEVEL_SQL = f"""
+WITH p AS (SELECT p.model, p.regime, p.prediction, i.vix_close
+           FROM regime_predictions p LEFT JOIN ({INDEX_FEATURES_SQL}) i ON p.date = i.date WHERE p.regime IS NOT NULL)
+SELECT model,
+  CASE WHEN vix_close IS NULL THEN NULL WHEN vix_close < 15 THEN 'calm' WHEN vix_close < 20 THEN 'normal'
+       WHEN vix_close < 30 THEN 'elevated' ELSE 'turbulent' END AS vix_band,
+  count(*) AS rows, avg(CASE WHEN regime = prediction THEN 1.0 ELSE 0.0 END)::DOUBLE AS accuracy
+FROM p GROUP BY ALL
+"""
