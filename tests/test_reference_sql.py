@@ -72,6 +72,7 @@ CASES = [
     ("regime_transitions", diagnostics.regime_transitions_job, D.REGIME_TRANSITIONS_SQL, ["from_regime", "to_regime"]),
     ("feature_drift_by_year", diagnostics.feature_drift_by_year_job, D.FEATURE_DRIFT_BY_YEAR_SQL, ["year", "feature"]),
     ("regime_duration", diagnostics.regime_duration_job, D.REGIME_DURATION_SQL, ["regime"]),
+    ("regime_edges_stability", diagnostics.regime_edges_stability_job, D.REGIME_EDGES_STABILITY_SQL, ["train_end_year"]),
 ]
 
 

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltide.plans.baselines import model_matrix
-from voltide.plans.features import build_features_job
+from voltide.operators.regimes import fit_regime_edges, training_labels
+from voltide.plans.features import build_features_job, complete_rows
+from voltide.settings import DEFAULT_SETTINGS
 from voltide.settings import MODEL_FEATURES
 
 
@@ -70,3 +72,25 @@ def regime_duration(labelled: DataFrame) -> DataFrame:
 def regime_duration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long a regime lasts once it starts: runs of consecutive bars per ticker, summarised per regime."""
     return regime_duration(build_features_job(spark, data_dir))
+
+
+def regime_edges_stability_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regime cut points refitted at the end of every year the complete rows span, to show how far they move.
+
+    One exact-quantile fit per cut-off year (each a distributed job over the
+    written complete rows); a cut-off whose labels give fewer than three
+    distinct edges reports null edges.
+    """
+    rows = complete_rows(spark, data_dir)
+    span = rows.agg(F.year(F.min("date")).alias("lo"), F.year(F.max("date")).alias("hi")).first()
+    out = []
+    if span["lo"] is not None:
+        for year in range(span["lo"], span["hi"]):
+            cutoff = f"{year}-12-31"
+            try:
+                edges, n = fit_regime_edges(rows, DEFAULT_SETTINGS.label_col, cutoff, DEFAULT_SETTINGS.n_regimes)
+            except ValueError:
+                edges = None
+                n = training_labels(rows, DEFAULT_SETTINGS.label_col, cutoff).filter(F.col(DEFAULT_SETTINGS.label_col).isNotNull()).count()
+            out.append((year, [float(e) for e in edges] if edges else None, int(n)))
+    return spark.createDataFrame(out, "train_end_year int, edges array<double>, n_labels bigint")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from voltide.plans.baselines_sql import MODEL_MATRIX_SQL
-from voltide.plans.features_sql import BUILD_FEATURES_SQL, MODEL_FEATURES_SQL
+from voltide.plans.features_sql import BUILD_FEATURES_SQL, COMPLETE_SQL, MODEL_FEATURES_SQL
 
 REGIME_TRANSITIONS_SQL = f"""
 WITH p AS (
@@ -37,3 +37,14 @@ WITH m AS (
 )
 SELECT regime, count(*) AS runs, sum(length)::BIGINT AS bars, avg(length) AS mean_length, max(length) AS max_length FROM l GROUP BY regime
 """
+
+REGIME_EDGES_STABILITY_SQL = f"""
+WITH c AS ({COMPLETE_SQL}),
+y AS (SELECT range AS year FROM range((SELECT year(min(date)) FROM c), (SELECT year(max(date)) FROM c))),
+e AS (
+  SELECT y.year, list_sort(list_distinct(quantile_cont(c.fwd_rv_5, [0, 1/3, 2/3, 1]))) AS edges, count(c.fwd_rv_5) AS n_labels
+  FROM y LEFT JOIN c ON c.date <= make_timestamp(y.year, 12, 31, 0, 0, 0) AND c.fwd_rv_5 IS NOT NULL
+  GROUP BY y.year
+)
+SELECT year::INTEGER AS train_end_year, CASE WHEN len(edges) >= 3 THEN edges END AS edges, n_labels FROM e
+"""
