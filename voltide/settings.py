@@ -10,7 +10,7 @@ class FeatureSettings:
     """Windows and constants of the volatility features.
 
     Column names are derived from these numbers (``rv_20``, ``vol_std_10``,
-    ``fwd_rv_5``), so they are part of the table contract.
+    ``fwd_rv_5``), so they are part of the tables' interface.
     """
 
     horizon: int = 5
