@@ -323,3 +323,20 @@ def test_regime_runs_break_on_missing_regime(spark):
     assert runs == [("T", 0, 2), ("T", 0, 3), ("T", 1, 1), ("T", 1, 2), ("T", 2, 1), ("U", 0, 1)]
     summary = {r["regime"]: (r["runs"], r["bars"], r["max_length"]) for r in regime_duration(df).collect()}
     assert summary == {0: (3, 6, 3), 1: (2, 3, 2), 2: (1, 1, 1)}
+
+
+def test_select_bars_keeps_rows_unchanged(spark):
+    from voltide.sources.bars import select_bars
+
+    rows = [
+        (1, "2018-03-01", " AAAA", NAN, 2.0, 1.0, 1.5, 10),
+        (2, "2018-03-01", "AAAA", 1.0, 2.0, 1.0, 1.5, 10),
+        (3, "2020-01-01", "AAAA", 1.0, 2.0, 1.0, 1.5, 10),
+        (4, "2018-03-01", "aaaa ", 1.0, 2.0, 1.0, 1.5, 10),
+        (5, "2018-03-01", "AAAB", 1.0, 2.0, 1.0, 1.5, 10),
+        (6, "2018-03-01", None, 1.0, 2.0, 1.0, 1.5, 10),
+    ]
+    df = typed_bars(spark.createDataFrame(rows, RAW), nan_as_null=False)
+    out = {r["seq"]: r for r in select_bars(df, ["AAAA", "aaaa"], "2018-01-01", "2020-01-01").collect()}
+    assert sorted(out) == [1, 2, 4]
+    assert out[1]["ticker"] == " AAAA" and math.isnan(out[1]["open"])

@@ -59,8 +59,8 @@ def bars_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_bar_versions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest landing of every (stripped ticker, date), valid or not."""
-    return clean.latest_versions(raw_bars(spark, data_dir))
+    """The latest landing of every (stripped ticker, date), valid or not, with its values as landed (NaN included)."""
+    return clean.latest_versions(read_raw_bars(spark, table_path(data_dir, "raw_bars"), nan_as_null=False))
 
 
 # Symbols and range the ingest selection asks for: two listed symbols, one in
@@ -77,8 +77,9 @@ def select_bars_job(
     start: str = SELECT_START,
     end: str | None = SELECT_END,
 ) -> DataFrame:
-    """Landed rows of chosen symbols in ``[start, end)``, unchanged."""
-    return select_bars(raw_bars(spark, data_dir), tickers, start, end)
+    """Landed rows of chosen symbols in ``[start, end)``, unchanged (NaN prices included)."""
+    landed = read_raw_bars(spark, table_path(data_dir, "raw_bars"), nan_as_null=False)
+    return select_bars(landed, tickers, start, end)
 
 
 def adjust_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ CLEAN_BARS_SQL = clean_sql(typed_sql("raw_bars"))
 
 CLEAN_INDEX_BARS_SQL = clean_sql(typed_sql("index_bars"))
 
-LATEST_BAR_VERSIONS_SQL = latest_sql(typed_sql("raw_bars"))
+LATEST_BAR_VERSIONS_SQL = latest_sql("SELECT * FROM raw_bars")
 
 QUARANTINE_BARS_SQL = f"""
 WITH r AS (
@@ -93,7 +93,7 @@ FROM c
 """
 
 SELECT_BARS_SQL = f"""
-SELECT * FROM ({typed_sql("raw_bars")})
+SELECT seq, date, ticker, open, high, low, close, adj_close, volume, landed_at FROM raw_bars
 WHERE {strip_sql()} IN ('AAAA', 'AXLE', 'aaaa')
   AND date >= TIMESTAMP '2018-01-01 00:00:00' AND date < TIMESTAMP '2020-01-01 00:00:00'
 """

@@ -61,8 +61,8 @@ def wall_clock(c: Column, dtype: T.DataType, zone: str = "UTC") -> Column:
     return c.cast("timestamp_ntz")
 
 
-def typed_bars(df: DataFrame, with_arrival: bool = True, zone: str = "UTC") -> DataFrame:
-    """Cast a landed bar frame to the fixed schema; NaN prices become null.
+def typed_bars(df: DataFrame, with_arrival: bool = True, zone: str = "UTC", nan_as_null: bool = True) -> DataFrame:
+    """Cast a landed bar frame to the fixed schema; NaN prices become null unless ``nan_as_null`` is off.
 
     A missing ``adj_close`` (or ``seq``/``landed_at`` when absent) reads as all
     null; every other required column must exist.
@@ -81,7 +81,7 @@ def typed_bars(df: DataFrame, with_arrival: bool = True, zone: str = "UTC") -> D
             c = wall_clock(c, types[name], zone)
         else:
             c = c.cast(field.dataType)
-        if name in PRICE_COLUMNS:
+        if nan_as_null and name in PRICE_COLUMNS:
             c = nan_to_null(c)
         cols.append(c.alias(name))
     return df.select(*cols)
@@ -94,9 +94,9 @@ def ntz_literal(value: datetime | str) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
-def read_raw_bars(spark: SparkSession, path: str, zone: str = "UTC") -> DataFrame:
+def read_raw_bars(spark: SparkSession, path: str, zone: str = "UTC", nan_as_null: bool = True) -> DataFrame:
     """Scan a landed bar table under the fixed raw schema, one row per stored row."""
-    return typed_bars(spark.read.parquet(path), with_arrival=True, zone=zone)
+    return typed_bars(spark.read.parquet(path), with_arrival=True, zone=zone, nan_as_null=nan_as_null)
 
 
 def select_bars(
