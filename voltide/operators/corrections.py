@@ -4,7 +4,8 @@ A keyed table is partitioned by ``bucket = pmod(xxhash64(bucket key), n)``.
 Merging a batch reads the touched buckets, drops the rows whose keys the batch
 names, adds the batch's surviving rows, stages the result in a folder of its
 own, and swaps it in with a dynamic partition overwrite.  Buckets the batch
-does not touch are not read or written.  The merge is a pure function of the
+does not touch are not read or written.  Rows are shuffled by bucket before
+each write, so a bucket is one file rather than one file per writing task.  The merge is a pure function of the
 table and the batch, so applying the same batch twice gives the same table.
 """
 
@@ -81,7 +82,7 @@ def merge_keyed(
         new = live.unionByName(tomb)
     new = new.withColumn(BUCKET, bucket_of(bucket_keys, buckets))
     if replace or not _exists(spark, target):
-        new.write.mode("overwrite").partitionBy(BUCKET).parquet(target)
+        new.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(target)
         return read_keyed(spark, target, columns)
     named = new.select(BUCKET, *keys).distinct()
     touched = [r[0] for r in named.select(BUCKET).distinct().collect()]
@@ -91,7 +92,7 @@ def merge_keyed(
     kept = old.join(named, _key_match(old, named, keys), "left_anti").select(*columns, DELETED, BUCKET)
     merged = kept.unionByName(new.select(*columns, DELETED, BUCKET))
     staging = f"{target.rstrip('/')}.staging-{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
     (
         spark.read.parquet(staging)
         .write.mode("overwrite")
