@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
+
 from voltide import workspace
 
+_APPS = itertools.count()
+
 
 class _Conf:
     def __init__(self, value):
@@ -16,7 +20,7 @@ class _Conf:
 class _Context:
     def __init__(self, master, checkpoint=None):
         self.master = master
-        self.applicationId = f"app-{id(self)}"
+        self.applicationId = f"app-test-{next(_APPS)}"
         self._dir = checkpoint
 
     def getCheckpointDir(self):
