@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,3 +51,13 @@ def written(table: DataFrame, name: str) -> DataFrame:
     path = f"{shared_root(spark)}/voltide/llm/{name}-{uuid.uuid4().hex}"
     table.write.parquet(path)
     return spark.read.schema(table.schema).parquet(path)
+
+
+def map_batches(table: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``mapInArrow`` for functions of this package.
+
+    Workers on this machine import it from where the session did.  On a cluster it has to be installed, or
+    passed with ``--py-files``.
+    """
+    table.sparkSession.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[2]))
+    return table.mapInArrow(function, schema)

@@ -46,10 +46,13 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     )
 
 
-def _credentials(found: DataFrame) -> Column:
-    """The strings behind all matches of a row, with the places where they stand."""
+def _credentials() -> Column:
+    """The strings behind all matches of a row, with the places where they stand.
+
+    What follows a label like ``secret:`` may be an ordinary word; only strings with a digit count.
+    """
     inner = F.transform("assign", lambda s: F.struct((s["end"] - F.length(_core(s["value"]))).alias("start"), s["end"].alias("end"), _core(s["value"]).alias("value")))
-    return F.array_distinct(F.concat(inner, "access", "hex", "bare"))
+    return F.array_distinct(F.filter(F.concat(inner, "access", "hex", "bare"), lambda s: s["value"].rlike("[0-9]")))
 
 
 def find_secrets(docs: DataFrame, owner: str = "source") -> DataFrame:
@@ -59,7 +62,7 @@ def find_secrets(docs: DataFrame, owner: str = "source") -> DataFrame:
     owners = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest"), F.coalesce(F.col(f"`{owner}`").cast("string"), F.lit("")).alias("owner"))
     kinds = {k: F.col(k) for k in ("assign", "access", "hex")}
     found = find_candidates(docs)
-    found = written(found.select("doc_id", "digest", *[F.size(s).cast("long").alias(f"n_{k}") for k, s in kinds.items()], marked(kinds).alias("base"), _credentials(found).alias("credentials")), "credentials")
+    found = written(found.select("doc_id", "digest", *[F.size(s).cast("long").alias(f"n_{k}") for k, s in kinds.items()], marked(kinds).alias("base"), _credentials().alias("credentials")), "credentials")
     places = found.where(F.size("credentials") > 0).select("doc_id", "digest", F.explode("credentials").alias("c")).select("doc_id", "digest", "c.start", "c.end", F.sha2("c.value", 256).alias("hash")).distinct()
     held = places.select("doc_id", "digest", "hash").distinct()
     held = joined(held, owners).select("hash", "owner", "doc_id").distinct()
