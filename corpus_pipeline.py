@@ -27,8 +27,9 @@ def _with_text(docs: DataFrame, text: Column) -> Column:
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality rules keep, without the lines that fail them."""
-    kept = judge(docs).where("kept")
-    return kept.select(F.when(F.col("cleaned") == F.col("row.text"), F.col("row")).otherwise(_with_text(docs, F.col("cleaned"))).alias("row")).select("row.*")
+    row = F.when(F.col("cleaned") == F.col("row.text"), F.col("row")).otherwise(_with_text(docs, F.col("cleaned")))
+    # Filtered once written: the optimizer would copy all measures into the filter, many times over.
+    return written(judge(docs).select("kept", row.alias("row")), "judged").where("kept").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

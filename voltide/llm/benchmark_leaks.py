@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from voltide.llm.corpus import documents, identified, written
 from voltide.workspace import table_path
 
-#: Positions that each seed compares.  Any two changes in twelve words leave a seed intact somewhere, and no
-#: run of more than three compared words is asked for.
+#: Positions that each seed compares.  Each ignores others, so that a few changed words leave one of them intact.
 SEEDS = ((0, 1, 2, 4, 5, 7), (0, 1, 3, 6, 7, 8), (0, 2, 3, 4, 8, 9))
 #: Words compared around a hit, and how many of them must be equal.
 OVERLAP, MIN_EQUAL = 15, 12

@@ -17,17 +17,17 @@ WINDOW = 8
 MIN_WORDS = 20
 #: Largest percentage of a document's words that repeated windows may hold.
 MAX_REPEATED = 30
-#: Largest share of a line's visible characters that may be neither letters nor digits.
+#: Largest share of a line's characters that may be neither letters nor digits.
 MAX_MARKS = 0.2
 #: Separators between the entries of a menu, and the number of entries that make one.
 MENU_SEPARATOR = r"\s[|»›·•>/]+\s"
 MENU_ENTRIES = 4
-#: Phrases of notices and page furniture; they count in lines of up to `NOTICE_WORDS` words.
-NOTICES = "(?i)(?:" + "|".join([
+#: Phrases of notices and page furniture; they count in lines of up to `NOTICE_CHARS` characters.
+NOTICES = r"(?i)\b(?:" + "|".join([
     "accept (?:all )?cookies", "we use cookies", "cookie (?:policy|settings)", "privacy policy", "terms (?:of|and) (?:use|service|conditions)",
     "all rights reserved", "enable javascript", "subscribe to our", "sign up for", "click here", "skip to (?:main )?content", "share (?:this|on)",
 ]) + ")"
-NOTICE_WORDS = 30
+NOTICE_CHARS = 200
 #: A document keeps at least this share of its visible characters.
 MIN_KEPT = 0.5
 
@@ -41,11 +41,10 @@ def _n(text: Column, pattern: str) -> Column:
 
 def line_fails(line: Column) -> Column:
     """True for lines of mostly marks, menus, notices, and runs of words without any sentence punctuation."""
-    n_words = F.size(F.split(F.trim(line), SPACES))
-    marks = _n(line, r"[\p{L}\p{M}\p{N}\s]+") > MAX_MARKS * _n(line, _VISIBLE)
+    marks = _n(line, r"[\p{L}\p{M}\p{N}\s]+") > MAX_MARKS * F.length(line)
     menu = F.size(F.split(line, MENU_SEPARATOR)) >= MENU_ENTRIES
-    notice = (n_words <= NOTICE_WORDS) & line.rlike(NOTICES)
-    fragment = (n_words >= 3) & ~line.rlike(r"[.!?…:;。！？؟।]")
+    notice = (F.length(line) <= NOTICE_CHARS) & line.rlike(NOTICES)
+    fragment = ~line.rlike(r"[.!?…:;。！？؟।]") & (F.size(F.split(F.trim(line), SPACES)) >= 3)
     return marks | menu | notice | fragment
 
 
@@ -85,9 +84,10 @@ def judge(docs: DataFrame) -> DataFrame:
         "row", long(F.size("words")).alias("n_words"), long(_n(F.col("text"), _VISIBLE)).alias("word_chars"), long(_n(F.col("text"), "[^#*$%&|<>]+")).alias("n_symbols"),
         long(F.size("worded") - F.size(F.array_distinct("worded"))).alias("n_dup_lines"),
         F.when(F.size(F.array_distinct("windows")) < F.size("windows"), repeated_words(F.col("windows"))).otherwise(F.lit(0).cast("long")).alias("n_repeat_words"),
-        F.array_join("good", "\n").alias("cleaned"))
+        (F.size("good") == F.size("lines")).alias("whole"), F.array_join("good", "\n").alias("cleaned"))
+    left = F.when(F.col("whole"), F.col("word_chars")).otherwise(_n(F.col("cleaned"), _VISIBLE))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
-    return table.withColumns({"base_failed": failed, "kept": ~failed & (_n(F.col("cleaned"), _VISIBLE) >= MIN_KEPT * F.col("word_chars"))})
+    return table.withColumns({"base_failed": failed, "kept": ~failed & (left >= MIN_KEPT * F.col("word_chars"))}).drop("whole")
 
 
 def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
