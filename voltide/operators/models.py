@@ -146,6 +146,10 @@ def fit_logistic(matrix: DataFrame, width: int = len(MODEL_FEATURES), target: st
     return Pipeline(stages=[feature_stage(width, stats), _assembler(width), lr]).fit(train)
 
 
+#: Training rows per partition of a forest's input, about.
+ROWS_PER_PARTITION = 500_000
+
+
 def fit_forest(
     matrix: DataFrame,
     width: int = len(MODEL_FEATURES),
@@ -157,6 +161,9 @@ def fit_forest(
     """Class-balanced random forest on unscaled training features."""
     train = matrix.filter(F.col("split") == "train")
     train = train.withColumns({"label": F.col(target).cast("double"), "weight": _weight_column(matrix, target)})
+    # Rows are sampled by their place in a partition: the same data has to lie in the same order on every fit.
+    parts = 8 + train.count() // ROWS_PER_PARTITION
+    train = train.repartition(parts, "ticker", "date").sortWithinPartitions("ticker", "date")
     rf = RandomForestClassifier(
         featuresCol="vec",
         labelCol="label",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltide.functions.columns import is_valid_price
+from voltide.functions.columns import clock_trunc, is_valid_price
 from voltide.sources.bars import BAR_COLUMNS, require_columns
 
 PRINT_COLUMNS = ["trade_id", "ts", "ticker", "price", "size"]
@@ -29,14 +29,14 @@ def usable_prints(prints: DataFrame) -> DataFrame:
 
 
 def resample_prints(prints: DataFrame, unit: str = "hour", deduplicated: bool = False) -> DataFrame:
-    """OHLCV bars per (ticker, ``date_trunc(unit, ts)``) over the used prints.
+    """OHLCV bars per (ticker, ``clock_trunc(unit, ts)``) over the used prints.
 
     Open and close follow ``(ts, trade_id)`` order, so simultaneous prints still
     resolve the same way on every run.  The aggregation has a partial stage
     before its shuffle; a hot ticker spreads over its many buckets.
     """
     used = prints if deduplicated else usable_prints(prints)
-    bucket = F.date_trunc(unit, F.col("ts")).cast("timestamp_ntz").alias("date")
+    bucket = clock_trunc(unit, "ts").alias("date")
     order = F.struct(F.col("ts"), F.col("trade_id"), F.col("price"))
     bars = used.groupBy("ticker", bucket).agg(
         F.min(order).alias("first"),
@@ -58,7 +58,7 @@ def resample_prints(prints: DataFrame, unit: str = "hour", deduplicated: bool =
 
 
 def resample_bars(bars: DataFrame, unit: str = "day") -> DataFrame:
-    """Coarser bars from finer ones per (ticker, ``date_trunc(unit, date)``).
+    """Coarser bars from finer ones per (ticker, ``clock_trunc(unit, date)``).
 
     Open is the first bar's open and close the last bar's close (bars are one
     per ticker and time, so time order is total); high and low are the
@@ -67,7 +67,7 @@ def resample_bars(bars: DataFrame, unit: str = "day") -> DataFrame:
     map-side partial stage.
     """
     require_columns(bars, ["date", "ticker", "open", "high", "low", "close", "volume"], "bars")
-    bucket = F.date_trunc(unit, F.col("date")).cast("timestamp_ntz").alias("bucket")
+    bucket = clock_trunc(unit, "date").alias("bucket")
     has_adj = "adj_close" in bars.columns
     out = bars.groupBy("ticker", bucket).agg(
         F.min_by("open", "date").alias("open"),

@@ -181,6 +181,9 @@ def train_baselines_job(
         "roc_auc",
     )
     summary = write_and_read(spark, summary, output_path(spark, data_dir, "baseline_summary"), ("model",))
+    by_class: dict = {}
+    for r in metrics.classification_report(metrics.confusion_counts(preds)).collect():
+        by_class.setdefault(r["model"], {})[r["label"]] = {k: r[k] for k in ("precision", "recall", "f1", "support")}
     top = models.forest_importances(spark, fitted["rf"]).orderBy("rank").limit(50)
     report = {
         "train_size": sizes.get("train", 0),
@@ -197,6 +200,7 @@ def train_baselines_job(
                 "accuracy": r["accuracy"],
                 "classes": r["classes"],
                 "confusion_matrix": r["confusion_matrix"],
+                "class_report": by_class[r["model"]],
             }
             for r in summary.collect()
         },

@@ -85,7 +85,7 @@ def regime_edges_stability_job(spark: SparkSession, data_dir: str) -> DataFrame:
     span = rows.agg(F.year(F.min("date")).alias("lo"), F.year(F.max("date")).alias("hi")).first()
     out = []
     if span["lo"] is not None:
-        for year in range(span["lo"], span["hi"]):
+        for year in range(span["lo"], span["hi"] + 1):
             cutoff = f"{year}-12-31"
             try:
                 edges, n = fit_regime_edges(rows, DEFAULT_SETTINGS.label_col, cutoff, DEFAULT_SETTINGS.n_regimes)

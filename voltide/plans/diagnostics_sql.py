@@ -40,7 +40,7 @@ SELECT regime, count(*) AS runs, sum(length)::BIGINT AS bars, avg(length) AS mea
 
 REGIME_EDGES_STABILITY_SQL = f"""
 WITH c AS ({COMPLETE_SQL}),
-y AS (SELECT range AS year FROM range((SELECT year(min(date)) FROM c), (SELECT year(max(date)) FROM c))),
+y AS (SELECT range AS year FROM range((SELECT year(min(date)) FROM c), (SELECT year(max(date)) FROM c) + 1)),
 e AS (
   SELECT y.year, list_sort(list_distinct(quantile_cont(c.fwd_rv_5, [0, 1/3, 2/3, 1]))) AS edges, count(c.fwd_rv_5) AS n_labels
   FROM y LEFT JOIN c ON c.date <= make_timestamp(y.year, 12, 31, 0, 0, 0) AND c.fwd_rv_5 IS NOT NULL

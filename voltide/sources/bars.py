@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,6 +80,8 @@ def typed_bars(df: DataFrame, with_arrival: bool = True, zone: str = "UTC", nan_
         if isinstance(field.dataType, T.TimestampNTZType):
             c = wall_clock(c, types[name], zone)
         else:
+            if isinstance(types[name], (T.DoubleType, T.FloatType)) and isinstance(field.dataType, T.LongType):
+                c = nan_to_null(c)
             c = c.cast(field.dataType)
         if nan_as_null and name in PRICE_COLUMNS:
             c = nan_to_null(c)
@@ -94,9 +96,21 @@ def ntz_literal(value: datetime | str) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
+def arrival_order(table: DataFrame) -> DataFrame:
+    """The scanned table with ``seq``: the order of its files by name, then of the rows within each."""
+    table = table.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    # One row per file.
+    files = table.select("_file").distinct().withColumn("_number", F.row_number().over(Window.orderBy("_file")).cast("bigint"))
+    return table.join(files, "_file").withColumn("seq", F.shiftleft("_number", 40) + F.col("_row")).drop("_file", "_number", "_row")
+
+
 def read_raw_bars(spark: SparkSession, path: str, zone: str = "UTC", nan_as_null: bool = True) -> DataFrame:
-    """Scan a landed bar table under the fixed raw schema, one row per stored row."""
-    return typed_bars(spark.read.parquet(path), with_arrival=True, zone=zone, nan_as_null=nan_as_null)
+    """Scan a landed bar table under the fixed raw schema, one row per stored row.
+
+    A table without arrival numbers is taken to have arrived in the order in which it is stored.
+    """
+    table = spark.read.parquet(path)
+    return typed_bars(table if "seq" in table.columns else arrival_order(table), with_arrival=True, zone=zone, nan_as_null=nan_as_null)
 
 
 def select_bars(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +37,11 @@ def write_and_read(
     path: str,
     order_by: Sequence[str] | None = ("ticker", "date"),
 ) -> DataFrame:
-    """Write ``df`` and return the written table, which also cuts the lineage."""
+    """Write ``df`` to a new folder under ``path`` and return the written table, which also cuts the lineage.
+
+    Every run writes beside the earlier ones, so a result stays readable while later or concurrent runs write theirs.
+    """
+    path = f"{path}/run-{uuid.uuid4().hex}"
     write_table(df, path, order_by)
     return spark.read.parquet(path)
 

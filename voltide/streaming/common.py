@@ -1,17 +1,16 @@
-"""Shared pieces of the streaming jobs: file streams, event time and running a query to the end of its input."""
+"""Shared pieces of the streaming jobs: file streams and running a query to the end of its input."""
 
 from __future__ import annotations
 
 import posixpath
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 
 # Version of the streaming state layout; checkpoints of another version are not resumed.
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 
 
 def glob_of(paths: Sequence[str]) -> str:
@@ -30,12 +29,6 @@ def file_stream(spark: SparkSession, paths: Sequence[str], files_per_trigger: in
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(glob_of(paths))
 
 
-def event_time(ts: str | Column) -> Column:
-    """The instant of a wall-clock ``timestamp_ntz`` read as UTC, for watermarks and time windows."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), c).cast("timestamp")
-
-
 def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available now, in as many micro-batches as the source limits allow, then stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

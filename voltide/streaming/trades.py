@@ -5,55 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltide.functions.columns import is_valid_price
+from voltide.functions.columns import clock_trunc
 from voltide.operators.corrections import merge_keyed, read_keyed
+from voltide.operators.resample import PRINT_COLUMNS, resample_prints
 from voltide.sources.bars import BAR_COLUMNS
-from voltide.streaming.common import STATE_VERSION, event_time, file_stream, foreach_batch, run_to_end
+from voltide.streaming.common import STATE_VERSION, file_stream, foreach_batch, run_to_end
 from voltide.workspace import output_path, table_path
 
-# Prints may reach the feed this long after they were executed.
-LATENESS = "72 hours"
 
+def stream_trades_to_bars(spark: SparkSession, prints: DataFrame, base: str) -> DataFrame:
+    """Keep hourly bars current, in whatever order prints arrive.
 
-def unique_prints(spark: SparkSession, prints: DataFrame, sink: str, checkpoint: str, lateness: str = LATENESS) -> None:
-    """Stage one: usable prints, each trade once, appended exactly once to a Parquet sink.
-
-    Deduplication state per trade is dropped once the watermark passes its
-    execution time, so state stays bounded by the lateness window.
+    Landed prints are kept by day.  Each batch is added to them, and the hours that it touches are built anew
+    from all their prints, so nothing is ever too late.  A repeated batch replaces its own prints.
     """
-    used = prints.filter(is_valid_price("price")).withColumn("event_ts", event_time("ts"))
-    unique = used.withWatermark("event_ts", lateness).dropDuplicates(["trade_id", "event_ts"])
-    writer = unique.select("trade_id", "ts", "event_ts", "ticker", "price", "size").writeStream.format("parquet").option("path", sink)
-    run_to_end(writer.outputMode("append"), checkpoint)
-
-
-def hourly_updates(spark: SparkSession, sink: str, lateness: str = LATENESS) -> DataFrame:
-    """Stage two: running OHLCV per (ticker, hour) over the unique prints, emitted for changed hours."""
-    stream = spark.readStream.schema(spark.read.parquet(sink).schema).parquet(sink).withWatermark("event_ts", lateness)
-    order = F.struct("ts", "trade_id", "price")
-    bars = stream.groupBy("ticker", F.window("event_ts", "1 hour")).agg(
-        F.min(F.date_trunc("hour", "ts")).cast("timestamp_ntz").alias("date"),
-        F.min(order).alias("first"),
-        F.max(order).alias("last"),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        F.sum("size").alias("volume"),
-    )
-    return bars.select(
-        "date", "ticker", F.col("first.price").alias("open"), "high", "low", F.col("last.price").alias("close"),
-        F.lit(None).cast("double").alias("adj_close"), F.col("volume").cast("bigint").alias("volume"),
-    )
-
-
-def stream_trades_to_bars(spark: SparkSession, prints: DataFrame, base: str, lateness: str = LATENESS) -> DataFrame:
-    """Keep hourly bars current; a late print revises its hour's bar in the keyed table."""
-    sink, target = f"{base}/unique_prints", f"{base}/hourly"
-    unique_prints(spark, prints, sink, f"{base}/checkpoint-unique", lateness)
+    landed, target = f"{base}/prints", f"{base}/hourly"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_keyed(spark, target, batch, ["ticker", "date"], ["ticker"], BAR_COLUMNS)
-
-    run_to_end(foreach_batch(merge, hourly_updates(spark, sink, lateness)), f"{base}/checkpoint-hourly")
+        batch = batch.select(*PRINT_COLUMNS).withColumn("day", F.to_date("ts"))
+        path = f"{landed}/batch={batch_id}"
+        batch.write.mode("overwrite").partitionBy("day").parquet(path)
+        stored = spark.read.schema(batch.schema)
+        hours = stored.parquet(path).select(F.col("ticker").alias("_ticker"), "day", clock_trunc("hour", "ts").alias("_hour")).distinct()
+        seen = stored.option("basePath", landed).parquet(landed)
+        touched = seen.withColumn("hour", clock_trunc("hour", "ts")).join(
+            hours, (seen["day"] == hours["day"]) & (F.col("hour") == F.col("_hour")) & F.col("ticker").eqNullSafe(F.col("_ticker")), "left_semi")
+        merge_keyed(spark, target, resample_prints(touched), ["ticker", "date"], ["ticker"], BAR_COLUMNS)
+
+    run_to_end(foreach_batch(merge, prints, "append"), f"{base}/checkpoint-hourly")
     return read_keyed(spark, target, BAR_COLUMNS)
 
 
