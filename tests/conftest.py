@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["raw_bars", "bar_corrections", "index_bars", "trade_prints", "regime_predictions", "wide_quotes", "single_symbol_bars"]
+TABLES = ["raw_bars", "bar_corrections", "index_bars", "trade_prints", "regime_predictions", "wide_quotes", "single_symbol_bars", "ticker_groups"]
 
 
 def data_root() -> str:

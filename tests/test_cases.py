@@ -158,7 +158,7 @@ def test_exact_quantiles_match_numpy(spark):
     values = [round(rng.gauss(0, 1), 2) for _ in range(5000)] + [0.0] * 300
     df = spark.createDataFrame([(v,) for v in values], "y double")
     qs = [0, 0.1, 1 / 3, 0.5, 2 / 3, 0.999, 1]
-    n, got = exact_quantiles(df, "y", qs, accuracy=500)
+    n, got = exact_quantiles(df, "y", qs)
     assert n == len(values)
     assert got == pytest.approx(list(np.quantile(values, qs)), rel=1e-12, abs=1e-12)
 

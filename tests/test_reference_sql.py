@@ -30,6 +30,11 @@ CASES = [
     ("select_bars", bars.select_bars_job, B.SELECT_BARS_SQL, ["seq"]),
     ("adjust_prices", bars.adjust_prices_job, B.ADJUST_PRICES_SQL, TD),
     ("upsert_bar_corrections", bars.upsert_bar_corrections_job, B.UPSERT_BAR_CORRECTIONS_SQL, TD),
+    ("ingest_bars", bars.ingest_bars_job, B.INGEST_BARS_SQL, TD),
+    ("missing_sessions", bars.missing_sessions_job, B.MISSING_SESSIONS_SQL, ["ticker", "first_missing"]),
+    ("regime_edges_by_ticker_group", features.regime_edges_by_ticker_group_job, FS.REGIME_EDGES_BY_TICKER_GROUP_SQL, ["group"]),
+    ("restated_regimes", features.restated_regimes_job, FS.RESTATED_REGIMES_SQL, TD),
+    ("realised_vol_by_prediction", evaluation.realised_vol_by_prediction_job, E.REALISED_VOL_BY_PREDICTION_SQL, ["model", "prediction"]),
     ("weekly_bars", bars.weekly_bars_job, B.WEEKLY_BARS_SQL, TD),
     ("land_wide_quotes", bars.land_wide_quotes_job, B.LAND_WIDE_QUOTES_SQL, TD),
     ("wide_quotes_to_clean_bars", bars.wide_quotes_to_clean_bars_job, B.WIDE_QUOTES_TO_CLEAN_BARS_SQL, TD),
@@ -123,6 +128,14 @@ def test_approx_edges_lie_within_rank_error(spark, sf_dir):
         assert is_label(e) and lo * (1 - 1e-12) <= e <= hi * (1 + 1e-12)
 
 
+def test_persistence_counts(spark, sf_dir):
+    got = baselines.persistence_baseline_job(spark, sf_dir).first()
+    want = {(str(a), str(p)): n for a, p, n in duck_for(sf_dir).sql(L.PERSISTENCE_COUNTS_SQL).fetchall()}
+    cells = {(a, p): n for a, row in zip(got["classes"], got["confusion_matrix"]) for p, n in zip(got["classes"], row) if n}
+    assert cells == want and got["test_size"] == sum(want.values())
+    assert got["accuracy"] == pytest.approx(sum(n for (a, p), n in want.items() if a == p) / got["test_size"])
+
+
 def test_baselines_beat_majority_class(spark, sf_dir):
     out = {r["model"]: r for r in baselines.train_baselines_job(spark, sf_dir).collect()}
     assert set(out) == {"logreg", "rf"}

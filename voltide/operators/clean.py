@@ -7,10 +7,10 @@ landing was fine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltide.functions.columns import is_valid_bar, is_valid_price, strip_ticker
+from voltide.functions.columns import is_valid_bar, is_valid_price, strip_ticker, ticker_window
 from voltide.sources.bars import BAR_COLUMNS, REQUIRED_BAR_COLUMNS, require_columns
 
 
@@ -123,9 +123,9 @@ def bars_summary(bars: DataFrame, n_first: int = 10) -> DataFrame:
 def adjust_prices(bars: DataFrame) -> DataFrame:
     """Split- and dividend-adjusted bars: OHLC scaled by ``adj_close / close``, volume unchanged, ``adj_close`` null.
 
-    The adjusted close is the landed ``adj_close`` itself; bars without one keep their prices.
+    The adjusted close is the landed ``adj_close`` itself; bars without one, or with a close of 0, keep their prices.
     """
-    has_adj = F.col("adj_close").isNotNull()
+    has_adj = F.col("adj_close").isNotNull() & ~F.isnan("adj_close") & (F.col("close") != 0)
     factor = F.try_divide(F.col("adj_close"), F.col("close"))
     cols = {
         "open": F.when(has_adj, F.col("open") * factor).otherwise(F.col("open")),
@@ -136,3 +136,20 @@ def adjust_prices(bars: DataFrame) -> DataFrame:
     }
     return bars.withColumns(cols).select(*BAR_COLUMNS)
 
+
+def missing_sessions(bars: DataFrame) -> DataFrame:
+    """Runs of sessions that a ticker misses between its first and last bar: ``first_missing``, ``last_missing`` and ``sessions``.
+
+    A session is a date on which any ticker has a bar.  Sessions are numbered (one row per date), so a jump
+    in the numbers of a ticker's consecutive bars is a run, and no grid of tickers and dates is built.
+    """
+    bars = bars.where(F.col("ticker").isNotNull()).select("ticker", "date")
+    calendar = Window.orderBy("date")
+    sessions = bars.select("date").distinct().select(
+        "date", F.row_number().over(calendar).alias("number"), F.lag("date").over(calendar).alias("before"), F.lead("date").over(calendar).alias("after")
+    )
+    following = F.lead(F.struct("number", "before")).over(ticker_window())
+    steps = bars.join(sessions, "date").select("ticker", "number", "after", following.alias("next"))
+    return steps.where(F.col("next.number") > F.col("number") + 1).select(
+        "ticker", F.col("after").alias("first_missing"), F.col("next.before").alias("last_missing"), (F.col("next.number") - F.col("number") - 1).cast("bigint").alias("sessions")
+    )

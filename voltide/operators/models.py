@@ -7,27 +7,22 @@ applies the training means and deviations, so the scaling is saved with it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltide.settings import MODEL_FEATURES
 
-# Forest settings of the baseline: 300 trees of depth 8, seed 42, and three
-# candidate features per split (the floor of the square root of 13).
+# Forest settings of the baseline: 300 trees of depth 8, seed 42.
 FOREST_TREES = 300
 FOREST_DEPTH = 8
 FOREST_SEED = 42
-FOREST_SUBSET = "3"
-
-# Hard bound on distinct classes; class weights are an expression over them.
-MAX_CLASSES = 1000
-
 
 # Model inputs are chosen by name: these prefixes plus the asset's own return.
 FEATURE_PREFIXES = ("rv_", "vol_", "vix_")
@@ -41,21 +36,24 @@ def select_features(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c == "log_return" or c.startswith(FEATURE_PREFIXES)]
 
 
-def model_matrix(rows: DataFrame, features: Sequence[str] = MODEL_FEATURES, target: str = "regime") -> DataFrame:
-    """``ticker``, ``date``, ``split``, target and the feature array; rows with a null target or feature are left out."""
+def is_complete(features: Sequence[str] = MODEL_FEATURES, target: str = "regime") -> Column:
+    """True for rows with a target and every feature."""
     cond = F.col(target).isNotNull()
     for f in features:
         cond = cond & F.col(f).isNotNull()
+    return cond
+
+
+def model_matrix(rows: DataFrame, features: Sequence[str] = MODEL_FEATURES, target: str = "regime") -> DataFrame:
+    """``ticker``, ``date``, ``split``, target and the feature array; rows with a null target or feature are left out."""
+    cond = is_complete(features, target)
     arr = F.array(*[F.col(f).cast("double") for f in features]).alias("features")
     return rows.filter(cond).select("ticker", "date", "split", F.col(target).cast("int").alias(target), arr)
 
 
 def left_out_rows(rows: DataFrame, features: Sequence[str] = MODEL_FEATURES, target: str = "regime") -> int:
     """Number of rows ``model_matrix`` leaves out for a null target or feature."""
-    cond = F.col(target).isNull()
-    for f in features:
-        cond = cond | F.col(f).isNull()
-    return rows.filter(cond).count()
+    return rows.filter(~is_complete(features, target)).count()
 
 
 def scaling_stats(matrix: DataFrame, width: int = len(MODEL_FEATURES)) -> list[tuple[float, float]]:
@@ -108,26 +106,15 @@ def class_weights(matrix: DataFrame, target: str = "regime") -> DataFrame:
     return counts.select(target, "rows", w.alias("weight"))
 
 
-def _weight_column(matrix: DataFrame, target: str) -> F.Column:
-    rows = class_weights(matrix, target).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"{len(rows)} classes exceed the limit of {MAX_CLASSES}")
-    expr = None
-    for r in rows:
-        cond = F.col(target) == r[target]
-        expr = F.when(cond, F.lit(float(r["weight"]))) if expr is None else expr.when(cond, F.lit(float(r["weight"])))
-    return expr
-
-
 def _assembler(width: int) -> VectorAssembler:
     return VectorAssembler(inputCols=[f"f{i}" for i in range(width)], outputCol="vec")
 
 
-def fit_logistic(matrix: DataFrame, width: int = len(MODEL_FEATURES), target: str = "regime", max_iter: int = 2000, tol: float = 1e-10) -> PipelineModel:
+def fit_logistic(matrix: DataFrame, width: int = len(MODEL_FEATURES), target: str = "regime", max_iter: int = 2000, tol: float = 1e-10, c: float = 1.0) -> PipelineModel:
     """Multinomial logistic regression on standardised training features.
 
-    Minimises ``0.5 * |W|^2 + sum of log-loss``: MLlib's objective is the mean
-    loss plus ``regParam / 2 * |W|^2``, so ``regParam = 1 / n`` gives the same
+    Minimises ``0.5 * |W|^2 + c * sum of log-loss``: MLlib's objective is the mean
+    loss plus ``regParam / 2 * |W|^2``, so ``regParam = 1 / (c * n)`` gives the same
     optimum.  Intercepts are not penalised.
     """
     stats = scaling_stats(matrix, width)
@@ -137,7 +124,7 @@ def fit_logistic(matrix: DataFrame, width: int = len(MODEL_FEATURES), target: st
         featuresCol="vec",
         labelCol="label",
         family="multinomial",
-        regParam=1.0 / n,
+        regParam=1.0 / (c * n),
         elasticNetParam=0.0,
         standardization=False,
         maxIter=max_iter,
@@ -158,9 +145,12 @@ def fit_forest(
     depth: int = FOREST_DEPTH,
     seed: int = FOREST_SEED,
 ) -> PipelineModel:
-    """Class-balanced random forest on unscaled training features."""
-    train = matrix.filter(F.col("split") == "train")
-    train = train.withColumns({"label": F.col(target).cast("double"), "weight": _weight_column(matrix, target)})
+    """Class-balanced random forest on unscaled training features.
+
+    Each split tries the square root of the feature count, rounded down.
+    """
+    train = matrix.filter(F.col("split") == "train").withColumn("label", F.col(target).cast("double"))
+    train = train.join(class_weights(matrix, target).select(target, "weight"), target)
     # Rows are sampled by their place in a partition: the same data has to lie in the same order on every fit.
     parts = 8 + train.count() // ROWS_PER_PARTITION
     train = train.repartition(parts, "ticker", "date").sortWithinPartitions("ticker", "date")
@@ -171,7 +161,7 @@ def fit_forest(
         numTrees=trees,
         maxDepth=depth,
         seed=seed,
-        featureSubsetStrategy=FOREST_SUBSET,
+        featureSubsetStrategy=str(math.isqrt(width)),
         impurity="gini",
     )
     return Pipeline(stages=[feature_stage(width), _assembler(width), rf]).fit(train)

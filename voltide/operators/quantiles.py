@@ -1,106 +1,67 @@
 """Exact and approximate quantiles that scale past one task's memory.
 
 Spark's exact ``percentile`` merges every distinct value in a single task.
-``exact_quantiles`` instead brackets each needed order statistic with
-``percentile_approx``, counts the rows below each bracket in one pass, and
-ranks only the rows inside the brackets, whose size is a small fixed share of
-the input.  Only the few selected order statistics reach the driver.
+``grouped_quantiles`` instead counts equal values, sorts the distinct ones into
+ranges of even size and finds each rank from the sizes of the ranges before it,
+so neither a large group nor a frequent value ends up in one task.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltide.sources.sinks import write_and_read
+from voltide.workspace import shared_root
+
 
 def _clean_values(df: DataFrame, col: str) -> DataFrame:
     y = F.col(col).cast("double")
     return df.select(y.alias("y")).where(F.col("y").isNotNull() & ~F.isnan("y"))
 
 
-def _lerp(a: float, b: float, t: float) -> float:
+def _lerp(a: Column, b: Column, t: Column) -> Column:
     """Linear interpolation computed from the nearer end, as NumPy's default method does."""
-    if t >= 0.5:
-        return b - (b - a) * (1 - t)
-    return a + (b - a) * t
-
-
-def order_statistics(y: DataFrame, n: int, ranks: Sequence[int], accuracy: int = 10_000) -> dict[int, float]:
-    """The values at 0-based ``ranks`` of the ascending column ``y`` (``n`` non-null rows)."""
-    stats = y.agg(F.min("y"), F.max("y")).first()
-    out: dict[int, float] = {}
-    todo = []
-    for r in sorted(set(ranks)):
-        if r <= 0:
-            out[r] = stats[0]
-        elif r >= n - 1:
-            out[r] = stats[1]
-        else:
-            todo.append(r)
-    margin = 2.0 / accuracy + 1.0 / n
-    while todo:
-        probs = []
-        for r in todo:
-            p = r / n
-            probs += [max(0.0, p - margin), min(1.0, p + margin)]
-        approx = y.agg(F.percentile_approx("y", probs, accuracy).alias("a")).first()["a"]
-        bounds = {r: (approx[2 * i], approx[2 * i + 1]) for i, r in enumerate(todo)}
-        counts = y.agg(
-            *[F.count_if(F.col("y") < F.lit(lo)).alias(f"b{r}") for r, (lo, _) in bounds.items()],
-            *[F.count_if(F.col("y") <= F.lit(hi)).alias(f"u{r}") for r, (_, hi) in bounds.items()],
-        ).first()
-        good, retry = [], []
-        for r in todo:
-            below, upto = counts[f"b{r}"], counts[f"u{r}"]
-            (good if below <= r < upto else retry).append(r)
-        if good:
-            brackets = F.array(
-                *[
-                    F.struct(
-                        F.lit(r).alias("r"),
-                        F.lit(bounds[r][0]).alias("lo"),
-                        F.lit(bounds[r][1]).alias("hi"),
-                        F.lit(r - counts[f"b{r}"] + 1).alias("k"),
-                    )
-                    for r in good
-                ]
-            )
-            inside = y.select("y", F.explode(F.filter(brackets, lambda b: (F.col("y") >= b["lo"]) & (F.col("y") <= b["hi"]))).alias("b"))
-            ranked = inside.select(
-                F.col("b.r").alias("r"),
-                F.col("b.k").alias("k"),
-                "y",
-                F.row_number().over(Window.partitionBy("b.r").orderBy("y")).alias("pos"),
-            )
-            for row in ranked.filter(F.col("pos") == F.col("k")).select("r", "y").collect():
-                out[row["r"]] = row["y"]
-        todo = retry
-        margin *= 4
-    return out
-
-
-def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float], accuracy: int = 10_000) -> tuple[int, list[float]]:
-    """``(n, values)``: linearly interpolated quantiles at position ``q (n - 1)`` of the sorted non-null values."""
-    y = _clean_values(df, col)
-    n = y.count()
-    if n == 0:
-        return 0, []
-    positions = [q * (n - 1) for q in qs]
-    ranks = set()
-    for p in positions:
-        ranks.add(math.floor(p))
-        ranks.add(min(math.floor(p) + 1, n - 1))
-    values = order_statistics(y, n, sorted(ranks), accuracy)
-    out = []
-    for p in positions:
-        k = math.floor(p)
-        a = values[k]
-        b = values[min(k + 1, n - 1)]
-        out.append(_lerp(a, b, p - k))
-    return n, out
+    return F.when(t >= 0.5, b - (b - a) * (1 - t)).otherwise(a + (b - a) * t)
+
+
+def grouped_quantiles(df: DataFrame, col: str, qs: Sequence[float], by: str | None = None) -> DataFrame:
+    """``group``, ``n`` and ``values`` per value of ``by`` (null is a group too): quantiles at position ``q (n - 1)`` of the
+    ascending non-null values, linearly interpolated.  Groups without a value are absent.
+    """
+    spark = df.sparkSession
+    rows = df.select((F.col(by) if by else F.lit(None).cast("string")).alias("group"), F.col(col).cast("double").alias("y"))
+    counts = rows.where(F.col("y").isNotNull() & ~F.isnan("y")).groupBy("group", "y").agg(F.count("*").alias("n"))
+    ranges = counts.repartitionByRange("group", "y").withColumn("part", F.spark_partition_id())
+    # Written, so that every use sees the same ranges.
+    ranges = write_and_read(spark, ranges, f"{shared_root(spark)}/voltide/value_ranges", order_by=None)
+    sizes = ranges.groupBy("group", "part").agg(F.sum("n").alias("size"))
+    group = Window.partitionBy("group")
+    sizes = sizes.select(
+        F.col("group").alias("g"), F.col("part").alias("p"), F.sum("size").over(group).alias("total"), (F.sum("size").over(group.orderBy("part")) - F.col("size")).alias("before")
+    )
+    ranked = ranges.join(sizes, F.col("group").eqNullSafe(F.col("g")) & (F.col("part") == F.col("p")))
+    end = F.col("before") + F.sum("n").over(Window.partitionBy("group", "part").orderBy("y"))
+    ranked = ranked.select("group", "total", "y", (end - F.col("n")).alias("start"), end.alias("end"))
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((rank >= F.col("start")) & (rank < F.col("end")), F.col("y")))
+
+    at = [F.lit(float(q)) * (F.col("total") - 1) for q in qs]
+    found = ranked.groupBy("group", "total").agg(
+        *[value_at(F.floor(p)).alias(f"a{i}") for i, p in enumerate(at)],
+        *[value_at(F.least(F.floor(p) + 1, F.col("total") - 1)).alias(f"b{i}") for i, p in enumerate(at)],
+    )
+    values = [_lerp(F.col(f"a{i}"), F.col(f"b{i}"), p - F.floor(p)) for i, p in enumerate(at)]
+    return found.select("group", F.col("total").alias("n"), F.array(*values).alias("values"))
+
+
+def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float]) -> tuple[int, list[float]]:
+    """``(n, values)``: the quantiles of all non-null values."""
+    row = grouped_quantiles(df, col, qs).first()
+    return (row["n"], row["values"]) if row else (0, [])
 
 
 def approx_quantiles(df: DataFrame, col: str, qs: Sequence[float], accuracy: int = 10_000) -> tuple[int, list[float]]:

@@ -12,6 +12,7 @@ from voltide.operators.resample import resample_bars, resample_prints
 from voltide.operators.features import features_in
 from voltide.settings import FeatureSettings
 from voltide.sources.bars import read_raw_bars, select_bars
+from voltide.sources.ingest import ingest_bars
 from voltide.sources.sinks import write_and_read
 from voltide.sources.vendor import canonical_bars, wide_to_long
 from voltide.workspace import output_path, table_path
@@ -106,6 +107,23 @@ def land_wide_quotes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_read(spark, long, output_path(spark, data_dir, "landed_wide_quotes"))
 
 
+# The symbols and range of the weekly ingest.
+INGEST_TICKERS = ("ALQEN", "CTWNX", "DLMRA", "GPSOV")
+INGEST_START = "2018-01-01"
+INGEST_END = "2024-01-01"
+
+
+def ingest_bars_job(spark: SparkSession, data_dir: str, tickers: Sequence[str] = INGEST_TICKERS, start: str = INGEST_START, end: str | None = INGEST_END, interval: str = "week") -> DataFrame:
+    """The whole ingest of the wide vendor file: chosen symbols and dates, adjusted prices, coarser bars; landed."""
+    bars = ingest_bars(spark, table_path(data_dir, "wide_quotes"), tickers, start, end, layout="wide", interval=interval, auto_adjust=True)
+    return write_and_read(spark, bars, output_path(spark, data_dir, "landed_interval_bars"))
+
+
+def missing_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's runs of missing sessions, to request those dates again."""
+    return clean.missing_sessions(clean.clean_bars(raw_bars(spark, data_dir)))
+
+
 def wide_quotes_to_clean_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Download path end to end: land the wide file as long bars, then clean them."""
     landed = land_wide_quotes_job(spark, data_dir)

@@ -127,6 +127,31 @@ def _unpivot() -> str:
 
 LAND_WIDE_QUOTES_SQL = _unpivot()
 
+_PRICED = " AND ".join(f"{p}::VARCHAR <> 'nan'" for p in ("open", "high", "low", "close"))
+
+INGEST_BARS_SQL = f"""
+WITH used AS (
+  SELECT *, CASE WHEN adj_close::VARCHAR <> 'nan' AND close <> 0 THEN adj_close / close ELSE 1 END AS factor
+  FROM ({LAND_WIDE_QUOTES_SQL})
+  WHERE ticker IN ('ALQEN', 'CTWNX', 'DLMRA', 'GPSOV') AND date >= TIMESTAMP '2018-01-01' AND date < TIMESTAMP '2024-01-01' AND {_PRICED}
+)
+SELECT date_trunc('week', used.date)::TIMESTAMP AS date, ticker, arg_min(open * factor, used.date) AS open, max(high * factor) AS high,
+  min(low * factor) AS low, arg_max(close * factor, used.date) AS close, NULL::DOUBLE AS adj_close, sum(volume)::BIGINT AS volume
+FROM used GROUP BY date_trunc('week', used.date), ticker
+"""
+
+# All pairs of tickers and sessions, less the bars that exist; runs have one difference between session and row number.
+MISSING_SESSIONS_SQL = f"""
+WITH bars AS (SELECT ticker, date FROM ({CLEAN_BARS_SQL}) WHERE ticker IS NOT NULL),
+spans AS (SELECT ticker, min(date) AS lo, max(date) AS hi FROM bars GROUP BY ticker),
+calendar AS (SELECT date, row_number() OVER (ORDER BY date) AS i FROM (SELECT DISTINCT date FROM bars)),
+missed AS (
+  SELECT s.ticker, c.date, c.i FROM spans s JOIN calendar c ON c.date > s.lo AND c.date < s.hi
+  WHERE NOT EXISTS (SELECT 1 FROM bars b WHERE b.ticker = s.ticker AND b.date = c.date)
+), runs AS (SELECT *, i - row_number() OVER (PARTITION BY ticker ORDER BY i) AS run FROM missed)
+SELECT ticker, min(date) AS first_missing, max(date) AS last_missing, count(*) AS sessions FROM runs GROUP BY ticker, run
+"""
+
 WIDE_QUOTES_TO_CLEAN_BARS_SQL = f"SELECT * FROM ({LAND_WIDE_QUOTES_SQL}) WHERE {VALID_SQL}"
 
 LAND_SINGLE_SYMBOL_BARS_SQL = """

@@ -5,18 +5,20 @@ from __future__ import annotations
 import json
 import logging
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltide.functions.columns import regime_of
 from voltide.operators import metrics, models
 from voltide.operators.splits import split_profile, split_train_test, split_train_val_test
 from voltide.plans.features import TRAIN_END, complete_rows, label_rows, labelled_features, latest_feature_rows_job
-from voltide.settings import MODEL_FEATURES
+from voltide.settings import DEFAULT_SETTINGS, MODEL_FEATURES
 from voltide.sources.bars import ntz_literal
 from voltide.sources.sinks import write_and_read
-from voltide.workspace import output_path
+from voltide.workspace import output_path, shared_root
 
 log = logging.getLogger(__name__)
 
@@ -137,11 +139,11 @@ def _scores(preds: DataFrame) -> DataFrame:
     return f1.join(acc, "model").join(auc, "model", "left")
 
 
-def fit_both(matrix: DataFrame) -> dict[str, PipelineModel]:
+def fit_both(matrix: DataFrame, width: int = len(MODEL_FEATURES)) -> dict[str, PipelineModel]:
     """Fit the logistic model and the forest as concurrent Spark jobs; they share only the input."""
     with ThreadPoolExecutor(max_workers=2) as pool:
-        lr = pool.submit(models.fit_logistic, matrix)
-        rf = pool.submit(models.fit_forest, matrix)
+        lr = pool.submit(models.fit_logistic, matrix, width)
+        rf = pool.submit(models.fit_forest, matrix, width)
         return {"logreg": lr.result(), "rf": rf.result()}
 
 
@@ -230,7 +232,9 @@ def score_latest_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_period(fitted: dict[str, PipelineModel], rows: DataFrame) -> DataFrame:
-    return _scores(score_both(fitted, rows))
+    """Scores over ``rows``; predictions are written first, so that no metric scores them again."""
+    spark = rows.sparkSession
+    return _scores(write_and_read(spark, score_both(fitted, rows), f"{shared_root(spark)}/voltide/period_predictions", order_by=None))
 
 
 def _walk_forward_year(spark: SparkSession, data_dir: str, rows: DataFrame, year: int) -> DataFrame:
@@ -286,3 +290,69 @@ def validation_and_test_scores_job(spark: SparkSession, data_dir: str, train_end
         parts.append(scores)
     return parts[0].unionByName(parts[1])
 
+
+# Logistic penalties (the factor of the summed log-loss) and forest depths to choose from.
+LOGISTIC_C = (0.01, 1.0, 100.0)
+FOREST_DEPTHS = (4, 8, 12)
+
+
+def _candidate_f1(preds: DataFrame) -> dict[tuple[str, float], float]:
+    """Macro F1 by model and setting."""
+    rows = metrics.f1_scores(metrics.confusion_counts(preds, model="candidate"), model="candidate").collect()
+    return {(r["candidate"]["model"], r["candidate"]["setting"]): r["f1_macro"] for r in rows}
+
+
+def tune_baselines_job(spark: SparkSession, data_dir: str, train_end: str = TRAIN_END, val_end: str = VAL_END) -> DataFrame:
+    """Choose the logistic penalty and the forest depth on the validation year; score the chosen ones on the test period and save them."""
+    labelled, _, _ = labelled_features(spark, data_dir, train_end)
+    matrix = matrix_from(split_train_val_test(labelled, train_end, val_end), spark, output_path(spark, data_dir, "tuning_matrix"))
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        fits = {("logreg", c): pool.submit(models.fit_logistic, matrix, c=c) for c in LOGISTIC_C}
+        fits |= {("rf", float(d)): pool.submit(models.fit_forest, matrix, depth=d) for d in FOREST_DEPTHS}
+        fitted = {k: f.result() for k, f in fits.items()}
+
+    def scores(keys: list[tuple[str, float]], split: str) -> dict[tuple[str, float], float]:
+        preds = None
+        for name, setting in keys:
+            part = models.predict(fitted[name, setting], matrix.filter(F.col("split") == split))
+            part = part.withColumn("candidate", F.struct(F.lit(name).alias("model"), F.lit(setting).alias("setting")))
+            preds = part if preds is None else preds.unionByName(part)
+        return _candidate_f1(preds)
+
+    validation = scores(list(fitted), "validation")
+    chosen = [min((k for k in fitted if k[0] == name), key=lambda k: (-validation.get(k, 0.0), k[1])) for name in MODEL_NAMES]
+    test = scores(chosen, "test")
+    for k in chosen:
+        models.save_model(fitted[k], model_dir(spark, data_dir, f"tuned/{k[0]}"))
+    rows = [(*k, validation.get(k), k in chosen, test.get(k)) for k in fitted]
+    return spark.createDataFrame(rows, "model string, setting double, validation_f1 double, chosen boolean, test_f1 double")
+
+
+FEATURE_SETS = {"bars_and_index": MODEL_FEATURES, "bars": [f for f in MODEL_FEATURES if not f.startswith("vix_")]}
+
+
+def baselines_by_feature_set_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both baselines fitted and scored with and without the market-index features, on the same rows."""
+    matrix = model_matrix(spark, data_dir)
+    sizes = {r["split"]: r["n"] for r in matrix.groupBy("split").agg(F.count("*").alias("n")).collect()}
+    out = None
+    for name, chosen in FEATURE_SETS.items():
+        part = matrix.withColumn("features", F.array(*[F.col("features")[MODEL_FEATURES.index(f)] for f in chosen]))
+        scores = evaluate_period(fit_both(part, len(chosen)), _test_rows(part)).select(
+            F.lit(name).alias("feature_set"), "model", F.array(*[F.lit(f) for f in chosen]).alias("feature_cols"),
+            *[F.lit(sizes.get(s, 0)).cast("bigint").alias(f"{s}_size") for s in ("train", "test")], "f1_macro", "accuracy", "roc_auc")
+        out = scores if out is None else out.unionByName(scores)
+    return out
+
+
+def persistence_baseline_job(spark: SparkSession, data_dir: str, train_end: str = TRAIN_END, test_start: str = TEST_START) -> DataFrame:
+    """The forecast that volatility stays as it was over the last bars, scored on the test rows of the fitted baselines."""
+    past = DEFAULT_SETTINGS.horizon
+    settings = replace(DEFAULT_SETTINGS, rv_windows=(past, *DEFAULT_SETTINGS.rv_windows))
+    labelled, edges, _ = labelled_features(spark, data_dir, train_end, settings, name="persistence_features")
+    rows = _test_rows(split_train_test(labelled, train_end, test_start)).where(models.is_complete())
+    preds = rows.select(F.lit("persistence").alias("model"), "regime", regime_of(f"rv_{past}", edges, clamp=True).alias("prediction"))
+    counts = write_and_read(spark, metrics.confusion_counts(preds), output_path(spark, data_dir, "persistence_counts"), order_by=None)
+    size = counts.groupBy("model").agg(F.sum("n").alias("test_size"))
+    scored = metrics.confusion_arrays(counts).join(size, "model").join(metrics.f1_scores(counts), "model").join(metrics.accuracy(counts), "model")
+    return scored.select("test_size", "classes", "confusion_matrix", "f1_macro", "accuracy")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from voltide.plans.features_sql import BUILD_FEATURES_SQL, MODEL_FEATURES_SQL
+from voltide.plans.features_sql import ADD_FEATURES_SQL, BUILD_FEATURES_SQL, MODEL_FEATURES_SQL, REGIME_EDGES_SQL
 
 _SPLIT = f"""
 SELECT *, CASE WHEN date <= TIMESTAMP '2021-12-31 00:00:00' THEN 'train'
@@ -44,3 +44,11 @@ CLASS_WEIGHTS_SQL = f"""
 WITH c AS (SELECT regime, count(*) AS rows FROM ({MODEL_MATRIX_SQL}) WHERE split = 'train' GROUP BY regime)
 SELECT regime, rows, sum(rows) OVER () / (count(*) OVER () * rows) AS weight FROM c
 """
+
+# Counts of (actual, predicted) regimes where the last five returns' volatility is the forecast.
+PERSISTENCE_COUNTS_SQL = f"""
+WITH past AS (SELECT ticker, date, sqrt(252) * stddev_samp(log_return) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS y FROM ({ADD_FEATURES_SQL}))
+SELECT m.regime AS actual, len(list_filter(e.edges[2:len(e.edges) - 1], lambda x: x < p.y)) AS predicted, count(*) AS n
+FROM ({MODEL_MATRIX_SQL}) m JOIN past p ON m.ticker = p.ticker AND m.date = p.date, ({REGIME_EDGES_SQL}) e
+WHERE m.split = 'test' GROUP BY ALL
+"""

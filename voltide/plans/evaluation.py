@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltide.operators import metrics
+from voltide.plans.features import add_features_job
 from voltide.sources.sinks import write_json
 from voltide.workspace import output_path, table_path
 
@@ -91,6 +92,14 @@ def regime_forecast_calibration_job(spark: SparkSession, data_dir: str) -> DataF
     return metrics.calibration(predictions(spark, data_dir))
 
 
+def realised_vol_by_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and predicted regime: logged predictions, those whose five later bars exist, and the mean volatility over these bars."""
+    outcomes = add_features_job(spark, data_dir).where(F.col("fwd_rv_5").isNotNull()).select("ticker", "date", "fwd_rv_5")
+    logged = predictions(spark, data_dir).select("model", F.col("prediction").cast("int").alias("prediction"), "ticker", "date")
+    return logged.join(outcomes, ["ticker", "date"], "left").groupBy("model", "prediction").agg(
+        F.count("*").alias("predictions"), F.count("fwd_rv_5").alias("matured"), F.avg("fwd_rv_5").alias("mean_fwd_rv_5"))
+
+
 def evaluation_record(preds: DataFrame) -> DataFrame:
     """One nested record per model: classes, confusion matrix, F1, accuracy, AUC and the class report."""
     conf = metrics.confusion_counts(preds)

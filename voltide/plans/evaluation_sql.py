@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from voltide.plans.features_sql import INDEX_FEATURES_SQL
+from voltide.plans.features_sql import ADD_FEATURES_SQL, INDEX_FEATURES_SQL
 
 _LABELLED = "SELECT * FROM regime_predictions WHERE regime IS NOT NULL"
 
@@ -120,3 +120,9 @@ SELECT model,
   count(*) AS rows, avg(CASE WHEN regime = prediction THEN 1.0 ELSE 0.0 END)::DOUBLE AS accuracy
 FROM p GROUP BY ALL
 """
+
+REALISED_VOL_BY_PREDICTION_SQL = f"""
+SELECT p.model, p.prediction, count(*) AS predictions, count(f.fwd_rv_5) AS matured, avg(f.fwd_rv_5) AS mean_fwd_rv_5
+FROM regime_predictions p LEFT JOIN ({ADD_FEATURES_SQL}) f ON f.ticker = p.ticker AND f.date = p.date
+GROUP BY p.model, p.prediction
+"""

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from voltide.operators import clean
 from voltide.operators.corrections import merge_keyed, read_keyed
 from voltide.operators.features import features_in, drop_incomplete, drop_warmup, forward_labels
-from voltide.operators.regimes import assign_regimes, edges_frame, fit_approx_edges, fit_regime_edges
-from voltide.plans.bars import clean_table, raw_bars
-from voltide.plans.market import market_context_job
+from voltide.operators.quantiles import grouped_quantiles
+from voltide.operators.regimes import assign_regimes, edges_frame, fit_approx_edges, fit_regime_edges, quantile_grid
+from voltide.plans.bars import clean_table, raw_bars, upsert_bar_corrections_job
+from voltide.plans.market import market_context_job, merge_context
 from voltide.settings import DEFAULT_SETTINGS, MODEL_FEATURES, FeatureSettings
+from voltide.sources.bars import ntz_literal
 from voltide.sources.sinks import write_and_read
-from voltide.workspace import output_path
+from voltide.workspace import output_path, table_path
 
 # Labelling cut-off: regime edges are fitted on labels dated up to this instant.
 TRAIN_END = "2021-12-31"
@@ -183,3 +185,36 @@ def incremental_feature_refresh_job(spark: SparkSession, data_dir: str) -> DataF
     corrected = upsert_bars(spark, clean_target, batch)
     refresh_features(spark, feature_target, corrected, batch.filter(F.col("ticker").isNotNull()))
     return read_keyed(spark, feature_target, REFRESH_COLUMNS)
+
+
+def regime_edges_by_ticker_group_job(spark: SparkSession, data_dir: str, train_end: str = TRAIN_END) -> DataFrame:
+    """The regime cut points of each group of tickers, to judge whether the pooled ones suit every group.
+
+    Tickers without a group share the null group; edges are null where fewer than three differ.
+    """
+    label = DEFAULT_SETTINGS.label_col
+    rows = complete_rows(spark, data_dir).where(F.col("date") <= ntz_literal(train_end)).select("ticker", label)
+    groups = spark.read.parquet(table_path(data_dir, "ticker_groups")).select("ticker", "group")
+    found = grouped_quantiles(rows.join(groups, "ticker", "left"), label, quantile_grid(DEFAULT_SETTINGS.n_regimes), by="group")
+    edges = F.array_sort(F.array_distinct("values"))
+    return found.select("group", F.col("n").alias("n_labels"), F.when(F.size(edges) >= 3, edges).alias("edges"))
+
+
+def regime_changes(before: DataFrame, after: DataFrame, label: str = DEFAULT_SETTINGS.label_col) -> DataFrame:
+    """Rows of two labelled tables that were added, removed or moved to another regime, with both sides' labels."""
+    old = before.select("ticker", "date", F.struct(label, "regime").alias("old"))
+    new = after.select("ticker", "date", F.struct(label, "regime").alias("new"))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(~F.col("old.regime").eqNullSafe(F.col("new.regime")), "changed")
+    return old.join(new, ["ticker", "date"], "outer").withColumn("change", change).where(F.col("change").isNotNull()).select(
+        "ticker", "date", "change",
+        F.col(f"old.{label}").alias(f"old_{label}"), F.col("old.regime").alias("old_regime"),
+        F.col(f"new.{label}").alias(f"new_{label}"), F.col("new.regime").alias("new_regime"),
+    )
+
+
+def restated_regimes_job(spark: SparkSession, data_dir: str, train_end: str = TRAIN_END) -> DataFrame:
+    """Labelled rows whose regime a correction batch changed, under the edges fitted before it."""
+    before, edges, _ = labelled_features(spark, data_dir, train_end)
+    merged = merge_context(spark, data_dir, upsert_bar_corrections_job(spark, data_dir), "corrected_context")
+    after = assign_regimes(drop_incomplete(features_in(spark, merged)), DEFAULT_SETTINGS.label_col, edges)
+    return regime_changes(before, after)

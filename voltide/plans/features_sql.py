@@ -141,3 +141,20 @@ STREAM_MARKET_CONTEXT_SQL = f"""
 SELECT c.*, i.vix_close, i.vix_volume, i.vix_log_return, i.vix_rv_10, i.vix_rv_20
 FROM ({CORRECTED_CLEAN_SQL}) c LEFT JOIN ({INDEX_FEATURES_SQL}) i ON c.date = i.date
 """
+
+REGIME_EDGES_BY_TICKER_GROUP_SQL = f"""
+SELECT "group", n_labels, CASE WHEN len(e) >= 3 THEN e END AS edges FROM (
+  SELECT g."group", count(*) AS n_labels, list_sort(list_distinct(quantile_cont(fwd_rv_5, [0, 1/3, 2/3, 1]))) AS e
+  FROM ({COMPLETE_SQL}) r LEFT JOIN ticker_groups g ON r.ticker = g.ticker WHERE r.date <= {TRAIN_END_SQL} GROUP BY g."group"
+)
+"""
+
+_CORRECTED_COMPLETE = f"SELECT * FROM ({features_sql(STREAM_MARKET_CONTEXT_SQL)}) WHERE {_present(COMPLETE_COLUMNS)}"
+
+RESTATED_REGIMES_SQL = f"""
+SELECT coalesce(a.ticker, b.ticker) AS ticker, coalesce(a.date, b.date) AS date,
+  CASE WHEN b.ticker IS NULL THEN 'added' WHEN a.ticker IS NULL THEN 'removed' ELSE 'changed' END AS change,
+  b.fwd_rv_5 AS old_fwd_rv_5, b.regime AS old_regime, a.fwd_rv_5 AS new_fwd_rv_5, a.regime AS new_regime
+FROM ({BUILD_FEATURES_SQL}) b FULL JOIN ({regimes_sql(_CORRECTED_COMPLETE, COMPLETE_SQL)}) a ON a.ticker = b.ticker AND a.date = b.date
+WHERE a.ticker IS NULL OR b.ticker IS NULL OR a.regime IS DISTINCT FROM b.regime
+"""

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voltide.operators.clean import adjust_prices
 from voltide.operators.resample import resample_bars
@@ -30,7 +31,7 @@ def ingest_bars(
     ``layout`` is ``long`` (canonical columns), ``wide`` (``<field>_<symbol>``
     columns) or ``flat`` (one unnamed symbol, tagged with ``ticker``).  With
     ``auto_adjust`` prices are split- and dividend-adjusted; with ``interval``
-    (a ``date_trunc`` unit such as ``week``) bars are resampled.
+    (a ``date_trunc`` unit such as ``week``) bars with all four prices are resampled.
     """
     landed = spark.read.parquet(path)
     if layout == "wide":
@@ -47,5 +48,7 @@ def ingest_bars(
     if auto_adjust:
         bars = adjust_prices(bars)
     if interval:
+        for price in ("open", "high", "low", "close"):
+            bars = bars.where(F.col(price).isNotNull() & ~F.isnan(price))
         bars = resample_bars(bars, interval)
     return bars.select(*BAR_COLUMNS)
