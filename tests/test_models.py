@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import os
 import random
 import tempfile
 from datetime import datetime, timedelta
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from voltide.operators import metrics, models
+from voltide.plans import baselines
 
 WIDTH = 4
 NAMES = ["a", "b", "c", "d"]
@@ -100,3 +103,20 @@ def test_importances_rank_and_sum(spark, fitted):
     assert sum(r["importance"] for r in imp) == pytest.approx(1.0)
     assert {r["feature"]: r["importance"] for r in imp}["d"] == 0.0
     assert imp[0]["feature"] == "a"
+
+
+def test_tuning_and_feature_sets(spark, monkeypatch):
+    """The choice of settings and the layout of scores, with small forests."""
+    monkeypatch.setattr(models, "fit_forest", partial(models.fit_forest, trees=5))
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    rows = baselines.tune_baselines_job(spark, data).collect()
+    assert len(rows) == 6
+    for name in ("logreg", "rf"):
+        mine = sorted((r for r in rows if r["model"] == name), key=lambda r: (-r["validation_f1"], r["setting"]))
+        assert [r["chosen"] for r in mine] == [True, False, False]
+        assert [r["test_f1"] is not None for r in mine] == [True, False, False]
+    sets = baselines.baselines_by_feature_set_job(spark, data).collect()
+    assert sorted((r["feature_set"], r["model"], len(r["feature_cols"])) for r in sets) == [
+        ("bars", "logreg", 8), ("bars", "rf", 8), ("bars_and_index", "logreg", 13), ("bars_and_index", "rf", 13)]
+    assert len({(r["train_size"], r["test_size"]) for r in sets}) == 1
+    assert all(0 < r["f1_macro"] <= 1 and 0 < r["roc_auc"] <= 1 for r in sets)
