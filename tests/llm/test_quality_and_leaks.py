@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from voltide.llm.benchmark_leaks import find_leaks
+from voltide.llm.benchmark_leaks import MIN_EQUAL, OVERLAP, find_leaks
 from voltide.llm.corpus import documents
 from voltide.llm.quality import judge
 
@@ -54,3 +55,14 @@ def test_changed_passages_are_found_and_others_are_not(spark, sf_dir):
     found = {r.doc_id for r in find_leaks(docs, odd_items).collect()}
     assert found == set(range(8))
     assert find_leaks(docs.limit(0), items).count() == find_leaks(docs, items.limit(0)).count() == 0
+
+
+def test_any_few_changed_words_leave_a_passage_found(spark):
+    # A made-up passage, with every choice of words changed that still counts as the same, and one of 60 words with every fourth changed.
+    passage = [f"word{i}" for i in range(60)]
+    changes = [c for n in range(OVERLAP - MIN_EQUAL + 1) for c in combinations(range(OVERLAP), n)]
+    rows = [(k, " ".join("changed" if i in c else w for i, w in enumerate(passage[:OVERLAP]))) for k, c in enumerate(changes)]
+    rows += [(-1 - r, " ".join("changed" if i % 4 == r else w for i, w in enumerate(passage))) for r in range(4)]
+    items = spark.createDataFrame([(1, " ".join(passage))], "item_id long, text string")
+    found = {r.doc_id for r in find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()}
+    assert found == {k for k, _ in rows}

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from voltide.llm.corpus import documents, identified, written
 from voltide.workspace import table_path
 
-#: Positions that each seed compares.  Each ignores others, so that a few changed words leave one of them intact.
-SEEDS = ((0, 1, 2, 4, 5, 7), (0, 1, 3, 6, 7, 8), (0, 2, 3, 4, 8, 9))
+#: Positions that each seed compares.  Each ignores others: whichever three of `OVERLAP` words are changed, one seed stays intact somewhere.
+SEEDS = ((0, 1, 2, 4, 5, 7), (0, 1, 3, 6, 7, 8), (0, 2, 3, 4, 8, 9), (0, 1, 5, 8, 9, 10))
 #: Words compared around a hit, and how many of them must be equal.
 OVERLAP, MIN_EQUAL = 15, 12
 #: Seeds of a benchmark that is sent to every executor; a larger one is joined by a shuffle.
