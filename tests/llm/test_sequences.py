@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from voltide.llm import chat, near_copies, packing, training_order
@@ -87,4 +88,14 @@ def test_chat_can_be_read_back(spark):
     assert found[1].turns_sha256 == hashlib.sha256(told.encode()).hexdigest() and found[1].n_turns == 5
     assert found[1].loss_sha256 == hashlib.sha256(texts[4].encode()).hexdigest() and found[1].n_examples == 2 and found[None].n_turns == 1
     examples = chat.example_texts(chat.format_turns(turns)).orderBy("position").collect()
+    assert found[1].formatted_chars == sum(len(e.text) for e in examples) and found[None].formatted_chars == found[None].n_examples == 0
     assert examples[1].text.startswith(examples[0].text) and examples[1].text[examples[1].target_start : examples[1].target_end] == "line\nbreak<\\|"
+
+
+def test_loss_text_comes_from_the_target_offsets(spark, monkeypatch):
+    # Made-up turns; a mask that begins one character late has to show in the digest.
+    turns = spark.createDataFrame([(1, 0, "user", "Question"), (1, 1, "assistant", "Answer"), (1, 2, "assistant", "More")], "conv_id long, turn long, role string, text string")
+    assert chat.format_digest(turns).first().loss_sha256 == hashlib.sha256(b"AnswerMore").hexdigest()
+    exact = chat.prefix_targets
+    monkeypatch.setattr(chat, "prefix_targets", lambda stream: exact(stream).withColumn("target_start", F.col("target_start") + 1))
+    assert chat.format_digest(turns).first().loss_sha256 == hashlib.sha256(b"nswerore").hexdigest()
