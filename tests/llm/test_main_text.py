@@ -24,6 +24,16 @@ def test_page_without_an_article_element():
     assert main_text(page) == f"z\nHead\n{text}\n{text} {text}\nShort.\n{text}".removeprefix("z\n")
 
 
+def test_interrupted_article_without_an_article_element():
+    menu = "".join(f'<div><a href="/{i}">A long entry of the menu number {i}</a></div>' for i in range(9))
+    advert = f"<div class=advert><div>{LONG}</div><div>{LONG}</div><div>{LONG}</div></div>"
+    text, items = " ".join(LONG.split()), [f"Item {i}" for i in range(12)]
+    block, short = f"<div>{LONG}</div>", "".join(f"<div>{x}</div>" for x in items)
+    assert main_text(f"<body>{menu}{block * 3}{advert}{block * 2}{menu}<div>Imprint</div>") == "\n".join([text] * 5)
+    assert main_text(f"<body>{menu}{block * 2}{short}{block * 3}{advert}{block}{menu}") == "\n".join([text] * 2 + items + [text] * 4)
+    assert main_text(f"<body>{block}{menu}{block * 9}") == "\n".join([text] * 9)
+
+
 def test_odd_pages(spark):
     odd = [None, "", " ", "plain text only", "<p>Only.", "<article></article>", "<", "a < b <3", "<div class=\"x", "<p" * 5_000, "<p>w " * 20_000, "<!-- open", "<script>open", "</div></article>"]
     rows = spark.createDataFrame([(None, None, h, 1) for h in odd] * 2, "page_id long, url string, html string, text int")

@@ -100,7 +100,7 @@ def page_lines(html: str) -> list[tuple[str, int, int]]:
 
 
 def main_text(html: str | None) -> str:
-    """The lines between surge and dive around the densest part of the page, joined by line breaks."""
+    """The lines between surge and dive around the densest part of the page and what continues it, joined by line breaks."""
     lines = page_lines(html or "")
     if not lines:
         return ""
@@ -114,6 +114,23 @@ def main_text(html: str | None) -> str:
     return "\n".join(text for text, _, _ in _between(lines, [size for _, size, _ in lines], whole=False))
 
 
+def _further(lines: list[tuple[str, int, int]], weights: list[int], dense: list[bool], beyond: range) -> int:
+    """How many lines beyond a dense run belong to the same article.
+
+    Furniture, short paragraphs and list items only interrupt it.  Links without text may be a menu, behind which
+    something else begins; the article goes on where more text follows than there are such links.
+    """
+    reach = text = links = 0
+    for n, i in enumerate(beyond, 1):
+        if not weights[i]:
+            links += len(lines[i][0])
+        elif dense[i]:
+            text += weights[i]
+            if text > links:
+                reach, text, links = n, 0, 0
+    return reach
+
+
 def _between(lines: list[tuple[str, int, int]], weights: list[int], whole: bool) -> list[tuple[str, int, int]]:
     """Lines with text from the surge to the dive; with ``whole`` from the first surge to the last dive."""
     curve = [sum(weights[max(0, i - WINDOW // 2) : i + WINDOW // 2 + 1]) for i in range(len(lines))]
@@ -128,6 +145,7 @@ def _between(lines: list[tuple[str, int, int]], weights: list[int], whole: bool)
             surge -= 1
         while dive < len(dense) and dense[dive]:
             dive += 1
+        surge, dive = surge - _further(lines, weights, dense, range(surge - 1, -1, -1)), dive + _further(lines, weights, dense, range(dive, len(lines)))
         # Menus at the edge of the window are all links.
         while surge < dive and not weights[surge]:
             surge += 1
