@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
+import xxhash
 from pyspark.sql import functions as F
 
 from voltide.llm.corpus import documents
@@ -44,3 +45,17 @@ def test_odd_texts(spark):
     twice = result(docs.union(docs))
     assert twice[::2] == twice[1::2] == result(docs)
     assert result(docs.withColumn("doc_id", F.lit(None).cast("long"))).__len__() == len(texts)
+
+
+def test_texts_of_one_id_with_similar_digests(spark):
+    words, seen = " ".join(str(i * i) for i in range(100)), {}
+    for i in range(1_000_000):
+        # Every other text begins with a passage that stands elsewhere.
+        text = words[:200] * (i % 2) + f" {i} is the number of this text"
+        other = seen.setdefault(xxhash.xxh64_intdigest(text.encode(), 42) & 0xFFFFFF, text)
+        if len(other) < 100 < len(text) or len(text) < 100 < len(other):
+            break
+    docs = spark.createDataFrame([(1, words), (2, text), (2, other)], "doc_id long, text string")
+    rows = sorted(tuple(r)[:4] + (bytes(r.kept).decode(),) for r in without_repeats(docs).collect())
+    short, long = sorted((text, other), key=len)
+    assert rows == [(1, len(words), 0, 0, words), (2, len(short), 0, 0, short), (2, len(long), 200, 1, long[200:])]

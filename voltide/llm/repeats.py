@@ -194,7 +194,7 @@ def _texts(docs: DataFrame) -> DataFrame:
     """Whole texts as pieces.  A missing ``doc_id`` is the smallest number, and ``version`` tells different texts of one id apart."""
     table = identified(docs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))))
     data = F.col("text").cast("binary")
-    return table.select("doc_id", (F.col("digest").bitwiseAND(0xFFFFFF)).alias("version"), F.lit(0).cast("long").alias("origin"), data.alias("bytes"), F.length(data).cast("long").alias("n_bytes"))
+    return table.select("doc_id", F.col("digest").alias("version"), F.lit(0).cast("long").alias("origin"), data.alias("bytes"), F.length(data).cast("long").alias("n_bytes"))
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
