@@ -103,7 +103,7 @@ def disclosing_terms(found: DataFrame, docs: DataFrame) -> tuple[DataFrame, Data
     shared = F.log(F.col("n_both") * F.col("n_docs") / (F.col("n_entity") * F.col("n_term")))
     disclosed = (
         links.join(entities, "entity").join(counts, "term")
-        .where((F.col("n_entity") < F.col("n_docs")) & (2 * F.col("n_both") >= F.col("n_term")))
+        .where(F.col("n_entity") < F.col("n_docs"))
         .groupBy("term").agg(F.max(shared / information).alias("disclosure"))
         .where(F.col("disclosure") >= GENERALISE_AT)
     )
