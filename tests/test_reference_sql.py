@@ -41,6 +41,7 @@ CASES = [
     ("land_single_symbol_bars", bars.land_single_symbol_bars_job, B.LAND_SINGLE_SYMBOL_BARS_SQL, ["date"]),
     ("single_symbol_to_clean_bars", bars.single_symbol_to_clean_bars_job, B.SINGLE_SYMBOL_TO_CLEAN_BARS_SQL, ["date"]),
     ("resample_trades_hourly", bars.resample_trades_hourly_job, B.RESAMPLE_TRADES_HOURLY_SQL, TD),
+    ("volatility_by_interval", bars.volatility_by_interval_job, B.VOLATILITY_BY_INTERVAL_SQL, ["ticker", "interval"]),
     ("ingest_trade_bars", bars.ingest_trade_bars_job, B.INGEST_TRADE_BARS_SQL, TD),
     ("daily_rv20_from_trades", bars.daily_rv20_from_trades_job, FS.DAILY_RV20_FROM_TRADES_SQL, TD),
     ("intraday_features", bars.intraday_features_job, FS.INTRADAY_FEATURES_SQL, TD),

@@ -28,18 +28,6 @@ def strip_ticker(c: str | Column = "ticker") -> Column:
     return F.regexp_replace(_col(c), EDGE_WHITESPACE, "")
 
 
-def clock_trunc(unit: str, c: str | Column) -> Column:
-    """The wall-clock time at which the hour, day, week, month, quarter or year of a ``timestamp_ntz`` begins.
-
-    ``date_trunc`` would pass through the session's time zone, which shifts hours on days when its clocks change.
-    """
-    x = _col(c)
-    if unit == "hour":
-        return F.make_timestamp_ntz(F.year(x), F.month(x), F.dayofmonth(x), F.hour(x), F.lit(0), F.lit(0))
-    day = F.to_date(x)
-    return (day if unit == "day" else F.trunc(day, unit)).cast("timestamp_ntz")
-
-
 def nan_to_null(c: str | Column) -> Column:
     """NaN becomes null, so that counts, comparisons and windows treat it as missing."""
     return F.nanvl(_col(c), F.lit(None).cast("double"))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltide.functions.columns import clock_trunc, is_valid_price
+from voltide.functions.clock import clock_trunc, common_interval
+from voltide.functions.columns import is_valid_price
 from voltide.sources.bars import BAR_COLUMNS, require_columns
 
 PRINT_COLUMNS = ["trade_id", "ts", "ticker", "price", "size"]
@@ -78,3 +81,27 @@ def resample_bars(bars: DataFrame, unit: str = "day") -> DataFrame:
         F.sum("volume").cast("bigint").alias("volume"),
     )
     return out.withColumnRenamed("bucket", "date").select(*BAR_COLUMNS)
+
+
+def volatility_by_interval(prints: DataFrame, intervals: Sequence[str], annualization: int = 252) -> DataFrame:
+    """Annualised volatility per ticker and bar length, from the squared returns between consecutive closes.
+
+    Returns run across gaps and nights; those of bars on a ticker's first day are left out.  Prints are read once,
+    into the closes of buckets that all ``intervals`` are made of.  An unknown interval raises an error.
+    """
+    order = F.struct("ts", "trade_id", "price")
+    finest = usable_prints(prints).groupBy("ticker", clock_trunc(common_interval(intervals), "ts").alias("date")).agg(F.max(order).alias("last"))
+    lengths = F.explode(F.array(*[F.struct(F.lit(i).alias("interval"), clock_trunc(i, "date").alias("bucket")) for i in intervals])).alias("b")
+    bars = finest.select("ticker", "last", lengths).groupBy("ticker", "b.interval", "b.bucket").agg(F.max("last").alias("last"))
+    series = Window.partitionBy("ticker", "interval").orderBy("bucket")
+    day = F.to_date("bucket")
+    steps = bars.select(
+        "ticker", "interval", day.alias("day"), F.first(day).over(series).alias("first_day"), F.lag(day).over(series).alias("day_before"),
+        (F.log("last.price") - F.lag(F.log("last.price")).over(series)).alias("step"),
+    )
+    later = F.col("day") > F.col("first_day")
+    return steps.groupBy("ticker", "interval").agg(
+        F.count_if(later & (F.col("day") > F.col("day_before"))).alias("days"),
+        F.count_if(later).alias("returns"),
+        F.sum(F.when(later, F.col("step") * F.col("step"))).alias("squares"),
+    ).select("ticker", "interval", "days", "returns", F.sqrt(F.try_divide(annualization * F.col("squares"), F.col("days"))).alias("volatility"))

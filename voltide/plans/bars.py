@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltide.operators import clean
 from voltide.operators.corrections import upsert_bars
-from voltide.operators.resample import resample_bars, resample_prints
+from voltide.operators.resample import resample_bars, resample_prints, volatility_by_interval
 from voltide.operators.features import features_in
 from voltide.settings import FeatureSettings
 from voltide.sources.bars import read_raw_bars, select_bars
@@ -156,6 +156,15 @@ def resample_trades_hourly_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return resample_prints(trade_prints(spark, data_dir), "hour")
 
 
+# Bar lengths compared by their volatility.
+COMPARED_INTERVALS = ("5m", "15m", "1h", "90m", "1d")
+
+
+def volatility_by_interval_job(spark: SparkSession, data_dir: str, intervals: Sequence[str] = COMPARED_INTERVALS) -> DataFrame:
+    """Each symbol's volatility from bars of several lengths, to choose one at which trading noise no longer inflates it."""
+    return volatility_by_interval(trade_prints(spark, data_dir), intervals)
+
+
 def ingest_trade_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily OHLCV bars from trade prints, landed as a raw bar table."""
     daily = resample_prints(trade_prints(spark, data_dir), "day")

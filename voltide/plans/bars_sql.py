@@ -184,3 +184,17 @@ SELECT date_trunc('week', date) AS date, ticker, arg_min(open, date) AS open, ma
   arg_max(close, date) AS close, arg_max_null(adj_close, date) AS adj_close, sum(volume)::BIGINT AS volume
 FROM ({CLEAN_BARS_SQL}) GROUP BY ALL
 """
+
+VOLATILITY_BY_INTERVAL_SQL = f"""
+WITH p AS (
+  SELECT DISTINCT trade_id, ts, ticker, price FROM trade_prints WHERE price IS NOT NULL AND NOT {nan_sql('price')} AND price > 0
+), lengths(interval, minutes) AS (VALUES ('5m', 5), ('15m', 15), ('1h', 60), ('90m', 90), ('1d', 1440)),
+closes AS (
+  SELECT ticker, interval, ts::DATE AS day, (hour(ts) * 60 + minute(ts)) // minutes AS bar, arg_max(price, (ts, trade_id)) AS close FROM p, lengths GROUP BY ALL
+), steps AS (
+  SELECT ticker, interval, day, day > min(day) OVER (PARTITION BY ticker) AS later, ln(close) - lag(ln(close)) OVER (PARTITION BY ticker, interval ORDER BY day, bar) AS step FROM closes
+)
+SELECT ticker, interval, count(DISTINCT day) FILTER (WHERE later) AS days, count(*) FILTER (WHERE later) AS returns,
+  sqrt(252 * sum(step * step) FILTER (WHERE later) / nullif(count(DISTINCT day) FILTER (WHERE later), 0)) AS volatility
+FROM steps GROUP BY ticker, interval
+"""

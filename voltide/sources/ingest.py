@@ -31,7 +31,7 @@ def ingest_bars(
     ``layout`` is ``long`` (canonical columns), ``wide`` (``<field>_<symbol>``
     columns) or ``flat`` (one unnamed symbol, tagged with ``ticker``).  With
     ``auto_adjust`` prices are split- and dividend-adjusted; with ``interval``
-    (a ``date_trunc`` unit such as ``week``) bars with all four prices are resampled.
+    (``5m``, ``1h``, ``1d``, ``week``) bars with all four prices are resampled.
     """
     landed = spark.read.parquet(path)
     if layout == "wide":

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltide.functions.columns import clock_trunc
+from voltide.functions.clock import clock_trunc
 from voltide.operators.corrections import merge_keyed, read_keyed
 from voltide.operators.resample import PRINT_COLUMNS, resample_prints
 from voltide.sources.bars import BAR_COLUMNS
