@@ -6,6 +6,8 @@ repeated keys.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+
 import pytest
 
 from tests.compare import assert_same_rows
@@ -47,6 +49,7 @@ CASES = [
     ("intraday_features", bars.intraday_features_job, FS.INTRADAY_FEATURES_SQL, TD),
     ("index_features", market.index_features_job, FS.INDEX_FEATURES_SQL, ["date"]),
     ("market_context", market.market_context_job, FS.MARKET_CONTEXT_SQL, TD),
+    ("revised_market_context", market.revised_market_context_job, FS.REVISED_MARKET_CONTEXT_SQL, TD),
     ("index_coverage", market.index_coverage_job, FS.INDEX_COVERAGE_SQL, ["bars"]),
     ("add_features", features.add_features_job, FS.ADD_FEATURES_SQL, TD),
     ("drop_warmup", features.drop_warmup_job, FS.DROP_WARMUP_SQL, TD),
@@ -82,11 +85,19 @@ CASES = [
 ]
 
 
-def near_edge(col, got, want):
-    """Labels within 1e-9 (relative) of an inner edge may land in either neighbouring regime."""
-    if col != "regime" or got.get("fwd_rv_5") is None:
-        return False
-    return got["regime"] is not None and want["regime"] is not None and abs(got["regime"] - want["regime"]) == 1
+def at_edge(con):
+    """Excuses a neighbouring regime for labels that lie on an inner edge, to within rounding."""
+    edges = {}
+
+    def excused(col, got, want):
+        label = got.get("fwd_rv_5")
+        if col != "regime" or label is None or got["regime"] is None or want["regime"] is None or abs(got["regime"] - want["regime"]) != 1:
+            return False
+        if not edges:
+            edges["all"] = [e for sql in (FS.REGIME_EDGES_SQL, FS.LIBRARY_REGIME_EDGES_SQL) for e in con.sql(sql).fetchone()[0][1:-1]]
+        return any(abs(label - e) <= 1e-9 * abs(e) for e in edges["all"])
+
+    return excused
 
 
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
@@ -94,7 +105,7 @@ def near_edge(col, got, want):
 def test_matches_reference_sql(request, spark, folder, name, job, sql, keys):
     data = request.getfixturevalue(folder)
     con = duck_for(data)
-    assert_same_rows(job(spark, data), con, sql, keys, allow=near_edge)
+    assert_same_rows(job(spark, data), con, sql, keys, allow=at_edge(con))
 
 
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
@@ -129,6 +140,23 @@ def test_approx_edges_lie_within_rank_error(spark, sf_dir):
         assert is_label(e) and lo * (1 - 1e-12) <= e <= hi * (1 + 1e-12)
 
 
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_edges_of_every_period_lie_within_rank_error(request, spark, folder):
+    data = request.getfixturevalue(folder)
+    labels = duck_for(data).sql(f"SELECT year(date), fwd_rv_5 FROM ({FS.COMPLETE_SQL})").fetchall()
+    rows = diagnostics.regime_edges_by_period_job(spark, data).collect()
+    years = {y for y, _ in labels}
+    assert {(r.first_year, r.last_year) for r in rows} == {(a, b) for a in years for b in years if a <= b} and len(rows) == len(years) * (len(years) + 1) // 2
+    for r in rows:
+        values = sorted(v for y, v in labels if r.first_year <= y <= r.last_year)
+        n = len(values)
+        assert r.n_labels == n and r.edges == sorted(r.edges)
+        assert [r.edges[0], r.edges[3]] == pytest.approx([values[0], values[-1]], rel=1e-12)
+        for q, v in zip((1 / 3, 2 / 3), r.edges[1:3]):
+            below, upto = bisect_left(values, v * (1 - 1e-12)), bisect_right(values, v * (1 + 1e-12))
+            assert below < upto and below <= (q + 0.005) * n and upto >= (q - 0.005) * n
+
+
 def test_persistence_counts(spark, sf_dir):
     got = baselines.persistence_baseline_job(spark, sf_dir).first()
     want = {(str(a), str(p)): n for a, p, n in duck_for(sf_dir).sql(L.PERSISTENCE_COUNTS_SQL).fetchall()}

@@ -68,7 +68,7 @@ def test_replayed_batch_merges_to_same_table(spark, sf_dir):
     target = f"{root}/table"
     raw = read_raw_bars(spark, table_path(sf_dir, "raw_bars"))
     batch = latest_versions(read_raw_bars(spark, table_path(sf_dir, "bar_corrections")))
-    upsert_bars(spark, target, clean_bars(raw), replace=True)
+    upsert_bars(spark, target, clean_bars(raw))
     once = sorted(map(tuple, upsert_bars(spark, target, batch).collect()), key=str)
     twice = sorted(map(tuple, upsert_bars(spark, target, batch).collect()), key=str)
     assert once == twice
@@ -128,32 +128,3 @@ def test_stream_scores_equal_batch_scores_of_saved_models(spark, sf_dir):
         assert key(g) == key(w) and g["prediction"] == w["prediction"]
         assert g["probability"] == pytest.approx(w["probability"], abs=1e-12)
         assert sum(g["probability"]) == pytest.approx(1.0, abs=1e-9)
-
-
-def test_merge_rewrites_only_touched_buckets(spark, sf_dir):
-    import os
-
-    from voltide.operators.corrections import BUCKET, bucket_of
-
-    root = tempfile.mkdtemp(prefix="buckets-")
-    target = f"{root}/table"
-    raw = read_raw_bars(spark, table_path(sf_dir, "raw_bars"))
-    upsert_bars(spark, target, clean_bars(raw), replace=True)
-
-    def files():
-        out = {}
-        for d in os.listdir(target):
-            if d.startswith(f"{BUCKET}="):
-                out[d] = sorted(f for f in os.listdir(os.path.join(target, d)) if f.endswith(".parquet"))
-        return out
-
-    before = files()
-    batch = latest_versions(read_raw_bars(spark, table_path(sf_dir, "bar_corrections")))
-    touched = {f"{BUCKET}={r[0]}" for r in batch.select(bucket_of(["ticker"])).distinct().collect()}
-    upsert_bars(spark, target, batch)
-    after = files()
-    assert touched and set(before) - touched
-    for d in set(before) - touched:
-        assert after[d] == before[d]
-    for d in touched & set(before):
-        assert after[d] != before[d]

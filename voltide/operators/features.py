@@ -104,6 +104,27 @@ def blocked_features(bars: DataFrame, settings: FeatureSettings, price: str, blo
     return feats.filter("_own").drop("_block", "_own")
 
 
+def features_near(bars: DataFrame, changed: DataFrame, settings: FeatureSettings = DEFAULT_SETTINGS, price: str = "close") -> DataFrame:
+    """``add_features`` for the bars near changed ones only: every row that a change can reach.
+
+    ``changed`` has the ``ticker`` and ``date`` of bars that were added, revised or removed; ``bars`` is the table after
+    that.  A change reaches later rows through the trailing windows and earlier ones through the label.  Features
+    are computed over these rows and the margins that their own frames need.
+    """
+    marks = changed.select("ticker", "date").where(F.col("ticker").isNotNull()).distinct()
+    touched = bars.join(marks.select("ticker").distinct(), "ticker", "left_semi").select(bars.columns)
+    rows = touched.withColumn("_mark", F.lit(0)).unionByName(marks.withColumn("_mark", F.lit(1)), allowMissingColumns=True)
+    after = max([*settings.rv_windows, *settings.vol_windows, 1]) + 1
+    before = settings.horizon + 1
+    series = Window.partitionBy("ticker").orderBy("date")
+    near = {
+        "_reached": F.max("_mark").over(series.rowsBetween(-after, before)),
+        "_needed": F.max("_mark").over(series.rowsBetween(-after - before, before + after)),
+    }
+    inputs = rows.withColumns(near).where((F.col("_needed") == 1) & (F.col("_mark") == 0)).drop("_mark", "_needed")
+    return _series_features(inputs, settings, price, "ticker").where(F.col("_reached") == 1).drop("_reached")
+
+
 BLOCK_ROWS_SETTING = "voltide.features.blockRows"
 
 

@@ -45,6 +45,17 @@ def check_unique_dates(series: DataFrame) -> None:
         raise ValueError(f"index has {row['n']} dates with more than one row, the first {row['first']}")
 
 
+def changed_dates(before: DataFrame, after: DataFrame, rel: float = 1e-9) -> DataFrame:
+    """Dates on which any context column of two index tables differs by more than ``rel``; null is a value of its own."""
+    old = before.select("date", F.struct(*INDEX_COLS).alias("old"))
+    new = after.select("date", F.struct(*INDEX_COLS).alias("new"))
+    differs = F.lit(False)
+    for c in INDEX_COLS:
+        a, b = F.col(f"old.{c}"), F.col(f"new.{c}")
+        differs = differs | F.coalesce(F.abs(a - b) > rel * F.greatest(F.abs(a), F.abs(b)), a.isNull() != b.isNull())
+    return old.join(new, "date", "outer").where(differs).select("date")
+
+
 def join_index(assets: DataFrame, index: DataFrame, max_rows: int = MAX_INDEX_ROWS) -> DataFrame:
     """Left equi-join on exact ``date``; unmatched bars get null context, nothing is carried forward.
 

@@ -58,6 +58,49 @@ def grouped_quantiles(df: DataFrame, col: str, qs: Sequence[float], by: str | No
     return found.select("group", F.col("total").alias("n"), F.array(*values).alias("values"))
 
 
+def quantiles_up_to(df: DataFrame, col: str, qs: Sequence[float], period: Column, cutoffs: Sequence[int]) -> DataFrame:
+    """``cutoff``, ``n`` and ``values`` as in ``grouped_quantiles``, over all values whose ``period`` is at most the cutoff.
+
+    Values are counted and sorted into ranges once.  Sums over ranges and periods tell in which range each rank of
+    each cutoff lies, and only those ranges are looked at again.  A cutoff without values is absent.
+    """
+    spark = df.sparkSession
+    rows = df.select(period.cast("int").alias("period"), F.col(col).cast("double").alias("y")).where(F.col("y").isNotNull() & ~F.isnan("y"))
+    ranges = rows.groupBy("period", "y").agg(F.count("*").alias("n")).repartitionByRange("y").withColumn("part", F.spark_partition_id())
+    ranges = write_and_read(spark, ranges, f"{shared_root(spark)}/voltide/value_ranges", order_by=None)
+    seen_by = F.explode(F.filter(F.array(*[F.lit(int(c)) for c in cutoffs]), lambda c: c >= F.col("period"))).alias("cutoff")
+    sizes = ranges.groupBy("period", "part").agg(F.sum("n").alias("n")).select("part", "n", seen_by).groupBy("cutoff", "part").agg(F.sum("n").alias("size"))
+    cutoff = Window.partitionBy("cutoff")
+    sizes = sizes.select("cutoff", "part", "size", F.sum("size").over(cutoff).alias("total"), (F.sum("size").over(cutoff.orderBy("part")) - F.col("size")).alias("before"))
+    at = [F.lit(float(q)) * (F.col("total") - 1) for q in qs]
+    ranks = F.explode(F.array(*[F.floor(p) for p in at], *[F.least(F.floor(p) + 1, F.col("total") - 1) for p in at])).alias("rank")
+    wanted = sizes.select("*", ranks).where((F.col("rank") >= F.col("before")) & (F.col("rank") < F.col("before") + F.col("size"))).distinct()
+    near = ranges.join(wanted, "part").where(F.col("period") <= F.col("cutoff")).groupBy("cutoff", "total", "rank", "before", "y").agg(F.sum("n").alias("n"))
+    end = F.col("before") + F.sum("n").over(Window.partitionBy("cutoff", "rank").orderBy("y"))
+    found = near.withColumn("end", end).where((F.col("rank") >= F.col("end") - F.col("n")) & (F.col("rank") < F.col("end")))
+    by_rank = found.groupBy("cutoff", "total").agg(F.map_from_entries(F.collect_list(F.struct("rank", "y"))).alias("at"))
+    values = [_lerp(F.col("at")[F.floor(p)], F.col("at")[F.least(F.floor(p) + 1, F.col("total") - 1)], p - F.floor(p)) for p in at]
+    return by_rank.select("cutoff", F.col("total").alias("n"), F.array(*values).alias("values"))
+
+
+# Items that a value summary keeps; the error in rank is then about a thousandth.
+SUMMARY_SIZE = 4_000
+
+
+def summarize_values(df: DataFrame, col: str, period: Column) -> DataFrame:
+    """One row per ``period`` with the number of values, the extremes and a sketch that can be merged with others."""
+    rows = df.select(period.alias("period"), F.col(col).cast("double").alias("y")).where(F.col("y").isNotNull() & ~F.isnan("y"))
+    return rows.groupBy("period").agg(
+        F.count("*").alias("n"), F.min("y").alias("lowest"), F.max("y").alias("highest"), F.kll_sketch_agg_double("y", SUMMARY_SIZE).alias("sketch"))
+
+
+def quantiles_of_summaries(summaries: DataFrame, qs: Sequence[float], by: Sequence[str]) -> DataFrame:
+    """``n`` and ``values`` per group of summaries: exact extremes, and values of the data within the sketch's error in between."""
+    merged = summaries.groupBy(*by).agg(F.sum("n").alias("n"), F.min("lowest").alias("lowest"), F.max("highest").alias("highest"), F.kll_merge_agg_double("sketch", SUMMARY_SIZE).alias("sketch"))
+    values = [F.col("lowest") if q <= 0 else F.col("highest") if q >= 1 else F.kll_sketch_get_quantile_double("sketch", F.lit(float(q))) for q in qs]
+    return merged.select(*by, "n", F.array(*values).alias("values"))
+
+
 def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float]) -> tuple[int, list[float]]:
     """``(n, values)``: the quantiles of all non-null values."""
     row = grouped_quantiles(df, col, qs).first()

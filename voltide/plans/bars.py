@@ -13,9 +13,9 @@ from voltide.operators.features import features_in
 from voltide.settings import FeatureSettings
 from voltide.sources.bars import read_raw_bars, select_bars
 from voltide.sources.ingest import ingest_bars
-from voltide.sources.sinks import write_and_read
+from voltide.sources.sinks import write_and_read, write_table
 from voltide.sources.vendor import canonical_bars, wide_to_long
-from voltide.workspace import output_path, table_path
+from voltide.workspace import output_path, run_path, table_path
 
 
 def raw_bars(spark: SparkSession, data_dir: str, table: str = "raw_bars") -> DataFrame:
@@ -38,6 +38,15 @@ def clean_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_table(spark, data_dir)
 
 
+def clean_folder(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    """Clean a folder of downloads, whose files may differ in their types, into one table written to ``path``.
+
+    Of several rows for one bar, the last by full file path and then by position counts.
+    """
+    write_table(clean.clean_bars(read_raw_bars(spark, folder)), path)
+    return spark.read.parquet(path)
+
+
 def clean_index_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index bars cleaned by the same rules, every index series kept."""
     return clean_table(spark, data_dir, "index_bars", "clean_index_bars")
@@ -90,10 +99,9 @@ def adjust_prices_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_bar_corrections_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the correction batch into the clean table, touching only the keys it lands."""
-    target = output_path(spark, data_dir, "clean_bars_keyed")
-    upsert_bars(spark, target, clean.clean_bars(raw_bars(spark, data_dir)), replace=True)
-    batch = clean.latest_versions(raw_bars(spark, data_dir, "bar_corrections"))
-    return upsert_bars(spark, target, batch)
+    target = run_path(spark, data_dir, "clean_bars_keyed")
+    upsert_bars(spark, target, clean.clean_bars(raw_bars(spark, data_dir)))
+    return upsert_bars(spark, target, clean.latest_versions(raw_bars(spark, data_dir, "bar_corrections")))
 
 
 def weekly_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from voltide.functions.columns import regime_of
 from voltide.operators import metrics, models
 from voltide.operators.splits import split_profile, split_train_test, split_train_val_test
+from voltide.operators.features import drop_warmup
+from voltide.plans.bars import intraday_features_job
 from voltide.plans.features import TRAIN_END, complete_rows, label_rows, labelled_features, latest_feature_rows_job
 from voltide.settings import DEFAULT_SETTINGS, MODEL_FEATURES
 from voltide.sources.bars import ntz_literal
 from voltide.sources.sinks import write_and_read
-from voltide.workspace import output_path, shared_root
+from voltide.workspace import output_path, path_exists, shared_root
 
 log = logging.getLogger(__name__)
 
@@ -54,16 +56,16 @@ def split_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def matrix_from(rows: DataFrame, spark: SparkSession, path: str, counts: dict | None = None) -> DataFrame:
     """Model input rows, written; the number of rows left out for a null target or feature is logged and kept in ``counts``.
 
-    Features are chosen by name from the labelled table and must be the thirteen model inputs in their order.
+    The features are those that the labelled table has, chosen by name in table order.
     """
     chosen = models.select_features(rows)
-    if chosen != MODEL_FEATURES:
-        raise ValueError(f"labelled rows carry features {chosen}, expected {MODEL_FEATURES}")
-    dropped = models.left_out_rows(rows)
+    if not chosen:
+        raise ValueError("the labelled rows have no column that is named like a feature")
+    dropped = models.left_out_rows(rows, chosen)
     log.info("model matrix leaves out %d rows with a null target or feature", dropped)
     if counts is not None:
         counts["left_out_rows"] = dropped
-    return write_and_read(spark, models.model_matrix(rows), path, order_by=None)
+    return write_and_read(spark, models.model_matrix(rows, chosen), path, order_by=None)
 
 
 def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,21 +161,30 @@ def train_baselines_job(
     spark: SparkSession, data_dir: str, train_end: str = TRAIN_END, test_start: str = TEST_START
 ) -> DataFrame:
     """The whole baseline: label, split, fit both models, evaluate on test, save the models, write the report."""
+    return train_on(split_rows(spark, data_dir, train_end, test_start), data_dir, train_end, test_start)
+
+
+def train_on(rows: DataFrame, data_dir: str, train_end: str, test_start: str, variant: str = "") -> DataFrame:
+    """Fit, score, save and report both baselines on split labelled rows, with whatever features these have.
+
+    Models, predictions and the report of a ``variant`` are kept beside those of the main baselines.
+    """
+    spark, features = rows.sparkSession, models.select_features(rows)
     counts: dict = {}
-    matrix = matrix_from(split_rows(spark, data_dir, train_end, test_start), spark, output_path(spark, data_dir, "model_matrix"), counts)
+    matrix = matrix_from(rows, spark, output_path(spark, data_dir, f"{variant}model_matrix"), counts)
     sizes = {r["split"]: r["n"] for r in matrix.groupBy("split").agg(F.count("*").alias("n")).collect()}
-    fitted = fit_both(matrix)
+    fitted = fit_both(matrix, len(features))
     for name, m in fitted.items():
-        models.save_model(m, model_dir(spark, data_dir, name))
-    preds = write_and_read(spark, score_both(fitted, _test_rows(matrix)), output_path(spark, data_dir, "test_predictions"), None)
+        models.save_model(m, model_dir(spark, data_dir, f"{variant}{name}"))
+    preds = write_and_read(spark, score_both(fitted, _test_rows(matrix)), output_path(spark, data_dir, f"{variant}test_predictions"), None)
     matrix_col = metrics.confusion_arrays(metrics.confusion_counts(preds)).select("model", "confusion_matrix")
     classes = [str(r[0]) for r in matrix.filter(F.col("split") == "train").select("regime").distinct().orderBy("regime").collect()]
     summary = _scores(preds).join(matrix_col, "model").select(
         "model",
         F.lit(sizes.get("train", 0)).cast("bigint").alias("train_size"),
         F.lit(sizes.get("test", 0)).cast("bigint").alias("test_size"),
-        F.lit(len(MODEL_FEATURES)).alias("feature_count"),
-        F.array(*[F.lit(f) for f in MODEL_FEATURES]).alias("feature_cols"),
+        F.lit(len(features)).alias("feature_count"),
+        F.array(*[F.lit(f) for f in features]).alias("feature_cols"),
         F.lit(train_end).alias("train_end"),
         F.lit(test_start).alias("test_start"),
         F.array(*[F.lit(c) for c in classes]).alias("classes"),
@@ -182,17 +193,17 @@ def train_baselines_job(
         "accuracy",
         "roc_auc",
     )
-    summary = write_and_read(spark, summary, output_path(spark, data_dir, "baseline_summary"), ("model",))
+    summary = write_and_read(spark, summary, output_path(spark, data_dir, f"{variant}baseline_summary"), ("model",))
     by_class: dict = {}
     for r in metrics.classification_report(metrics.confusion_counts(preds)).collect():
         by_class.setdefault(r["model"], {})[r["label"]] = {k: r[k] for k in ("precision", "recall", "f1", "support")}
-    top = models.forest_importances(spark, fitted["rf"]).orderBy("rank").limit(50)
+    top = models.forest_importances(spark, fitted["rf"], features).orderBy("rank").limit(50)
     report = {
         "train_size": sizes.get("train", 0),
         "test_size": sizes.get("test", 0),
         "left_out_rows": counts["left_out_rows"],
-        "feature_count": len(MODEL_FEATURES),
-        "feature_cols": MODEL_FEATURES,
+        "feature_count": len(features),
+        "feature_cols": features,
         "train_end": train_end,
         "test_start": test_start,
         "models": {
@@ -209,15 +220,26 @@ def train_baselines_job(
     }
     report["models"].setdefault("rf", {})["top_features"] = {r["feature"]: r["importance"] for r in top.collect()}
     report_df = spark.createDataFrame([(json.dumps(report),)], "report string")
-    report_df.coalesce(1).write.mode("overwrite").text(output_path(spark, data_dir, "run_report"))
+    report_df.coalesce(1).write.mode("overwrite").text(output_path(spark, data_dir, f"{variant}run_report"))
     return summary
 
 
+# Bounds of the hourly baseline, whose trades span one year.
+HOURLY_TRAIN_END = "2024-08-31"
+HOURLY_TEST_START = "2024-09-01"
+
+
+def hourly_regime_baselines_job(spark: SparkSession, data_dir: str, train_end: str = HOURLY_TRAIN_END, test_start: str = HOURLY_TEST_START) -> DataFrame:
+    """Both baselines on hourly bars built from trades, without a market index."""
+    rows = write_and_read(spark, drop_warmup(intraday_features_job(spark, data_dir)), output_path(spark, data_dir, "hourly_features"), order_by=None)
+    labelled, _, _ = label_rows(spark, rows, output_path(spark, data_dir, "hourly_labelled_features"), train_end)
+    summary = train_on(split_train_test(labelled, train_end, test_start), data_dir, train_end, test_start, "hourly_")
+    return summary.select("model", "feature_cols", "train_size", "test_size", "f1_macro", "accuracy", "roc_auc")
+
+
 def saved_models(spark: SparkSession, data_dir: str) -> dict[str, PipelineModel]:
     """Load the saved baseline models, running the baseline first if they are not there yet."""
-    from voltide.operators.corrections import _exists
-
-    if not all(_exists(spark, model_dir(spark, data_dir, n)) for n in MODEL_NAMES):
+    if not all(path_exists(spark, model_dir(spark, data_dir, n)) for n in MODEL_NAMES):
         train_baselines_job(spark, data_dir)
     return {n: models.load_model(model_dir(spark, data_dir, n)) for n in MODEL_NAMES}
 

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltide.plans.baselines import model_matrix
-from voltide.operators.regimes import fit_regime_edges, training_labels
+from voltide.operators.quantiles import quantiles_of_summaries, quantiles_up_to, summarize_values
+from voltide.operators.regimes import quantile_grid
 from voltide.plans.features import build_features_job, complete_rows
 from voltide.settings import DEFAULT_SETTINGS
 from voltide.settings import MODEL_FEATURES
+from voltide.sources.sinks import write_and_read
+from voltide.workspace import output_path
 
 
 def regime_transitions(labelled: DataFrame) -> DataFrame:
@@ -77,20 +80,25 @@ def regime_duration_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def regime_edges_stability_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regime cut points refitted at the end of every year the complete rows span, to show how far they move.
 
-    One exact-quantile fit per cut-off year (each a distributed job over the
-    written complete rows); a cut-off whose labels give fewer than three
-    distinct edges reports null edges.
+    All years come from one pass over the labels.  A year whose labels give fewer than three distinct edges has none.
     """
-    rows = complete_rows(spark, data_dir)
-    span = rows.agg(F.year(F.min("date")).alias("lo"), F.year(F.max("date")).alias("hi")).first()
-    out = []
-    if span["lo"] is not None:
-        for year in range(span["lo"], span["hi"] + 1):
-            cutoff = f"{year}-12-31"
-            try:
-                edges, n = fit_regime_edges(rows, DEFAULT_SETTINGS.label_col, cutoff, DEFAULT_SETTINGS.n_regimes)
-            except ValueError:
-                edges = None
-                n = training_labels(rows, DEFAULT_SETTINGS.label_col, cutoff).filter(F.col(DEFAULT_SETTINGS.label_col).isNotNull()).count()
-            out.append((year, [float(e) for e in edges] if edges else None, int(n)))
-    return spark.createDataFrame(out, "train_end_year int, edges array<double>, n_labels bigint")
+    label, rows = DEFAULT_SETTINGS.label_col, complete_rows(spark, data_dir)
+    span = rows.agg(F.year(F.min("date")), F.year(F.max("date"))).first()
+    years = range(span[0], span[1] + 1) if span[0] is not None else [0]
+    year = F.year("date")
+    last_day = F.make_date(year, F.lit(12), F.lit(31)).cast("timestamp_ntz")
+    fits = quantiles_up_to(rows, label, quantile_grid(DEFAULT_SETTINGS.n_regimes), F.when(F.col("date") <= last_day, year).otherwise(year + 1), years)
+    edges = F.array_sort(F.array_distinct("values"))
+    return fits.select(F.col("cutoff").alias("train_end_year"), F.when(F.size(edges) >= 3, edges).alias("edges"), F.col("n").alias("n_labels"))
+
+
+def regime_edges_by_period_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate regime cut points of every span of years, merged from one stored summary per year."""
+    yearly = summarize_values(complete_rows(spark, data_dir), DEFAULT_SETTINGS.label_col, F.year("date"))
+    yearly = write_and_read(spark, yearly, output_path(spark, data_dir, "yearly_labels"), ("period",))
+    # One row per year.
+    years = F.array(*[F.lit(r[0]) for r in yearly.select("period").collect()]).cast("array<int>")
+    spans = yearly.withColumn("first_year", F.explode(F.filter(years, lambda y: y <= F.col("period"))))
+    spans = spans.withColumn("last_year", F.explode(F.filter(years, lambda y: y >= F.col("period"))))
+    found = quantiles_of_summaries(spans, quantile_grid(DEFAULT_SETTINGS.n_regimes), ["first_year", "last_year"])
+    return found.select("first_year", "last_year", F.col("n").alias("n_labels"), F.col("values").alias("edges"))

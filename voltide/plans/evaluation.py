@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from voltide.operators import metrics
 from voltide.plans.features import add_features_job
 from voltide.sources.sinks import write_json
-from voltide.workspace import output_path, table_path
+from voltide.workspace import run_path, table_path
 
 
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +129,6 @@ def evaluation_record(preds: DataFrame) -> DataFrame:
 def prediction_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's evaluation as one nested record, also written as JSON (one object per model)."""
     record = evaluation_record(predictions(spark, data_dir))
-    path = output_path(spark, data_dir, "prediction_report")
+    path = run_path(spark, data_dir, "prediction_report")
     write_json(record, path)
     return spark.read.schema(record.schema).json(path)

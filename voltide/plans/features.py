@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltide.operators import clean
-from voltide.operators.corrections import merge_keyed, read_keyed
-from voltide.operators.features import features_in, drop_incomplete, drop_warmup, forward_labels
+from voltide.operators.corrections import BAR_KEYS, DELETED, merge_keyed, upsert_bars
+from voltide.operators.features import features_in, features_near, drop_incomplete, drop_warmup, forward_labels
 from voltide.operators.quantiles import grouped_quantiles
 from voltide.operators.regimes import assign_regimes, edges_frame, fit_approx_edges, fit_regime_edges, quantile_grid
 from voltide.plans.bars import clean_table, raw_bars, upsert_bar_corrections_job
@@ -15,7 +15,7 @@ from voltide.plans.market import market_context_job, merge_context
 from voltide.settings import DEFAULT_SETTINGS, MODEL_FEATURES, FeatureSettings
 from voltide.sources.bars import ntz_literal
 from voltide.sources.sinks import write_and_read
-from voltide.workspace import output_path, table_path
+from voltide.workspace import output_path, run_path, table_path
 
 # Labelling cut-off: regime edges are fitted on labels dated up to this instant.
 TRAIN_END = "2021-12-31"
@@ -165,26 +165,26 @@ def latest_feature_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_rows(model_ready_rows(market_context_job(spark, data_dir)))
 
 
-def refresh_features(spark: SparkSession, target: str, clean_bars: DataFrame, touched: DataFrame) -> DataFrame:
-    """Recompute features only for ``touched`` tickers from the clean table and swap their rows in."""
-    tickers = touched.select("ticker").distinct()
-    affected = clean_bars.join(tickers, clean_bars["ticker"].eqNullSafe(tickers["ticker"]), "left_semi")
-    fresh = features_in(spark, affected).select(*REFRESH_COLUMNS)
-    return merge_keyed(spark, target, fresh, ["ticker"], ["ticker"], REFRESH_COLUMNS, removed_keys=tickers)
+def removed_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` marked as present, and rows marked as deleted for the ``keys`` that they lack."""
+    gone = keys.join(rows, keys.columns, "left_anti").distinct().withColumn(DELETED, F.lit(True))
+    return rows.withColumn(DELETED, F.lit(False)).unionByName(gone, allowMissingColumns=True)
 
 
-def incremental_feature_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the correction batch to the clean table, then refresh features only for tickers it touched."""
-    from voltide.operators.corrections import upsert_bars
+def refresh_features(spark: SparkSession, target: str, clean_bars: DataFrame, changed: DataFrame, batch: int | None = None) -> DataFrame:
+    """Bring the feature table up to date after the bars named by ``changed`` were added, revised or removed."""
+    changed = changed.select("ticker", "date").where(F.col("ticker").isNotNull())
+    fresh = features_near(clean_bars, changed).select(*REFRESH_COLUMNS)
+    return merge_keyed(spark, target, removed_rows(fresh, changed), BAR_KEYS, batch)
+
 
-    clean_target = output_path(spark, data_dir, "refresh_clean_bars")
-    feature_target = output_path(spark, data_dir, "refresh_features")
-    base = upsert_bars(spark, clean_target, clean.clean_bars(raw_bars(spark, data_dir)), replace=True)
-    merge_keyed(spark, feature_target, features_in(spark, base).select(*REFRESH_COLUMNS), ["ticker"], ["ticker"], REFRESH_COLUMNS, replace=True)
+def incremental_feature_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the correction batch to the clean table, then recompute the features of the rows near corrected bars."""
+    run = run_path(spark, data_dir, "refreshed_features")
+    base = upsert_bars(spark, f"{run}/bars", clean.clean_bars(raw_bars(spark, data_dir)))
+    merge_keyed(spark, f"{run}/features", features_in(spark, base).select(*REFRESH_COLUMNS, F.lit(False).alias(DELETED)), BAR_KEYS)
     batch = clean.latest_versions(raw_bars(spark, data_dir, "bar_corrections"))
-    corrected = upsert_bars(spark, clean_target, batch)
-    refresh_features(spark, feature_target, corrected, batch.filter(F.col("ticker").isNotNull()))
-    return read_keyed(spark, feature_target, REFRESH_COLUMNS)
+    return refresh_features(spark, f"{run}/features", upsert_bars(spark, f"{run}/bars", batch), batch)
 
 
 def regime_edges_by_ticker_group_job(spark: SparkSession, data_dir: str, train_end: str = TRAIN_END) -> DataFrame:

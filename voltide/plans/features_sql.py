@@ -7,9 +7,11 @@ from voltide.plans.bars_sql import CLEAN_BARS_SQL, CORRECTED_CLEAN_SQL, INGEST_T
 # Labelling cut-off used by the jobs.
 TRAIN_END_SQL = "TIMESTAMP '2021-12-31 00:00:00'"
 
-INDEX_FEATURES_SQL = f"""
+
+def index_features_sql(clean_index: str) -> str:
+    return f"""
 WITH s AS (
-  SELECT date, close AS vix_close, volume AS vix_volume FROM ({clean_sql(typed_sql("index_bars"))})
+  SELECT date, close AS vix_close, volume AS vix_volume FROM ({clean_index})
   WHERE ticker IN ('^VIX', 'VIX')
 ), r AS (
   SELECT *, ln(vix_close) - lag(ln(vix_close)) OVER (ORDER BY date) AS vix_log_return FROM s
@@ -22,6 +24,9 @@ WINDOW w10 AS (ORDER BY date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW),
        w20 AS (ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
 """
 
+
+INDEX_FEATURES_SQL = index_features_sql(clean_sql(typed_sql("index_bars")))
+
 MARKET_CONTEXT_SQL = f"""
 SELECT c.*, i.vix_close, i.vix_volume, i.vix_log_return, i.vix_rv_10, i.vix_rv_20
 FROM ({CLEAN_BARS_SQL}) c LEFT JOIN ({INDEX_FEATURES_SQL}) i ON c.date = i.date
@@ -158,3 +163,11 @@ SELECT coalesce(a.ticker, b.ticker) AS ticker, coalesce(a.date, b.date) AS date,
 FROM ({BUILD_FEATURES_SQL}) b FULL JOIN ({regimes_sql(_CORRECTED_COMPLETE, COMPLETE_SQL)}) a ON a.ticker = b.ticker AND a.date = b.date
 WHERE a.ticker IS NULL OR b.ticker IS NULL OR a.regime IS DISTINCT FROM b.regime
 """
+
+_FIRST_INDEX = clean_sql(f"SELECT * REPLACE (-seq AS seq) FROM ({typed_sql('index_bars')})")
+
+REVISED_MARKET_CONTEXT_SQL = f"""
+SELECT c.ticker, c.date, a.vix_close, a.vix_volume, a.vix_log_return, a.vix_rv_10, a.vix_rv_20
+FROM ({CLEAN_BARS_SQL}) c LEFT JOIN ({index_features_sql(_FIRST_INDEX)}) b ON c.date = b.date LEFT JOIN ({INDEX_FEATURES_SQL}) a ON c.date = a.date
+WHERE {" OR ".join(f"coalesce(abs(a.{c} - b.{c}) > 1e-9 * greatest(abs(a.{c}), abs(b.{c})), (a.{c} IS NULL) <> (b.{c} IS NULL))" for c in ("vix_close", "vix_volume", "vix_log_return", "vix_rv_10", "vix_rv_20"))}
+"""

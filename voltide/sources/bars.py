@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from voltide.functions.clock import in_zone, since_epoch
 from voltide.functions.columns import nan_to_null, strip_ticker
+from voltide.sources.folders import read_by_types
 
 # Canonical bar columns, in table order.
 BAR_COLUMNS = ["date", "ticker", "open", "high", "low", "close", "adj_close", "volume"]
@@ -54,8 +57,7 @@ def wall_clock(c: Column, dtype: T.DataType, zone: str = "UTC") -> Column:
     if isinstance(dtype, T.TimestampNTZType):
         return c
     if isinstance(dtype, T.TimestampType):
-        session = F.current_timezone()
-        return F.convert_timezone(session, F.lit(zone), c.cast("timestamp_ntz"))
+        return in_zone(since_epoch(F.unix_micros(c)), zone)
     if isinstance(dtype, T.StringType):
         return F.to_timestamp_ntz(F.regexp_replace(c, r"(Z|[+-]\d{2}:?\d{2})$", ""))
     return c.cast("timestamp_ntz")
@@ -96,21 +98,26 @@ def ntz_literal(value: datetime | str) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
-def arrival_order(table: DataFrame) -> DataFrame:
-    """The scanned table with ``seq``: the order of its files by name, then of the rows within each."""
-    table = table.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+def in_arrival_order(tables: Sequence[DataFrame]) -> list[DataFrame]:
+    """Scanned tables with ``seq``: the order of all their files by full path, then of the rows within each."""
+    places = [t.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")) for t in tables]
+    names = reduce(DataFrame.union, [t.select("_file") for t in places]).distinct()
     # One row per file.
-    files = table.select("_file").distinct().withColumn("_number", F.row_number().over(Window.orderBy("_file")).cast("bigint"))
-    return table.join(files, "_file").withColumn("seq", F.shiftleft("_number", 40) + F.col("_row")).drop("_file", "_number", "_row")
+    files = names.withColumn("_number", F.row_number().over(Window.orderBy("_file")).cast("bigint"))
+    return [t.join(files, "_file").withColumn("seq", F.shiftleft("_number", 40) + F.col("_row")).drop("_file", "_number", "_row") for t in places]
 
 
 def read_raw_bars(spark: SparkSession, path: str, zone: str = "UTC", nan_as_null: bool = True) -> DataFrame:
     """Scan a landed bar table under the fixed raw schema, one row per stored row.
 
-    A table without arrival numbers is taken to have arrived in the order in which it is stored.
+    The table may be a file or a folder with subfolders, and its files may differ in their columns' types.  A table
+    without arrival numbers is taken to have arrived in the order in which it is stored.  A file that lacks a
+    required column is an error.
     """
-    table = spark.read.parquet(path)
-    return typed_bars(table if "seq" in table.columns else arrival_order(table), with_arrival=True, zone=zone, nan_as_null=nan_as_null)
+    tables = read_by_types(spark, path, RAW_BAR_COLUMNS)
+    if not all("seq" in t.columns for t in tables):
+        tables = in_arrival_order([t.drop("seq") for t in tables])
+    return reduce(DataFrame.unionByName, [typed_bars(t, with_arrival=True, zone=zone, nan_as_null=nan_as_null) for t in tables])
 
 
 def select_bars(

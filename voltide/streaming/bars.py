@@ -7,19 +7,20 @@ from pyspark.sql import functions as F
 
 from voltide.functions.columns import is_valid_bar
 from voltide.operators import clean
-from voltide.operators.corrections import merge_keyed, read_keyed, upsert_bars
+from voltide.operators.corrections import BAR_KEYS, DELETED, merge_keyed, read_keyed, upsert_bars
+from voltide.operators.features import drop_missing, features_near
 from voltide.operators.market import join_index
 from voltide.operators import models
-from voltide.plans.features import REFRESH_COLUMNS, model_ready_rows, refresh_features
+from voltide.plans.features import refresh_features, removed_rows
 from voltide.plans.market import index_context
-from voltide.settings import INDEX_COLS, MODEL_FEATURES
+from voltide.settings import MODEL_FEATURES
 from voltide.sources.bars import BAR_COLUMNS, ntz_literal, typed_bars
 from voltide.sources.sinks import write_and_read
 from voltide.streaming.common import STATE_VERSION, file_stream, foreach_batch, run_to_end
 from voltide.workspace import output_path, table_path
 
-MERGED_COLUMNS = BAR_COLUMNS + INDEX_COLS
-SCORE_COLUMNS = ["ticker", "date", "model", "prediction", "probability"]
+SCORE_KEYS = ["ticker", "date", "model"]
+SCORE_COLUMNS = [*SCORE_KEYS, "prediction", "probability"]
 
 # Bars are scored from this session on.
 SCORE_FROM = "2022-01-01 00:00:00"
@@ -39,10 +40,10 @@ def stream_clean_bars(spark: SparkSession, stream: DataFrame, target: str, check
     """Keep ``target`` equal to cleaning every landing seen so far."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_bars(spark, target, batch)
+        upsert_bars(spark, target, batch, batch_id)
 
     run_to_end(foreach_batch(merge, latest_landings(stream)), checkpoint)
-    return read_keyed(spark, target, BAR_COLUMNS)
+    return read_keyed(spark, target, BAR_KEYS)
 
 
 def stream_clean_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,19 +54,13 @@ def stream_clean_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_market_context(spark: SparkSession, stream: DataFrame, index: DataFrame, base: str) -> DataFrame:
     """Keep clean bars and their index context current; only the keys of each micro-batch are joined."""
-    clean_target, merged_target = f"{base}/clean", f"{base}/merged"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        upsert_bars(spark, clean_target, batch)
-        flagged = batch.withColumn("_valid", is_valid_bar())
-        live = join_index(flagged.filter("_valid").select(*BAR_COLUMNS), index)
-        gone = flagged.filter(~F.col("_valid")).select("ticker", "date")
-        merge_keyed(spark, merged_target, live, ["ticker", "date"], ["ticker"], MERGED_COLUMNS, removed_keys=gone)
-        batch.unpersist()
+        joined = join_index(batch.select(*BAR_COLUMNS, (~is_valid_bar()).alias(DELETED)), index)
+        merge_keyed(spark, f"{base}/merged", joined, BAR_KEYS, batch_id)
 
     run_to_end(foreach_batch(merge, latest_landings(stream)), f"{base}/checkpoint")
-    return read_keyed(spark, merged_target, MERGED_COLUMNS)
+    return read_keyed(spark, f"{base}/merged", BAR_KEYS)
 
 
 def stream_market_context_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,17 +71,17 @@ def stream_market_context_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_feature_updates(spark: SparkSession, stream: DataFrame, base: str) -> DataFrame:
-    """Keep per-ticker features current: each micro-batch recomputes only the tickers it touches."""
+    """Keep features current: each micro-batch recomputes only the rows near the bars it changes."""
     clean_target, feature_target = f"{base}/clean", f"{base}/features"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        current = upsert_bars(spark, clean_target, batch)
-        refresh_features(spark, feature_target, current, batch.filter(F.col("ticker").isNotNull()))
+        current = upsert_bars(spark, clean_target, batch, batch_id)
+        refresh_features(spark, feature_target, current, batch, batch_id)
         batch.unpersist()
 
     run_to_end(foreach_batch(merge, latest_landings(stream)), f"{base}/checkpoint")
-    return read_keyed(spark, feature_target, REFRESH_COLUMNS)
+    return read_keyed(spark, feature_target, BAR_KEYS)
 
 
 def stream_feature_updates_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,21 +100,21 @@ def score_rows(fitted: dict, rows: DataFrame) -> DataFrame:
 
 
 def stream_score_bars(spark: SparkSession, stream: DataFrame, index: DataFrame, fitted: dict, base: str, score_from: str = SCORE_FROM) -> DataFrame:
-    """Score every model-ready bar from ``score_from`` on; a touched ticker's scores are recomputed and swapped in."""
+    """Score every model-ready bar from ``score_from`` on; scores near a changed bar are computed again."""
     clean_target, score_target = f"{base}/clean", f"{base}/scores"
+    names = F.explode(F.array(*[F.lit(name) for name in fitted])).alias("model")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        current = upsert_bars(spark, clean_target, batch)
-        tickers = batch.filter(F.col("ticker").isNotNull()).select("ticker").distinct()
-        affected = current.join(tickers, "ticker", "left_semi")
-        ready = model_ready_rows(join_index(affected, index)).filter(F.col("date") >= ntz_literal(score_from))
-        rows = ready.select("ticker", "date", F.array(*[F.col(f).cast("double") for f in MODEL_FEATURES]).alias("features"))
-        merge_keyed(spark, score_target, score_rows(fitted, rows), ["ticker"], ["ticker"], SCORE_COLUMNS, removed_keys=tickers)
+        current = upsert_bars(spark, clean_target, batch, batch_id)
+        near = write_and_read(spark, join_index(features_near(current, batch), index).where(F.col("date") >= ntz_literal(score_from)), f"{base}/near", order_by=None)
+        rows = drop_missing(near, MODEL_FEATURES).select("ticker", "date", F.array(*[F.col(f).cast("double") for f in MODEL_FEATURES]).alias("features"))
+        reached = near.select(*BAR_KEYS).union(batch.where(F.col("ticker").isNotNull()).select(*BAR_KEYS)).select(*BAR_KEYS, names)
+        merge_keyed(spark, score_target, removed_rows(score_rows(fitted, rows), reached), SCORE_KEYS, batch_id)
         batch.unpersist()
 
     run_to_end(foreach_batch(merge, latest_landings(stream)), f"{base}/checkpoint")
-    return read_keyed(spark, score_target, SCORE_COLUMNS)
+    return read_keyed(spark, score_target, SCORE_KEYS)
 
 
 def stream_score_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 
 # Version of the streaming state layout; checkpoints of another version are not resumed.
-STATE_VERSION = "v2"
+STATE_VERSION = "v3"
 
 
 def glob_of(paths: Sequence[str]) -> str:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltide.operators.corrections import merge_keyed, read_keyed
+from voltide.operators.corrections import DELETED, merge_keyed, read_keyed
 from voltide.streaming.common import STATE_VERSION, file_stream, foreach_batch, run_to_end
 from voltide.workspace import output_path, table_path
 
-COUNT_COLUMNS = ["model", "actual", "predicted", "n"]
+CELL = ["model", "actual", "predicted"]
+COUNT_COLUMNS = [*CELL, "n"]
 
 
 def stream_confusion_counts(spark: SparkSession, preds: DataFrame, base: str) -> DataFrame:
@@ -22,10 +23,10 @@ def stream_confusion_counts(spark: SparkSession, preds: DataFrame, base: str) ->
     target = f"{base}/counts"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_keyed(spark, target, batch, ["model", "actual", "predicted"], ["model"], COUNT_COLUMNS, buckets=8)
+        merge_keyed(spark, target, batch.select(*COUNT_COLUMNS, F.lit(False).alias(DELETED)), CELL, batch_id)
 
     run_to_end(foreach_batch(merge, counts), f"{base}/checkpoint")
-    return read_keyed(spark, target, COUNT_COLUMNS)
+    return read_keyed(spark, target, CELL)
 
 
 def stream_confusion_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltide.functions.clock import clock_trunc
-from voltide.operators.corrections import merge_keyed, read_keyed
+from voltide.operators.corrections import BAR_KEYS, DELETED, merge_keyed, read_keyed
 from voltide.operators.resample import PRINT_COLUMNS, resample_prints
-from voltide.sources.bars import BAR_COLUMNS
 from voltide.streaming.common import STATE_VERSION, file_stream, foreach_batch, run_to_end
 from voltide.workspace import output_path, table_path
 
@@ -30,10 +29,10 @@ def stream_trades_to_bars(spark: SparkSession, prints: DataFrame, base: str) ->
         seen = stored.option("basePath", landed).parquet(landed)
         touched = seen.withColumn("hour", clock_trunc("hour", "ts")).join(
             hours, (seen["day"] == hours["day"]) & (F.col("hour") == F.col("_hour")) & F.col("ticker").eqNullSafe(F.col("_ticker")), "left_semi")
-        merge_keyed(spark, target, resample_prints(touched), ["ticker", "date"], ["ticker"], BAR_COLUMNS)
+        merge_keyed(spark, target, resample_prints(touched).withColumn(DELETED, F.lit(False)), BAR_KEYS, batch_id)
 
     run_to_end(foreach_batch(merge, prints, "append"), f"{base}/checkpoint-hourly")
-    return read_keyed(spark, target, BAR_COLUMNS)
+    return read_keyed(spark, target, BAR_KEYS)
 
 
 def stream_trades_to_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:

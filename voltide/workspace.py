@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -55,5 +56,15 @@ def output_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{dataset_dir(spark, data_dir)}/{name}"
 
 
+def run_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A new folder for one run, so that results of earlier runs stay as they are."""
+    return f"{output_path(spark, data_dir, name)}/run-{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
 def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
