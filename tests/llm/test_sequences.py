@@ -51,12 +51,13 @@ def test_shards_hold_all_tokens_in_permuted_order(spark, tmp_path):
     stream = written(training_order.token_stream(table(spark).coalesce(1), tokenizer_file(), length=64), "test-stream")
     ordered = training_order.in_training_order(stream, shard=50)
     training_order.write_shards(ordered, str(tmp_path / "shards"))
-    rows = {(r.shard, r.record): bytes(r.ids) for r in ordered.collect()}
+    rows = {(r.shard, r.record): bytes(r.ids) for r in training_order.unpacked(ordered).collect()}
+    assert {zlib.crc32(x) for x in rows.values()} == {r.ids_crc32 for r in ordered.collect()}
     for shard in {s for s, _ in rows}:
         (file,) = Path(tmp_path, "shards", f"shard={shard}").glob("part-*")
         records = np.fromfile(file, "<u2").reshape(-1, 65)
         assert not records[:, -1].any() and [x.tobytes() for x in records[:, :-1]] == [rows[shard, i] for i in range(len(records))]
-    tokens = np.frombuffer(b"".join(bytes(r.ids) for r in stream.orderBy("part", "nth").collect()), "<u2").tolist()
+    tokens = np.frombuffer(b"".join(bytes(r.ids) for r in training_order.unpacked(stream).orderBy("part", "nth").collect()), "<u2").tolist()
     expected = sum(token_ids(), [])
     assert tokens[: len(expected)] == expected and set(tokens[len(expected) :]) <= {1}
 

@@ -9,6 +9,7 @@ Shards hold consecutive places in records of equal size, so a reader resumes at
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -53,9 +54,12 @@ def permuted(index: np.ndarray, size: int, key: int = KEY) -> np.ndarray:
 def token_stream(docs: DataFrame, definition: str, length: int = SEQUENCE, end: int = END) -> DataFrame:
     """The documents of each partition as one stream of tokens, cut into sequences.
 
-    Each document is followed by ``end``, which also fills up a partition's last sequence.  ``ids`` holds unsigned
-    little-endian 16-bit numbers, and ``doc_ids`` the documents that the sequence has tokens of.
+    Each document is followed by ``end``, which also fills up a partition's last sequence.  ``packed`` holds unsigned
+    little-endian 16-bit numbers, compressed (see ``unpacked``), and ``doc_ids`` the documents that the sequence has tokens of.
+    A tokenizer with more ids than that is an error.
     """
+    if word_ids(definition).tokenizer.get_vocab_size() > 2**16:
+        raise ValueError("shards hold 16-bit ids, and the tokenizer has more")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, part, nth = word_ids(definition), TaskContext.get().partitionId(), 0
@@ -63,9 +67,11 @@ def token_stream(docs: DataFrame, definition: str, length: int = SEQUENCE, end:
         names: list[int | None] = []  # of the documents in the stream
 
         def sequences(n: int) -> pa.RecordBatch:
-            rows = [(part, nth + i, stream[i * length : (i + 1) * length].tobytes(), [names[k] for k in np.unique(owners[i * length : (i + 1) * length])]) for i in range(n)]
-            kinds = [pa.int32(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=["part", "nth", "ids", "doc_ids"])
+            cuts = [slice(i * length, (i + 1) * length) for i in range(n)]
+            ids = [stream[cut].tobytes() for cut in cuts]
+            rows = [(part, nth + i, zlib.compress(ids[i], 1), zlib.crc32(ids[i]), [names[k] for k in np.unique(owners[cut])]) for i, cut in enumerate(cuts)]
+            kinds = [pa.int32(), pa.int64(), pa.binary(), pa.int64(), pa.list_(pa.int64())]
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=["part", "nth", "packed", "ids_crc32", "doc_ids"])
 
         for batch in batches:
             for at in range(0, batch.num_rows, BATCH):
@@ -83,7 +89,19 @@ def token_stream(docs: DataFrame, definition: str, length: int = SEQUENCE, end:
             stream = np.concatenate([stream, np.full(length - len(stream), end, "<u2")])
             yield sequences(1)
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), cut, "part int, nth long, ids binary, doc_ids array<long>")
+    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), cut, "part int, nth long, packed binary, ids_crc32 long, doc_ids array<long>")
+
+
+def unpacked(table: DataFrame) -> DataFrame:
+    """The table with the column ``ids`` in place of ``packed``."""
+    rest = [f for f in table.schema.fields if f.name != "packed"]
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = pa.array([zlib.decompress(x) for x in batch.column("packed").to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([*[batch.column(f.name) for f in rest], ids], names=[*[f.name for f in rest], "ids"])
+
+    return map_batches(table, unpack, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rest) + ", ids binary")
 
 
 def in_training_order(sequences: DataFrame, key: int = KEY, shard: int = SHARD) -> DataFrame:
@@ -97,7 +115,7 @@ def in_training_order(sequences: DataFrame, key: int = KEY, shard: int = SHARD)
     def place(index: pd.Series) -> pd.Series:
         return pd.Series(permuted(index.to_numpy(), size, key))
 
-    slots = sequences.join(counts, "part").withColumn("slot", place(F.col("before") + F.col("nth"))).drop("part", "nth", "before")
+    slots = sequences.join(F.broadcast(counts), "part").withColumn("slot", place(F.col("before") + F.col("nth"))).drop("part", "nth", "before")
     return slots.withColumns({"shard": F.floor(F.col("slot") / shard), "record": F.col("slot") % shard})
 
 
@@ -108,8 +126,8 @@ def write_shards(ordered: DataFrame, path: str) -> None:
     record ``r`` begins at ``r`` times the record's size.
     """
     record = F.concat("ids", F.unhex(F.lit("00"))).cast("string").alias("record_bytes")
-    ranges = ordered.repartitionByRange("shard").sortWithinPartitions("shard", "record")
-    ranges.select("shard", record).write.partitionBy("shard").option("lineSep", "\0").option("compression", "none").text(path)
+    ranges = ordered.select("shard", "record", "packed").repartitionByRange("shard").sortWithinPartitions("shard", "record")
+    unpacked(ranges).select("shard", record).write.partitionBy("shard").option("lineSep", "\0").option("compression", "none").text(path)
 
 
 def training_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,4 +137,4 @@ def training_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{shared_root(spark)}/voltide/llm/shards-{uuid.uuid4().hex}"
     write_shards(ordered, path)
     stride = 2 * SEQUENCE + 2
-    return ordered.select("slot", "shard", (F.col("record") * stride).alias("byte_offset"), F.crc32("ids").alias("ids_crc32"), "doc_ids", F.lit(path).alias("path"))
+    return ordered.select("slot", "shard", (F.col("record") * stride).alias("byte_offset"), "ids_crc32", "doc_ids", F.lit(path).alias("path"))
