@@ -75,9 +75,17 @@ def _surroundings(text: Column, spans: Column) -> Column:
     return F.transform(spans, near)
 
 
+def _disclosure(n_term: str) -> Column:
+    """The share of an identifier's information that a term gives away, when the term is in ``n_term`` documents."""
+    return F.log(F.col("n_both") * F.col("n_docs") / (F.col("n_entity") * F.col(n_term))) / -F.log(F.col("n_entity") / F.col("n_docs"))
+
+
 def disclosing_terms(found: DataFrame, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The terms that disclose an identifier, and where candidates for them occur.
 
+    A term is in at least as many documents as it is near identifiers.  Those that would disclose too little
+    even if they stood nowhere else are no candidates, which spares looking up common words in the corpus.
+
     ``found`` has ``doc_id``, ``digest`` and ``surroundings``.  Returns ``term`` and ``disclosure`` of the disclosing terms,
     and ``doc_id``, ``digest`` and ``term`` of every candidate's documents.
     """
@@ -94,17 +102,16 @@ def disclosing_terms(found: DataFrame, docs: DataFrame) -> tuple[DataFrame, Data
         .agg(F.count("*").alias("n_both"), F.countDistinct("context").alias("n_contexts"))
         .where(F.col("n_contexts") >= MIN_CONTEXTS)
     )
-    links = written(links, "identifier-links")
+    near = together.select("doc_id", "digest", F.explode("terms").alias("term")).distinct().groupBy("term").agg(F.count("*").alias("n_near"))
+    n_docs = docs.select(F.count("*").alias("n_docs"))
+    links = links.join(entities, "entity").join(near, "term").join(F.broadcast(n_docs)).where(F.col("n_entity") < F.col("n_docs"))
+    links = written(links.where(_disclosure("n_near") >= GENERALISE_AT), "identifier-links")
     words = identified(docs).select("doc_id", "digest", F.explode(_terms(F.col("text"))).alias("term"))
     places = written(words.join(links.select("term").distinct(), "term", "left_semi"), "candidate-terms")
-    n_docs = docs.select(F.count("*").alias("n_docs"))
-    counts = places.groupBy("term").agg(F.count("*").alias("n_term")).join(F.broadcast(n_docs))
-    information = -F.log(F.col("n_entity") / F.col("n_docs"))
-    shared = F.log(F.col("n_both") * F.col("n_docs") / (F.col("n_entity") * F.col("n_term")))
+    counts = places.groupBy("term").agg(F.count("*").alias("n_term"))
     disclosed = (
-        links.join(entities, "entity").join(counts, "term")
-        .where(F.col("n_entity") < F.col("n_docs"))
-        .groupBy("term").agg(F.max(shared / information).alias("disclosure"))
+        links.join(counts, "term")
+        .groupBy("term").agg(F.max(_disclosure("n_term")).alias("disclosure"))
         .where(F.col("disclosure") >= GENERALISE_AT)
     )
     return disclosed, places
