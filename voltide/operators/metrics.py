@@ -7,6 +7,8 @@ on fresh model output.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -245,6 +247,51 @@ def roc_auc(preds: DataFrame) -> DataFrame:
     return binary.unionByName(multi)
 
 
+# Resamples behind an interval; the error in its quantiles is then about a quarter of a percent.
+RESAMPLES = 4_000
+RESAMPLE_BLOCK = 100
+
+
+def _f1_macro(cells: np.ndarray) -> np.ndarray:
+    """Macro F1 of confusion matrices (the last two axes); 0/0 counts as 0."""
+    right = np.diagonal(cells, axis1=-2, axis2=-1)
+    total = cells.sum(-1) + cells.sum(-2)
+    return np.divide(2 * right, total, out=np.zeros(total.shape), where=total > 0).mean(-1)
+
+
+def _difference_bounds(key: tuple, sessions: pd.DataFrame) -> pd.DataFrame:
+    """95% bounds of one pair's difference in macro F1 when sessions are drawn anew."""
+    classes = sorted({*sessions["regime"], *sessions["prediction"]})
+    day, n_days = sessions["date"].factorize()[0], sessions["date"].nunique()
+    cells = np.zeros((n_days, 2, len(classes), len(classes)))
+    np.add.at(cells, (day, sessions["side"], np.searchsorted(classes, sessions["regime"]), np.searchsorted(classes, sessions["prediction"])), sessions["n"])
+    rng, found = np.random.default_rng(0), []
+    for _ in range(RESAMPLES // RESAMPLE_BLOCK):
+        draws = rng.multinomial(n_days, np.full(n_days, 1 / n_days), RESAMPLE_BLOCK)
+        f1 = _f1_macro((draws @ cells.reshape(n_days, -1)).reshape(-1, *cells.shape[1:]))
+        found.append(f1[:, 0] - f1[:, 1])
+    lower, upper = np.quantile(np.concatenate(found), [0.025, 0.975])
+    return pd.DataFrame({"model_a": [key[0]], "model_b": [key[1]], "lower": [lower], "upper": [upper]})
+
+
+def compare_models(preds: DataFrame) -> DataFrame:
+    """Macro F1 of every two models with the same classes, their difference and its 95% interval.
+
+    Symbols move together within a session, so whole sessions are resampled.  Predictions are first counted per session, and
+    only these counts, a few for each session, meet in one task per pair of models.
+    """
+    conf = confusion_counts(preds)
+    classes = conf.groupBy("model").agg(F.array_sort(F.collect_set("actual")).alias("classes"))
+    scores = f1_scores(conf).select("model", "f1_macro").join(classes, "model")
+    a, b = (scores.select(F.col("model").alias(f"model_{x}"), F.col("f1_macro").alias(f"f1_{x}"), "classes") for x in "ab")
+    # One row per two models.
+    pairs = a.join(b, "classes").where("model_a < model_b").drop("classes")
+    counts = labelled(preds).groupBy("model", "date", F.col("regime").cast("int").alias("regime"), F.col("prediction").cast("int").alias("prediction")).agg(F.count("*").alias("n"))
+    sides = [counts.join(pairs.select("model_a", "model_b"), F.col("model") == F.col(f"model_{x}")).withColumn("side", F.lit(i)) for i, x in enumerate("ab")]
+    bounds = sides[0].union(sides[1]).drop("model").groupBy("model_a", "model_b").applyInPandas(_difference_bounds, "model_a string, model_b string, lower double, upper double")
+    return pairs.join(bounds, ["model_a", "model_b"]).select("model_a", "model_b", "f1_a", "f1_b", (F.col("f1_a") - F.col("f1_b")).alias("difference"), "lower", "upper")
+
+
 def calibration(preds: DataFrame, bins: int = 10, actual: str = "regime", prob: str = "probability", model: str = "model") -> DataFrame:
     """Per model, class and probability bin: rows, mean predicted probability and observed frequency of the class.
 

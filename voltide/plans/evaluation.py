@@ -126,6 +126,11 @@ def evaluation_record(preds: DataFrame) -> DataFrame:
     return out.select("model", "classes", "confusion_matrix", "f1_macro", "accuracy", "roc_auc", "report")
 
 
+def compare_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one logged model truly beats another in macro F1."""
+    return metrics.compare_models(predictions(spark, data_dir))
+
+
 def prediction_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's evaluation as one nested record, also written as JSON (one object per model)."""
     record = evaluation_record(predictions(spark, data_dir))

@@ -14,7 +14,7 @@ from voltide.plans.bars import clean_table, raw_bars, upsert_bar_corrections_job
 from voltide.plans.market import market_context_job, merge_context
 from voltide.settings import DEFAULT_SETTINGS, MODEL_FEATURES, FeatureSettings
 from voltide.sources.bars import ntz_literal
-from voltide.sources.sinks import write_and_read
+from voltide.sources.sinks import write_and_read, write_series
 from voltide.workspace import output_path, run_path, table_path
 
 # Labelling cut-off: regime edges are fitted on labels dated up to this instant.
@@ -26,9 +26,14 @@ REFRESH_COLUMNS = [
 ]
 
 
+def stored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean bars, stored by ticker, so that features over them need no shuffle."""
+    return write_series(spark, clean.clean_bars(raw_bars(spark, data_dir)), output_path(spark, data_dir, "stored_bars"))
+
+
 def add_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing return, volatility and volume features and the forward label on every clean bar."""
-    return features_in(spark, clean_table(spark, data_dir))
+    return features_in(spark, stored_bars(spark, data_dir))
 
 
 def drop_warmup_job(spark: SparkSession, data_dir: str) -> DataFrame:

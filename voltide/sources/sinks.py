@@ -46,6 +46,27 @@ def write_and_read(
     return spark.read.parquet(path)
 
 
+# Bytes per bucket to aim for in stored series, and the number of buckets at most.
+BUCKET_BYTES = 256 * 2**20
+MAX_BUCKETS = 4_096
+
+
+def write_series(spark: SparkSession, df: DataFrame, path: str, key: str = "ticker", order: str = "date", buckets: int | None = None) -> DataFrame:
+    """Write ``df`` to a new folder under ``path``, bucketed by ``key`` and sorted, and return the stored table.
+
+    Windows, groupings and joins by ``key`` over the result need no shuffle, however often it is read.  The number of
+    buckets follows the size that Spark estimates for ``df``, unless it is given.
+    """
+    if buckets is None:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        buckets = max(8, min(MAX_BUCKETS, size // BUCKET_BYTES))
+    name = f"series_{uuid.uuid4().hex}"
+    # One task per bucket, so that each is one file.
+    dealt = df.repartition(buckets, key)
+    dealt.write.bucketBy(buckets, key).sortBy(key, order).option("path", f"{path}/{name}").saveAsTable(name)
+    return spark.table(name)
+
+
 def write_json(df: DataFrame, path: str) -> None:
     """One JSON object per row, in a single file of an overwritten folder; meant for small reports."""
     df.coalesce(1).write.mode("overwrite").json(path)
