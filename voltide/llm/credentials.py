@@ -65,9 +65,11 @@ def _credentials() -> Column:
 def _word_owners(docs: DataFrame, owner: Column, found: DataFrame) -> DataFrame:
     """``hash`` and ``owner`` of each credential without a digit, for all owners whose texts hold it as a word."""
     words = found.select(F.explode("credentials.value").alias("word")).select(_bare(F.col("word")).alias("word")).where("NOT word RLIKE '[0-9]'").distinct()
+    # Written, so that Spark knows how few they are and sends them to the texts, instead of all words to them.
+    words = written(words, "credential-words")
     used = F.array_distinct(F.filter(F.split("text", r"[^A-Za-z0-9+/_.=-]+"), lambda w: F.length(w) >= MIN_ASSIGNED))
-    used = docs.select(owner.alias("owner"), F.explode(used).alias("word")).select("owner", _bare(F.col("word")).alias("word")).distinct()
-    return used.join(words, "word", "left_semi").select(F.sha2("word", 256).alias("hash"), "owner")
+    used = docs.select(owner.alias("owner"), F.explode(used).alias("word")).select("owner", _bare(F.col("word")).alias("word"))
+    return used.join(words, "word", "left_semi").distinct().select(F.sha2("word", 256).alias("hash"), "owner")
 
 
 def find_secrets(docs: DataFrame, owner: str = "source") -> DataFrame:
