@@ -17,6 +17,12 @@ def test_article_between_furniture():
     assert main_text(page) == "Ti & tle\nOne two.\nX <b>\nEnd."
 
 
+def test_sections_of_an_article_stay_whatever_their_labels():
+    sections = "".join(f'<section {label}><h2>{i}</h2><p>{LONG}</section>' for i, label in enumerate(['id="discussion"', 'class="related-work"', "class=sharePrice", 'id="search-methods"', 'class="social-history x"']))
+    gone = f'<div class="share">{LONG}</div><div class="article-comments"><p>{LONG}</div><div class="related-articles"><p><a href=x>{LONG}</a></div><div id=ad-1>{LONG}</div><div class="related">{LONG}</div>'
+    assert main_text(f"<article>{sections}{gone}</article>") == "\n".join(f"{i}\n{' '.join(LONG.split())}" for i in range(5))
+
+
 def test_page_without_an_article_element():
     menu = "".join(f'<li><a href="/{i}">A long entry of the menu number {i}</a>' for i in range(9))
     page = f"<body><ul>{menu}</ul><p>x<p>y<p>z<h2>Head</h2><p>{LONG}<p>{LONG}{LONG}<p>Short.<p>{LONG}<ul>{menu}</ul><p>Imprint"

@@ -37,15 +37,29 @@ LABELS = {
     "cookie", "cookies", "dialog", "discussion", "disqus", "footer", "login", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination",
     "popup", "promo", "promoted", "related", "replies", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+#: Of these, words that sections of an article carry as well, such as ``related-work`` or ``share-price``.
+COMMON = {"alert", "banner", "discussion", "login", "menu", "navigation", "notice", "promoted", "related", "replies", "search", "share", "sharing", "social", "widget"}
 
 
-def _labels(attributes: str) -> set[str]:
+def _names(attributes: str) -> set[str]:
+    """Classes, ids and roles in lower case, with dashes between their words."""
     found = set()
     for name, *values in ATTRIBUTE.findall(attributes):
-        found.update(["hidden"] if name.lower() == "hidden" else re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", "".join(values)).lower()))
+        found.update(["hidden"] if name.lower() == "hidden" else re.sub(r"(?<=[a-z])(?=[A-Z])", "-", "".join(values)).lower().split())
     return found
 
 
+def _furniture(names: set[str], words: set[str], in_article: bool) -> tuple[bool, bool]:
+    """Whether labels name page furniture, and whether that is open, so that each line's links have to tell.
+
+    Within an article, common words count only as whole names, and a discussion may be a section or a forum.
+    """
+    found = words & LABELS
+    if not in_article or not found <= COMMON:
+        return bool(found), False
+    return bool(names & (COMMON - {"discussion"})), bool(found)
+
+
 def page_lines(html: str) -> list[tuple[str, int, int]]:
     """The lines of a page outside its furniture: text, characters that aren't links, and the number of the article around it (0: none).
 
@@ -53,14 +67,14 @@ def page_lines(html: str) -> list[tuple[str, int, int]]:
     """
     lines: list[tuple[str, int, int]] = []
     parts: list[str] = []
-    opened: list[tuple[str, bool, int]] = []  # container, whether it is furniture, article
+    opened: list[tuple[str, bool, int, bool]] = []  # container, whether it is furniture, article, whether its links tell
     linked, in_link, articles = 0, False, 0
 
     def end_line() -> None:
         nonlocal linked
         if text := " ".join(unescape("".join(parts)).split()):
-            hidden, article = opened[-1][1:] if opened else (False, 0)
-            lines.append(("", 0, 0) if hidden else (text, max(0, len(text) - linked), article))
+            hidden, article, open_ = opened[-1][1:] if opened else (False, 0, False)
+            lines.append(("", 0, 0) if hidden or (open_ and 2 * linked > len(text)) else (text, max(0, len(text) - linked), article))
         parts.clear()
         linked = 0
 
@@ -87,14 +101,16 @@ def page_lines(html: str) -> list[tuple[str, int, int]]:
             if tag in names:
                 del opened[len(names) - 1 - names[::-1].index(tag) :]
         elif tag in CONTAINERS:
-            hidden, article = opened[-1][1:] if opened else (False, 0)
-            labels = _labels(attributes) if attributes else set()
+            hidden, article, open_ = opened[-1][1:] if opened else (False, 0, False)
+            names = _names(attributes) if attributes else set()
+            labels = {word for name in names for word in re.split("[^a-z]+", name)}
+            named, doubtful = _furniture(names, labels, article > 0)
             if tag in ("article", "main") and not article:
                 articles += 1
                 article = articles
             header = (tag == "header" or "header" in labels) and not article
-            own = tag in FURNITURE or header or "hidden" in labels or (tag not in ("html", "body", "article", "main") and bool(labels & LABELS))
-            opened.append((tag, hidden or own or (tag == "article" and bool(labels & {"comment", "comments", "reply"})), article))
+            own = tag in FURNITURE or header or "hidden" in labels or (tag not in ("html", "body", "article", "main") and named)
+            opened.append((tag, hidden or own or (tag == "article" and bool(labels & {"comment", "comments", "reply"})), article, open_ or doubtful))
     end_line()
     return lines
 
