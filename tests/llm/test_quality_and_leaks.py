@@ -66,3 +66,24 @@ def test_any_few_changed_words_leave_a_passage_found(spark):
     items = spark.createDataFrame([(1, " ".join(passage))], "item_id long, text string")
     found = {r.doc_id for r in find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()}
     assert found == {k for k, _ in rows}
+
+
+def test_changed_words_in_short_items(spark):
+    # Made-up items of 8 to 11 words, with every choice of changed words that still counts as the same.
+    items = [(n, " ".join(f"item{n}word{i}" for i in range(n))) for n in range(8, 12)]
+    rows = []
+    for n, text in items:
+        for changed in (c for k in range(n - -(-MIN_EQUAL * n // OVERLAP) + 1) for c in combinations(range(n), k)):
+            rows.append((len(rows), n, "Before it. " * 5 + " ".join("other" if i in changed else w for i, w in enumerate(text.split())) + " after it."))
+    docs = spark.createDataFrame(rows, "doc_id long, n int, text string")
+    found = {(r.doc_id, r.item_id) for r in find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert found <= {(i, n) for i, n, _ in rows}
+    for size, _ in items:
+        assert sum(n == size for _, n in found) >= 0.9 * sum(n == size for _, n, _ in rows)
+
+
+def test_very_long_item(spark):
+    words = [f"w{i}" for i in range(100_000)]
+    docs = spark.createDataFrame([(i, " ".join(["start", *words[a : a + 20], "end"])) for i, a in enumerate((0, 50_000, 99_980))] + [(9, " ".join(words[:7]))], "doc_id long, text string")
+    found = find_leaks(docs, spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_equal) for r in found) == [(i, OVERLAP) for i in range(3)]

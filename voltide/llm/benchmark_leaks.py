@@ -16,9 +16,15 @@ from voltide.workspace import table_path
 
 #: Positions that each seed compares.  Each ignores others: whichever three of `OVERLAP` words are changed, one seed stays intact somewhere.
 SEEDS = ((0, 1, 2, 4, 5, 7), (0, 1, 3, 6, 7, 8), (0, 2, 3, 4, 8, 9), (0, 1, 5, 8, 9, 10))
+#: One more for items of fewer words than `SHORT`, where a changed word may touch every place of the others.
+SHORT_SEED, SHORT = (0, 1, 2, 3), 12
 #: Words compared around a hit, and how many of them must be equal.
 OVERLAP, MIN_EQUAL = 15, 12
-#: Seeds of a benchmark that is sent to every executor; a larger one is joined by a shuffle.
+#: Words to each side of a hit that a comparison may need.
+AROUND = OVERLAP + max(map(max, SEEDS))
+#: Words of an item that are looked up together.
+BLOCK = 64
+#: Seeds of a benchmark that is sent to every executor, about 24 bytes each; a larger one is joined by a shuffle.
 MAX_SENT_SEEDS = 2_000_000
 
 
@@ -27,12 +33,13 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.filter(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def _seeds(table: DataFrame, keep: list[str]) -> DataFrame:
+def _seeds(table: DataFrame, keep: list[str], seeds: tuple = SEEDS) -> DataFrame:
     """One row per word position and seed that fits there: ``at`` (from 0) and ``seed``."""
-    at = table.where(F.size("words") > max(map(max, SEEDS[:1]))).select(*keep, "words", F.explode(F.sequence(F.lit(0), F.size("words") - 1 - max(SEEDS[0]))).alias("at"))
+    shortest = min(map(max, seeds))
+    at = table.where(F.size("words") > shortest).select(*keep, "words", F.explode(F.sequence(F.lit(0), F.size("words") - 1 - shortest)).alias("at"))
     hashes = [
         F.when(F.col("at") + max(seed) < F.size("words"), F.xxhash64(F.lit(k), *[F.get("words", F.col("at") + i) for i in seed]))
-        for k, seed in enumerate(SEEDS)
+        for k, seed in enumerate(seeds)
     ]
     return at.select(*keep, "words", "at", F.explode(F.array(*hashes)).alias("seed")).where("seed IS NOT NULL")
 
@@ -41,31 +48,37 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``digest``, ``item_id``, ``word`` (where the overlap begins, from 0) and ``n_equal`` for each document and
     benchmark item that share a passage.
 
-    An item shorter than the compared overlap must agree over its whole length, in the same proportion.  Items too
-    short for any seed, and empty texts, match nothing.
+    An item shorter than the compared overlap must agree over its whole length, in the same proportion.  Among items of 8 to 11
+    words, a few copies with two changed words have no intact seed and are missed.  Items of fewer than 8 words, and
+    empty texts, match nothing.
     """
-    items = benchmark.select("item_id", word_hashes(F.coalesce("text", F.lit(""))).alias("words")).where(F.size("words") > 0).distinct()
-    items = written(_seeds(items, ["item_id"]).select("item_id", F.col("words").alias("item_words"), F.col("at").alias("item_at"), "seed"), "benchmark-seeds")
-    known = items.select("seed").distinct()
+    items = benchmark.select("item_id", word_hashes(F.coalesce("text", F.lit(""))).alias("words")).where(F.size("words") > max(SEEDS[0])).distinct()
+    items = written(items.select(F.xxhash64("item_id", "words").alias("item"), "item_id", "words"), "benchmark-words")
+    short = items.where(F.size("words") < SHORT)
+    seeds = (*SEEDS, SHORT_SEED) if short.limit(1).count() else SEEDS
+    places = _seeds(items, ["item"]).select("item", F.col("at").alias("item_at"), "seed")
+    if seeds != SEEDS:
+        places = places.union(_seeds(short, ["item"], seeds).select("item", "at", "seed")).distinct()
+    places = written(places, "benchmark-seeds")
     texts = identified(docs).select("doc_id", "digest", word_hashes(F.col("text")).alias("words"))
-    seeds = _seeds(texts, ["doc_id", "digest"])
-    around = OVERLAP + max(map(max, SEEDS))
-    first = F.greatest(F.col("at") - around, F.lit(0))
-    near = F.slice("words", first + 1, F.lit(2 * around))
-    if items.count() <= MAX_SENT_SEEDS:
-        seeds = seeds.join(F.broadcast(known), "seed", "left_semi")
-        hits = seeds.select("doc_id", "digest", "seed", "at", first.alias("first"), near.alias("near"))
-        hits = hits.join(F.broadcast(items), "seed")
-    else:
-        hits = seeds.select("doc_id", "digest", "seed", "at", first.alias("first"), near.alias("near")).join(items, "seed")
-    return _verified(hits)
+    first = F.greatest(F.col("at") - AROUND, F.lit(0))
+    found = _seeds(texts, ["doc_id", "digest"], seeds)
+    if places.count() <= MAX_SENT_SEEDS:
+        found, places = found.join(F.broadcast(places.select("seed").distinct()), "seed", "left_semi"), F.broadcast(places)
+    hits = found.select("doc_id", "digest", "seed", "at", first.alias("first"), F.slice("words", first + 1, F.lit(2 * AROUND)).alias("near")).join(places, "seed")
+    # Only the words around a hit are looked up, so that long items stay apart.
+    begin = F.greatest(F.col("block") * BLOCK - AROUND, F.lit(0))
+    blocks = items.select("item", "item_id", "words", F.explode(F.sequence(F.lit(0), F.floor((F.size("words") - 1) / BLOCK).cast("int"))).alias("block"))
+    blocks = blocks.select("item", "item_id", "block", begin.alias("begin"), F.slice("words", begin + 1, F.lit(BLOCK + 2 * AROUND)).alias("item_words"), F.size("words").alias("item_size"))
+    blocks = written(blocks, "benchmark-blocks")
+    return _verified(hits.withColumn("block", F.floor(F.col("item_at") / BLOCK).cast("int")).join(blocks, ["item", "block"]))
 
 
 def _verified(hits: DataFrame) -> DataFrame:
-    # The item's words beside those of the document: position i of `near` meets position i + shift of the item.
-    shift = F.col("item_at") - F.col("at") + F.col("first")
+    # The item's words beside those of the document: position i of `near` meets position i + shift of the item's words.
+    shift = F.col("item_at") - F.col("begin") - F.col("at") + F.col("first")
     hits = hits.withColumn("shift", shift).withColumn("side", F.transform("near", lambda w, i: F.when((i + F.col("shift") >= 0) & (w == F.get("item_words", i + F.col("shift"))), 1).otherwise(0)))
-    width = F.least(F.lit(OVERLAP), F.size("item_words"))
+    width = F.least(F.lit(OVERLAP), F.col("item_size"))
     hits = hits.withColumns({"width": width, "hit": F.col("at") - F.col("first")})
     # Every window of that width that holds the first word of the hit.
     starts = F.sequence(F.greatest(F.col("hit") - F.col("width") + 1, F.lit(0)), F.col("hit"))
