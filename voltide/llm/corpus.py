@@ -42,14 +42,14 @@ def whole_rows(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.xxhash64(text).alias("digest"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
 
 
-def written(table: DataFrame, name: str) -> DataFrame:
+def written(table: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """The table, written to a new folder in the shared workspace and read again.
 
     Later steps then start from files that outlive any executor, with a known size.
     """
     spark = table.sparkSession
     path = f"{shared_root(spark)}/voltide/llm/{name}-{uuid.uuid4().hex}"
-    table.write.parquet(path)
+    table.write.parquet(path, compression=compression)
     return spark.read.schema(table.schema).parquet(path)
 
 
