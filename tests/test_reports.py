@@ -23,7 +23,10 @@ def _json_lines(folder: str) -> list[dict]:
 
 def test_prediction_report_json(spark, sf_dir):
     record = evaluation.prediction_report_job(spark, sf_dir)
-    objs = _json_lines(output_path(spark, sf_dir, "prediction_report"))
+    evaluation.prediction_report_job(spark, sf_dir)
+    # Each run writes a folder of its own, so the first report is still there.
+    (file,) = record.inputFiles()
+    objs = _json_lines(os.path.dirname(file.removeprefix("file://")))
     assert sorted(o["model"] for o in objs) == sorted(r["model"] for r in record.collect())
     for o in objs:
         k = len(o["classes"])
