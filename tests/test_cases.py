@@ -238,10 +238,20 @@ def test_auc_matches_pairwise_count(spark):
     neg = [s for y, s in zip(labels, scores) if not y]
     brute = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg) / (len(pos) * len(neg))
     df = _scored(spark, labels, scores)
-    assert metrics.exact_auc(df, buckets=16).first()["auc"] == pytest.approx(brute, abs=1e-12)
+    assert metrics.exact_auc(df, ranges=16).first()["auc"] == pytest.approx(brute, abs=1e-12)
     assert metrics.approx_auc(df, buckets=64).first()["auc"] == pytest.approx(brute, abs=1e-3)
 
 
+def test_auc_of_confident_models(spark):
+    """Most scores lie within a hair of 0 or 1, for two models at once."""
+    rng = random.Random(4)
+    rows = [(m, 1, (1 - 1e-9 * rng.randrange(50)) if rng.random() < 0.5 else 1e-9 * rng.randrange(50), rng.random() < 0.5) for m in ("a", "b") for _ in range(400)]
+    got = {r["model"]: r["auc"] for r in metrics.exact_auc(spark.createDataFrame(rows, "model string, class int, score double, positive boolean"), ranges=7).collect()}
+    for m in ("a", "b"):
+        pos, neg = ([s for k, _, s, y in rows if k == m and y == side] for side in (True, False))
+        assert got[m] == pytest.approx(sum((p > q) + 0.5 * (p == q) for p in pos for q in neg) / (len(pos) * len(neg)), abs=1e-12)
+
+
 def test_ingest_wide_and_flat(spark):
     wide = spark.createDataFrame(
         [(datetime(2024, 1, 2), 1.0, 2.0, 1.0, 1.5, 10, 5.0, 6.0, 4.0, 5.5, 20), (datetime(2024, 1, 3), None, None, None, None, None, 5.0, 6.0, 4.0, 5.5, 30)],

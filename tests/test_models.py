@@ -120,3 +120,20 @@ def test_tuning_and_feature_sets(spark, monkeypatch):
         ("bars", "logreg", 8), ("bars", "rf", 8), ("bars_and_index", "logreg", 13), ("bars_and_index", "rf", 13)]
     assert len({(r["train_size"], r["test_size"]) for r in sets}) == 1
     assert all(0 < r["f1_macro"] <= 1 and 0 < r["roc_auc"] <= 1 for r in sets)
+
+
+def test_refit_promotes_the_better_version(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(models, "fit_forest", partial(models.fit_forest, trees=5))
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    baselines.train_baselines_job(spark, data)
+    before = {n: models.load_model(baselines.model_dir(spark, data, n)).uid for n in baselines.MODEL_NAMES}
+    rows = baselines.refit_baselines(spark, data, str(tmp_path)).collect()
+    assert {(r["model"], r["version"]) for r in rows} == {(m, v) for m in ("logreg", "rf") for v in ("saved", "refitted")} and len(rows) == 4
+    assert len({r["test_size"] for r in rows}) == 1
+    for name in baselines.MODEL_NAMES:
+        saved, refitted = (next(r for r in rows if (r["model"], r["version"]) == (name, v)) for v in ("saved", "refitted"))
+        assert refitted["train_size"] > saved["train_size"]
+        assert refitted["promoted"] == (refitted["f1_macro"] > saved["f1_macro"]) != saved["promoted"]
+        promoted = models.load_model(f"{tmp_path}/{name}")
+        assert (promoted.uid == before[name]) == saved["promoted"]
+        assert models.load_model(baselines.model_dir(spark, data, name)).uid == before[name]

@@ -52,6 +52,7 @@ CASES = [
     ("revised_market_context", market.revised_market_context_job, FS.REVISED_MARKET_CONTEXT_SQL, TD),
     ("index_coverage", market.index_coverage_job, FS.INDEX_COVERAGE_SQL, ["bars"]),
     ("add_features", features.add_features_job, FS.ADD_FEATURES_SQL, TD),
+    ("features_as_known", features.features_as_known_job, FS.FEATURES_AS_KNOWN_SQL, TD),
     ("drop_warmup", features.drop_warmup_job, FS.DROP_WARMUP_SQL, TD),
     ("build_features", features.build_features_job, FS.BUILD_FEATURES_SQL, TD),
     ("regime_edges", features.regime_edges_job, FS.REGIME_EDGES_SQL, ["n_labels"]),

@@ -12,8 +12,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Score buckets for the AUC prefix sums; probabilities lie in [0, 1].
-AUC_BUCKETS = 4096
+from voltide.sources.sinks import write_and_read
+from voltide.workspace import shared_root
+
+# Score buckets of the approximate AUC; probabilities lie in [0, 1].
 APPROX_AUC_BUCKETS = 1 << 16
 
 
@@ -168,23 +170,25 @@ def _finish(parts: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def exact_auc(scored: DataFrame, keys: list[str] | None = None, buckets: int = AUC_BUCKETS) -> DataFrame:
+def exact_auc(scored: DataFrame, keys: list[str] | None = None, ranges: int | None = None) -> DataFrame:
     """Exact ROC AUC per group: the share of (positive, negative) pairs ranked right, ties counting a half.
 
-    Counts are first aggregated per distinct score.  The running count of
-    negatives below each score is a prefix sum split in two levels: per score
-    bucket (a small table, windowed per group) and within a bucket (windowed
-    per group and bucket), so no single task orders a whole group.
+    Counts are first aggregated per distinct score, and the distinct scores sorted into ranges of even size, so models
+    that give most rows nearly the same score fill no task either.  The running count of negatives below each score is
+    that of the ranges before it plus that within its range.  ``ranges`` sets their number, else Spark's settings do.
     """
     keys = keys or ["model", "class"]
-    per_score = scored.groupBy(*keys, "score").agg(*_pos_neg(F.col("positive"))).withColumn("bucket", _bucket(F.col("score"), buckets))
-    per_bucket = per_score.groupBy(*keys, "bucket").agg(F.sum("neg").alias("bneg"))
-    before = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(*keys, "bucket", F.coalesce(F.sum("bneg").over(before), F.lit(0)).alias("neg_before"))
-    joined = per_score.join(offsets, [*keys, "bucket"])
-    within = Window.partitionBy(*keys, "bucket").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    spark = scored.sparkSession
+    per_score = scored.groupBy(*keys, "score").agg(*_pos_neg(F.col("positive")))
+    per_score = per_score.repartitionByRange(*([ranges] if ranges else []), *keys, "score").withColumn("part", F.spark_partition_id())
+    # Written, so that both uses see the same ranges.
+    per_score = write_and_read(spark, per_score, f"{shared_root(spark)}/voltide/score_ranges", order_by=None)
+    before = Window.partitionBy(*keys).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = per_score.groupBy(*keys, "part").agg(F.sum("neg").alias("size"))
+    offsets = sizes.select(*keys, "part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("neg_before"))
+    within = Window.partitionBy(*keys, "part").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
     below = F.col("neg_before") + F.coalesce(F.sum("neg").over(within), F.lit(0))
-    parts = joined.select(*keys, "pos", "neg", (F.col("pos") * (below + 0.5 * F.col("neg"))).cast("double").alias("contrib"))
+    parts = per_score.join(offsets, [*keys, "part"]).select(*keys, "pos", "neg", (F.col("pos") * (below + 0.5 * F.col("neg"))).cast("double").alias("contrib"))
     return _finish(parts, keys)
 
 

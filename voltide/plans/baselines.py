@@ -16,11 +16,11 @@ from voltide.operators import metrics, models
 from voltide.operators.splits import split_profile, split_train_test, split_train_val_test
 from voltide.operators.features import drop_warmup
 from voltide.plans.bars import intraday_features_job
-from voltide.plans.features import TRAIN_END, complete_rows, label_rows, labelled_features, latest_feature_rows_job
+from voltide.plans.features import TRAIN_END, complete_rows, corrected_rows, label_rows, labelled_features, latest_feature_rows_job
 from voltide.settings import DEFAULT_SETTINGS, MODEL_FEATURES
 from voltide.sources.bars import ntz_literal
 from voltide.sources.sinks import write_and_read
-from voltide.workspace import output_path, path_exists, shared_root
+from voltide.workspace import output_path, path_exists, run_path, shared_root
 
 log = logging.getLogger(__name__)
 
@@ -253,6 +253,50 @@ def score_latest_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_read(spark, out, output_path(spark, data_dir, "latest_scores"), ("ticker", "date", "model"))
 
 
+# Bounds of a refit on longer history: its last training day, and the newest year, on which both versions are compared.
+REFIT_TRAIN_END = "2023-12-31"
+REFIT_TEST_START = "2024-01-01"
+
+
+def saved_train_size(spark: SparkSession, data_dir: str) -> int:
+    """Rows that the saved baselines were fitted on, from their run's report."""
+    path = output_path(spark, data_dir, "run_report")
+    if not path_exists(spark, path):
+        train_baselines_job(spark, data_dir)
+    return json.loads(spark.read.text(path, wholetext=True).first()[0])["train_size"]
+
+
+def refit_baselines(spark: SparkSession, data_dir: str, target: str, train_end: str = REFIT_TRAIN_END, test_start: str = REFIT_TEST_START) -> DataFrame:
+    """Compare the saved baselines with ones refitted on longer, corrected history, and save the better of each kind.
+
+    Regimes keep the edges fitted before the corrections, so both versions predict the same classes.  The promoted
+    models go to ``target/logreg`` and ``target/rf``; those of the baseline run stay as they are.  A tie keeps the saved one.
+    """
+    train_size = saved_train_size(spark, data_dir)
+    saved = saved_models(spark, data_dir)
+    _, edges, _ = labelled_features(spark, data_dir)
+    rows = split_train_test(corrected_rows(spark, data_dir, edges), train_end, test_start)
+    matrix = matrix_from(rows, spark, output_path(spark, data_dir, "refit_model_matrix"))
+    sizes = {r["split"]: r["n"] for r in matrix.groupBy("split").agg(F.count("*").alias("n")).collect()}
+    versions = {"saved": saved, "refitted": fit_both(matrix)}
+    candidates = {f"{name} {version}": model for version, fitted in versions.items() for name, model in fitted.items()}
+    scores = {r["model"]: r for r in evaluate_period(candidates, _test_rows(matrix)).collect()}
+    out = []
+    for name in MODEL_NAMES:
+        # The saved version comes first, so it wins a tie.
+        best = max(versions, key=lambda v: scores[f"{name} {v}"]["f1_macro"])
+        models.save_model(versions[best][name], f"{target}/{name}")
+        for version, size in (("saved", train_size), ("refitted", sizes["train"])):
+            r = scores[f"{name} {version}"]
+            out.append((name, version, size, sizes["test"], r["f1_macro"], r["accuracy"], r["roc_auc"], version == best))
+    return spark.createDataFrame(out, "model string, version string, train_size long, test_size long, f1_macro double, accuracy double, roc_auc double, promoted boolean")
+
+
+def refit_baselines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a correction batch: saved against refitted baselines on the newest year, and which of them to use from now on."""
+    return refit_baselines(spark, data_dir, run_path(spark, data_dir, "promoted_models"))
+
+
 def evaluate_period(fitted: dict[str, PipelineModel], rows: DataFrame) -> DataFrame:
     """Scores over ``rows``; predictions are written first, so that no metric scores them again."""
     spark = rows.sparkSession

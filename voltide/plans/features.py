@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltide.operators import clean
+from voltide.operators import as_known, clean
 from voltide.operators.corrections import BAR_KEYS, DELETED, merge_keyed, upsert_bars
 from voltide.operators.features import features_in, features_near, drop_incomplete, drop_warmup, forward_labels
 from voltide.operators.quantiles import grouped_quantiles
@@ -36,6 +36,11 @@ def add_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return features_in(spark, stored_bars(spark, data_dir))
 
 
+def features_as_known_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bar's trailing features from what had landed within 48 hours of its date, to judge models without hindsight."""
+    return as_known.features_as_known(raw_bars(spark, data_dir))
+
+
 def drop_warmup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows with complete windows and label (library variant)."""
     return drop_warmup(features_in(spark, clean_table(spark, data_dir)))
@@ -217,9 +222,13 @@ def regime_changes(before: DataFrame, after: DataFrame, label: str = DEFAULT_SET
     )
 
 
+def corrected_rows(spark: SparkSession, data_dir: str, edges: list[float]) -> DataFrame:
+    """Complete rows over the corrected bars, labelled with given edges so that regimes keep their meaning."""
+    merged = merge_context(spark, data_dir, upsert_bar_corrections_job(spark, data_dir), "corrected_context")
+    return assign_regimes(drop_incomplete(features_in(spark, merged)), DEFAULT_SETTINGS.label_col, edges)
+
+
 def restated_regimes_job(spark: SparkSession, data_dir: str, train_end: str = TRAIN_END) -> DataFrame:
     """Labelled rows whose regime a correction batch changed, under the edges fitted before it."""
     before, edges, _ = labelled_features(spark, data_dir, train_end)
-    merged = merge_context(spark, data_dir, upsert_bar_corrections_job(spark, data_dir), "corrected_context")
-    after = assign_regimes(drop_incomplete(features_in(spark, merged)), DEFAULT_SETTINGS.label_col, edges)
-    return regime_changes(before, after)
+    return regime_changes(before, corrected_rows(spark, data_dir, edges))

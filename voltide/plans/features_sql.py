@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from voltide.plans.bars_sql import CLEAN_BARS_SQL, CORRECTED_CLEAN_SQL, INGEST_TRADE_BARS_SQL, RESAMPLE_TRADES_HOURLY_SQL, clean_sql, typed_sql
+from voltide.plans.bars_sql import (
+    CLEAN_BARS_SQL, CORRECTED_CLEAN_SQL, INGEST_TRADE_BARS_SQL, RESAMPLE_TRADES_HOURLY_SQL, VALID_SQL, clean_sql, strip_sql, typed_sql,
+)
 
 # Labelling cut-off used by the jobs.
 TRAIN_END_SQL = "TIMESTAMP '2021-12-31 00:00:00'"
@@ -63,6 +65,22 @@ SELECT *, {', '.join(cols)} FROM (
 
 ADD_FEATURES_SQL = features_sql(CLEAN_BARS_SQL)
 
+# Every bar's history is cleaned anew, as it stood 48 hours after the bar's date.
+FEATURES_AS_KNOWN_SQL = f"""
+WITH landed AS (
+  SELECT * REPLACE ({strip_sql()} AS ticker) FROM ({typed_sql("raw_bars")}) WHERE ticker IS NOT NULL
+), known AS (
+  SELECT b.day, l.* FROM (SELECT DISTINCT ticker, date AS day FROM landed) b JOIN landed l
+    ON l.ticker = b.ticker AND l.date <= b.day AND l.landed_at < b.day + INTERVAL 48 HOUR
+  QUALIFY row_number() OVER (PARTITION BY b.ticker, b.day, l.date ORDER BY l.seq DESC) = 1
+), history AS (
+  SELECT day, ticker AS symbol, ticker || ' ' || day AS ticker, date, close, volume FROM known WHERE {VALID_SQL}
+  QUALIFY row_number() OVER (PARTITION BY symbol, day ORDER BY date DESC) <= 61
+)
+SELECT symbol AS ticker, date, close, volume, log_return, rv_10, rv_20, rv_60, vol_mean_10, vol_std_10, vol_mean_20, vol_std_20
+FROM ({features_sql("SELECT * FROM history")}) WHERE date = day
+"""
+
 WARM_COLUMNS = ["log_return", "rv_10", "rv_20", "rv_60", "fwd_rv_5", "vol_mean_10", "vol_std_10", "vol_mean_20", "vol_std_20"]
 COMPLETE_COLUMNS = ["log_return", "rv_10", "rv_20", "rv_60", "fwd_rv_5", "vix_close", "vix_rv_10", "vix_rv_20"]
 
