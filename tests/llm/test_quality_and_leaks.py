@@ -42,6 +42,28 @@ def test_failing_lines_go_and_the_document_stays(spark):
     assert rows[0].cleaned == f"{good}\n{other}" and rows[0].kept and not rows[1].kept
 
 
+def test_other_scripts_and_code_stay_whole(spark):
+    thai = "\n".join(["ภาษาไทยเป็นภาษาที่มีระดับเสียง และเขียนโดยไม่เว้นวรรคระหว่างคำ แต่เว้นวรรคเมื่อจบประโยค"] + [f"บทที่ {i} กล่าวถึงเรื่องราวของหมู่บ้าน ริมแม่น้ำ" for i in range(8)])
+    code = """from os import path
+import json as reader
+
+def load(name, folder="data"):
+    full = path.join(folder, name)
+    with open(full) as source:
+        rows = reader.load(source)
+    return [r for r in rows if r]
+
+total = sum(len(load(n)) for n in ("a", "b"))
+if total > 10 and total < 20:
+    print("some rows", total)
+"""
+    marks = "\n".join(["### $$$ %%% {{{ }}} &&& ;;; |||"] * 3 + [f"{{}} {i} [] <> ;; ;" for i in range(9)])
+    menu = "\n".join(f"Part {i} of the site with more links" for i in range(9))
+    rows = judge(spark.createDataFrame([(1, thai), (2, code), (3, marks), (4, menu)], "doc_id long, text string")).orderBy("row.doc_id").collect()
+    assert [r.kept for r in rows] == [True, True, False, False]
+    assert rows[0].cleaned == thai and rows[1].cleaned == code
+
+
 def test_changed_passages_are_found_and_others_are_not(spark, sf_dir):
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet").limit(8)
     rows = []

@@ -1,21 +1,24 @@
 """Near copies by SimHash: texts whose fingerprints differ in a few bits, in groups.
 
-A fingerprint has a bit set where more than half of the text's shingle hashes have it.  To find all pairs
-within two bits without comparing pairs, an index holds each fingerprint under every value in the small balls
-around its segments: the fingerprint itself and, segment by segment, all values one bit away, with the other
-segments as they are.  Two fingerprints differ in at most two bits exactly if they share such a value.
-All fingerprints under one value are therefore linked, and a star from the smallest one, each link
-verified over the complete distance, joins them with one row each.
+A fingerprint has a bit set where more than half of the text's shingle hashes have it.  Two bits touch at most
+two of its four segments, so fingerprints within two bits agree in the other two.  Tables by every two segments tell
+which fingerprints have such a partner at all; most have none and are done.
+
+Partners in one table may be many, so they are not compared in pairs.  Instead each is listed under every value in the
+small balls around its segments: itself and, segment by segment, all values one bit away, with the other segments as
+they are.  Two fingerprints differ in at most two bits exactly if they share such a value.  A star from the smallest
+fingerprint under a value, each link verified over the complete distance, joins them with one row each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltide.llm.corpus import documents, identified, map_batches, written
@@ -56,12 +59,29 @@ def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     return map_batches(table, compute, f"doc_id {table.schema['doc_id'].dataType.simpleString()}, digest long, print long")
 
 
+def _long(bits: int) -> Column:
+    """The 64 bits as a signed number."""
+    return F.lit(bits - (1 << 64) if bits >> 63 else bits)
+
+
+def with_partners(prints: DataFrame) -> DataFrame:
+    """The distinct fingerprints that agree with another in all but `MAX_DISTANCE` segments."""
+    segments = [((1 << SEGMENT_BITS) - 1) << (s * SEGMENT_BITS) for s in range(SEGMENTS)]
+    keys = [F.col("print").bitwiseAND(_long(sum(some))) for some in combinations(segments, SEGMENTS - MAX_DISTANCE)]
+    tables = prints.select("print", F.posexplode(F.array(*keys)).alias("table", "key"))
+    shared = tables.groupBy("table", "key").agg(F.min("print").alias("least"), F.max("print").alias("most")).where("least < most")
+    return tables.join(shared, ["table", "key"]).select("print").distinct()
+
+
 def links(prints: DataFrame) -> DataFrame:
     """Pairs ``a`` > ``b`` of distinct fingerprints that connect all those within `MAX_DISTANCE` bits of each other."""
-    balls = [F.col("print")] + [F.col("print").bitwiseXOR(F.lit(1 << bit if bit < 63 else -(1 << 63))) for s in range(SEGMENTS) for bit in range(s * SEGMENT_BITS, (s + 1) * SEGMENT_BITS)]
-    index = prints.select("print", F.explode(F.array(*balls)).alias("value"))
-    tables = index.groupBy("value").agg(F.min("print").alias("b"), F.max("print").alias("last")).where("b < last")
-    linked = index.join(tables, "value").where(F.col("print") > F.col("b")).select(F.col("print").alias("a"), "b")
+    # Few bytes grow into many rows here, so they are first dealt over all tasks.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    near = written(with_partners(prints.repartition(tasks, "print")), "partners").repartition(tasks, "print")
+    balls = [F.col("print")] + [F.col("print").bitwiseXOR(_long(1 << bit)) for bit in range(SEGMENTS * SEGMENT_BITS)]
+    index = near.select("print", F.explode(F.array(*balls)).alias("value"))
+    stars = index.groupBy("value").agg(F.min("print").alias("b"), F.max("print").alias("last")).where("b < last")
+    linked = index.join(stars, "value").where(F.col("print") > F.col("b")).select(F.col("print").alias("a"), "b")
     return linked.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_DISTANCE).distinct()
 
 

@@ -28,10 +28,16 @@ NOTICES = r"(?i)\b(?:" + "|".join([
     "all rights reserved", "enable javascript", "subscribe to our", "sign up for", "click here", "skip to (?:main )?content", "share (?:this|on)",
 ]) + ")"
 NOTICE_CHARS = 200
+#: Marks that end or divide sentences, and the letters of scripts that are written without them.
+SENTENCE = r"[.!?…:;。！？؟۔।॥։።\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
+#: Lines of program code: statements with an end mark, calls and assignments.  A page with this share of them is code.
+CODE = r"[\w)\]\"'][ \t]*[;{]\s*$|\w\(.*\)|\w[ \t]+[-+*/:]?=[ \t]+\S"
+CODE_CHARS, CODE_SHARE = 200, 0.25
 #: A document keeps at least this share of its visible characters.
 MIN_KEPT = 0.5
 
-_VISIBLE = r"[\x20\x09-\x0D]+"
+#: A character that belongs to a word.
+WORD = r"[^\x20\x09-\x0D]"
 
 
 def _n(text: Column, pattern: str) -> Column:
@@ -39,13 +45,24 @@ def _n(text: Column, pattern: str) -> Column:
     return F.length(F.regexp_replace(text, pattern, ""))
 
 
-def line_fails(line: Column) -> Column:
-    """True for lines of mostly marks, menus, notices, and runs of words without any sentence punctuation."""
-    marks = _n(line, r"[\p{L}\p{M}\p{N}\s]+") > MAX_MARKS * F.length(line)
+def is_furniture(line: Column) -> Column:
+    """True for menus and notices."""
     menu = F.size(F.split(line, MENU_SEPARATOR)) >= MENU_ENTRIES
-    notice = (F.length(line) <= NOTICE_CHARS) & line.rlike(NOTICES)
-    fragment = ~line.rlike(r"[.!?…:;。！？؟।]") & (F.size(F.split(F.trim(line), SPACES)) >= 3)
-    return marks | menu | notice | fragment
+    return menu | ((F.length(line) <= NOTICE_CHARS) & line.rlike(NOTICES))
+
+
+def is_no_prose(line: Column) -> Column:
+    """True for lines of mostly marks, and runs of words without any sentence punctuation."""
+    marks = _n(line, r"[\p{L}\p{M}\p{N}\s]+") > MAX_MARKS * F.length(line)
+    return marks | (~line.rlike(SENTENCE) & (F.size(F.split(F.trim(line), SPACES)) >= 3))
+
+
+def good_lines(lines: Column) -> Column:
+    """The lines that pass, and blank ones.  Pages of code need not read like prose."""
+    blank = lambda x: ~x.rlike(WORD)
+    code = F.size(F.filter(lines, lambda x: (F.length(x) <= CODE_CHARS) & x.rlike(CODE))) >= CODE_SHARE * F.size(F.filter(lines, lambda x: x.rlike(WORD)))
+    as_code = F.filter(lines, lambda x: blank(x) | ~is_furniture(x))
+    return F.when(code, as_code).otherwise(F.filter(lines, lambda x: blank(x) | ~(is_no_prose(x) | is_furniture(x))))
 
 
 def _pairs(hashes: Column, apart: int) -> Column:
@@ -75,17 +92,17 @@ def judge(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     table = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), text.alias("text"))
     table = table.select("row", "text", F.transform(F.filter(F.split("text", SPACES), lambda w: w != ""), lambda w: F.xxhash64(w)).alias("words"), F.split("text", "\n").alias("lines"))
-    table = table.withColumn("good", F.filter("lines", lambda x: ~x.rlike(r"[^\x20\x09-\x0D]") | ~line_fails(x)))
-    table = table.withColumns({"pairs": _pairs(F.col("words"), 1), "worded": F.filter("lines", lambda x: x.rlike(r"[^\x20\x09-\x0D]"))})
+    table = table.withColumn("good", good_lines(F.col("lines")))
+    table = table.withColumns({"pairs": _pairs(F.col("words"), 1), "worded": F.filter("lines", lambda x: x.rlike(WORD))})
     table = table.withColumn("fours", _pairs(F.col("pairs"), 2))
     table = table.withColumn("windows", _pairs(F.col("fours"), 4))
     long = lambda c: c.cast("long")
     table = table.select(
-        "row", long(F.size("words")).alias("n_words"), long(_n(F.col("text"), _VISIBLE)).alias("word_chars"), long(_n(F.col("text"), "[^#*$%&|<>]+")).alias("n_symbols"),
+        "row", long(F.size("words")).alias("n_words"), long(_n(F.col("text"), SPACES)).alias("word_chars"), long(_n(F.col("text"), "[^#*$%&|<>]+")).alias("n_symbols"),
         long(F.size("worded") - F.size(F.array_distinct("worded"))).alias("n_dup_lines"),
         F.when(F.size(F.array_distinct("windows")) < F.size("windows"), repeated_words(F.col("windows"))).otherwise(F.lit(0).cast("long")).alias("n_repeat_words"),
         (F.size("good") == F.size("lines")).alias("whole"), F.array_join("good", "\n").alias("cleaned"))
-    left = F.when(F.col("whole"), F.col("word_chars")).otherwise(_n(F.col("cleaned"), _VISIBLE))
+    left = F.when(F.col("whole"), F.col("word_chars")).otherwise(_n(F.col("cleaned"), SPACES))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     return table.withColumns({"base_failed": failed, "kept": ~failed & (left >= MIN_KEPT * F.col("word_chars"))}).drop("whole")
 
