@@ -60,7 +60,9 @@ def is_no_prose(line: Column) -> Column:
 def good_lines(lines: Column) -> Column:
     """The lines that pass, and blank ones.  Pages of code need not read like prose."""
     blank = lambda x: ~x.rlike(WORD)
-    code = F.size(F.filter(lines, lambda x: (F.length(x) <= CODE_CHARS) & x.rlike(CODE))) >= CODE_SHARE * F.size(F.filter(lines, lambda x: x.rlike(WORD)))
+    # The marks are looked for first, which spares most prose the longer search.
+    is_code = lambda x: (F.length(x) <= CODE_CHARS) & x.rlike("[;{(=]") & x.rlike(CODE)
+    code = F.size(F.filter(lines, is_code)) >= CODE_SHARE * F.size(F.filter(lines, lambda x: x.rlike(WORD)))
     as_code = F.filter(lines, lambda x: blank(x) | ~is_furniture(x))
     return F.when(code, as_code).otherwise(F.filter(lines, lambda x: blank(x) | ~(is_no_prose(x) | is_furniture(x))))
 
