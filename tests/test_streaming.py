@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
 from voltide.operators.clean import clean_bars, latest_versions
-from voltide.operators.corrections import upsert_bars
+from voltide.operators.corrections import batch_folders, upsert_bars
 from voltide.plans import bars_sql as B
 from voltide.plans import evaluation_sql as E
 from voltide.plans import features_sql as FS
@@ -63,6 +63,15 @@ def test_clean_stream_resumes_after_restart(spark, sf_dir):
     assert again.count() == out.count()
 
 
+def test_small_files_share_a_batch(spark, sf_dir):
+    root = tempfile.mkdtemp(prefix="small-files-")
+    fixes = spark.read.parquet(table_path(sf_dir, "bar_corrections"))
+    fixes.repartition(6).write.parquet(f"{root}/landing")
+    out = SB.stream_clean_bars(spark, SB.typed_bars(file_stream(spark, [f"{root}/landing"])), f"{root}/table", f"{root}/checkpoint")
+    assert out.count() == clean_bars(read_raw_bars(spark, table_path(sf_dir, "bar_corrections"))).count()
+    assert len(batch_folders(spark, f"{root}/table")) == 1
+
+
 def test_replayed_batch_merges_to_same_table(spark, sf_dir):
     root = tempfile.mkdtemp(prefix="replay-")
     target = f"{root}/table"

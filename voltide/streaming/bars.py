@@ -26,9 +26,9 @@ SCORE_COLUMNS = [*SCORE_KEYS, "prediction", "probability"]
 SCORE_FROM = "2022-01-01 00:00:00"
 
 
-def landed_bars(spark: SparkSession, data_dir: str, tables=("raw_bars", "bar_corrections"), files_per_trigger: int = 1) -> DataFrame:
+def landed_bars(spark: SparkSession, data_dir: str, tables=("raw_bars", "bar_corrections")) -> DataFrame:
     """Landings of ``tables`` as one typed stream."""
-    return typed_bars(file_stream(spark, [table_path(data_dir, t) for t in tables], files_per_trigger))
+    return typed_bars(file_stream(spark, [table_path(data_dir, t) for t in tables]))
 
 
 def latest_landings(stream: DataFrame) -> DataFrame:
