@@ -100,3 +100,11 @@ def test_loss_text_comes_from_the_target_offsets(spark, monkeypatch):
     exact = chat.prefix_targets
     monkeypatch.setattr(chat, "prefix_targets", lambda stream: exact(stream).withColumn("target_start", F.col("target_start") + 1))
     assert chat.format_digest(turns).first().loss_sha256 == hashlib.sha256(b"nswerore").hexdigest()
+
+
+def test_examples_hold_their_whole_context(spark):
+    # Made-up turns.
+    turns = spark.createDataFrame([(1, 0, "user", "Question"), (1, 1, "assistant", "Answer"), (1, 2, "assistant", "More")], "conv_id long, turn long, role string, text string")
+    first, second = chat.prefix_targets(chat.format_turns(turns)).orderBy("position").collect()
+    assert first.text == "<|im_start|>user\nQuestion<|im_end|>\n<|im_start|>assistant\nAnswer<|im_end|>\n"
+    assert second.text == first.text + "<|im_start|>assistant\nMore<|im_end|>\n"
