@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from voltide.llm import attention
+from voltide.llm import attention, language_model
 from voltide.llm.corpus import documents
 from voltide.llm.language_model import score_texts
 from voltide.llm.tokens import tokenizer_file
@@ -83,3 +83,10 @@ def test_odd_texts(spark):
     assert score_texts(table.limit(0), tokenizer_file()).count() == 0
     only_held_out = spark.createDataFrame([(i, "a b", "") for i in range(30) if zlib.crc32(str(i).encode()) % 7 == 2], table.schema)
     assert {(r.n_known, r.train_tokens, r.base_score) for r in score_texts(only_held_out, tokenizer_file()).collect()} == {(0, 0, 0.0)}
+
+
+def test_large_corpora_are_trained_on_whole(monkeypatch):
+    shares = []
+    monkeypatch.setattr(language_model, "_trained", lambda rows, kind, number, state, nth, share: shares.append(share) or state)
+    language_model.trained(None, "<u2", 4, {1: 50_000_000, 2: 3})
+    assert sum(shares) == pytest.approx(1)

@@ -28,8 +28,6 @@ from voltide.llm.tokens import tokenizer_file, word_ids
 
 #: Ends each text, among the ids and among the words.
 END = 1
-#: One in so many windows is trained on.
-SHARE = 1 / 16
 #: A small corpus is gone through several times, until so many windows were trained on.
 LEAST_WINDOWS = 200_000
 ROUNDS = 4
@@ -140,7 +138,7 @@ def _trained(rows: DataFrame, kind: str, number: np.ndarray, state: attention.We
         for batch in batches:
             for packed in batch.column(0).to_pylist():
                 context, targets = attention.windows(_sequence(packed, kind, number), outside)
-                # One in so many windows is used, or each one several times.
+                # Over all rounds each window is used once, or several times in a small corpus.
                 uses = np.floor(passed + share * np.arange(len(targets) + 1))
                 passed = (passed + share * len(targets)) % 1
                 used = np.repeat(np.arange(len(targets)), np.diff(uses).astype(int))
@@ -185,7 +183,7 @@ def trained(rows: DataFrame, kind: str, vocabulary: int, counts: dict[int, int])
     number[order] = np.arange(len(order))
     weights = attention.new_weights(np.array([*[counts[i] for i in order], 1], np.float64))
     state = {f"w{k}": v for k, v in weights.items()} | {f"²{k}": np.zeros_like(v) for k, v in weights.items()}
-    share = max(SHARE, LEAST_WINDOWS * attention.STEP / max(sum(counts.values()), 1))
+    share = max(1, LEAST_WINDOWS * attention.STEP / max(sum(counts.values()), 1))
     for nth in range(ROUNDS if order else 0):
         state = _trained(rows, kind, number, state, nth, share / ROUNDS)
     return {k[1:]: v for k, v in state.items() if k[0] == "w"}, number
