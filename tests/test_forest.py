@@ -26,3 +26,24 @@ def test_same_forest_however_rows_are_dealt(spark):
     # The first tree that tries the deciding feature at its root splits it where the classes part.
     roots = [(f[0], limit[0]) for f, limit in zip(*one.levels[0])]
     assert any(f == 0 and abs(one.cuts[0][limit // 2 - 1] - 40.5) < 4 for f, limit in roots)
+
+
+def test_rows_reach_the_node_that_their_tree_leads_to():
+    rng = np.random.default_rng(5)
+    codes = rng.integers(0, 90, (3, 500)).astype(np.uint8)
+    levels = [(rng.integers(0, 3, (2, 2**i)), rng.integers(0, 90, (2, 2**i)).astype(np.uint8)) for i in range(7)]
+    rows = np.arange(0, 500, 3)
+    for depth in range(8):
+        expected = []
+        for row in rows:
+            node = 0
+            for features, limits in levels[:depth]:
+                node = 2 * node + int(codes[features[1, node], row] >= limits[1, node])
+            expected.append(node)
+        assert forest._descend(codes, rows, levels[:depth], 1).tolist() == expected
+
+
+def test_trees_draw_rows_as_often_as_with_replacement():
+    hashes = np.arange(2**16, dtype=np.uint64) << np.uint64(48)
+    times = np.bincount(forest._drawn(hashes, np.uint64(1))) / 2**16
+    assert np.allclose(times[:4], np.exp(-1) / np.array([1, 1, 2, 6]), atol=1e-4)
