@@ -383,7 +383,8 @@ def tune_baselines_job(spark: SparkSession, data_dir: str, train_end: str = TRAI
             part = models.predict(fitted[name, setting], matrix.filter(F.col("split") == split))
             part = part.withColumn("candidate", F.struct(F.lit(name).alias("model"), F.lit(setting).alias("setting")))
             preds = part if preds is None else preds.unionByName(part)
-        return _candidate_f1(preds)
+        # Counting reads the predictions more than once.
+        return _candidate_f1(write_and_read(spark, preds.select("candidate", "regime", "prediction"), output_path(spark, data_dir, "tuning_predictions"), None))
 
     validation = scores(list(fitted), "validation")
     chosen = [min((k for k in fitted if k[0] == name), key=lambda k: (-validation.get(k, 0.0), k[1])) for name in MODEL_NAMES]
