@@ -72,6 +72,27 @@ def test_small_files_share_a_batch(spark, sf_dir):
     assert len(batch_folders(spark, f"{root}/table")) == 1
 
 
+def test_feature_stream_updates_its_state_once(spark, monkeypatch):
+    """Each landing counts once in the stream's state, however often a micro-batch is used."""
+    root = tempfile.mkdtemp(prefix="state-once-")
+    # Made up for this test: 90 sessions of two tickers.
+    rows = spark.range(180).select(
+        F.col("id").alias("seq"), F.expr("timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(int(id div 2))").alias("date"), F.concat(F.lit("T"), F.col("id") % 2).alias("ticker"),
+        *[(F.col("id") % 7 + 10.0).alias(c) for c in ("open", "high", "low", "close", "adj_close")], F.col("id").alias("volume"))
+    rows.write.parquet(f"{root}/landing")
+    progress = []
+
+    def run(writer, checkpoint):
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+        progress.extend(query.recentProgress)
+
+    monkeypatch.setattr(SB, "run_to_end", run)
+    out = SB.stream_feature_updates(spark, SB.typed_bars(file_stream(spark, [f"{root}/landing"])), f"{root}/out")
+    assert out.count() == 180
+    assert sum(p["stateOperators"][0]["numRowsUpdated"] for p in progress if p["numInputRows"]) == 180
+
+
 def test_replayed_batch_merges_to_same_table(spark, sf_dir):
     root = tempfile.mkdtemp(prefix="replay-")
     target = f"{root}/table"

@@ -75,10 +75,10 @@ def stream_feature_updates(spark: SparkSession, stream: DataFrame, base: str) ->
     clean_target, feature_target = f"{base}/clean", f"{base}/features"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # Stored, since each further use of a stream's batch reads and updates the state again.
+        batch = write_and_read(spark, batch, f"{base}/landings", order_by=None)
         current = upsert_bars(spark, clean_target, batch, batch_id)
         refresh_features(spark, feature_target, current, batch, batch_id)
-        batch.unpersist()
 
     run_to_end(foreach_batch(merge, latest_landings(stream)), f"{base}/checkpoint")
     return read_keyed(spark, feature_target, BAR_KEYS)
