@@ -47,3 +47,21 @@ def test_trees_draw_rows_as_often_as_with_replacement():
     hashes = np.arange(2**16, dtype=np.uint64) << np.uint64(48)
     times = np.bincount(forest._drawn(hashes, np.uint64(1))) / 2**16
     assert np.allclose(times[:4], np.exp(-1) / np.array([1, 1, 2, 6]), atol=1e-4)
+
+
+def test_shared_tests_lead_rows_to_the_same_nodes():
+    """Levels that go through bits and deeper ones that look rows up give the same as one row after another; a limit above all codes keeps rows on the left."""
+    rng, classes, width, depth = np.random.default_rng(5), 3, 4, forest._COMPARED + 2
+    codes = (rng.integers(0, forest.BINS, (width, 1_001)) * classes + rng.integers(0, classes, 1_001)).astype(np.uint8)
+    levels = []
+    for level in range(depth):
+        limits = (rng.integers(1, forest.BINS, (1, 2**level)) * classes).astype(np.uint8)
+        levels.append((rng.integers(0, width, (1, 2**level)), np.where(rng.random((1, 2**level)) < 0.1, 255, limits).astype(np.uint8)))
+    rows, want = np.arange(0, 1_001, 2), []
+    for row in rows:
+        node = 0
+        for features, limits in levels:
+            node = 2 * node + int(codes[features[0, node], row] >= limits[0, node])
+        want.append(node)
+    got = forest._descend(codes, rows, levels, 0, forest._tests(codes, classes), forest._chosen_tests(levels, classes))
+    assert got.tolist() == want
