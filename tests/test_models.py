@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import tempfile
+import threading
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from voltide.operators import metrics, models
 from voltide.plans import baselines
+from voltide.settings import MODEL_FEATURES
 
 WIDTH = 4
 NAMES = ["a", "b", "c", "d"]
@@ -137,3 +139,20 @@ def test_refit_promotes_the_better_version(spark, monkeypatch, tmp_path):
         promoted = models.load_model(f"{tmp_path}/{name}")
         assert (promoted.uid == before[name]) == saved["promoted"]
         assert models.load_model(baselines.model_dir(spark, data, name)).uid == before[name]
+
+
+def test_feature_sets_are_fitted_at_the_same_time(spark, monkeypatch):
+    rows = [(split, [float(i) for i in range(len(MODEL_FEATURES))]) for split in ("train", "train", "test")]
+    matrix = spark.createDataFrame(rows, "split string, features array<double>")
+    both = threading.Barrier(2, timeout=10)
+
+    def fit(part, width):
+        both.wait()
+        return width
+
+    monkeypatch.setattr(baselines, "model_matrix", lambda spark, data_dir: matrix)
+    monkeypatch.setattr(baselines, "fit_both", fit)
+    monkeypatch.setattr(baselines, "evaluate_period", lambda fitted, part: part.select(
+        F.lit("rf").alias("model"), *[F.size("features").cast("double").alias(c) for c in ("f1_macro", "accuracy", "roc_auc")]))
+    found = {r.feature_set: r for r in baselines.baselines_by_feature_set_job(spark, "unused").collect()}
+    assert {k: (len(r.feature_cols), r.accuracy, r.train_size, r.test_size) for k, r in found.items()} == {"bars_and_index": (13, 13.0, 2, 1), "bars": (8, 8.0, 2, 1)}

@@ -399,16 +399,25 @@ FEATURE_SETS = {"bars_and_index": MODEL_FEATURES, "bars": [f for f in MODEL_FEAT
 
 
 def baselines_by_feature_set_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both baselines fitted and scored with and without the market-index features, on the same rows."""
+    """Both baselines fitted and scored with and without the market-index features, on the same rows.
+
+    The sets are independent, so their fits are submitted as concurrent Spark jobs.
+    """
     matrix = model_matrix(spark, data_dir)
     sizes = {r["split"]: r["n"] for r in matrix.groupBy("split").agg(F.count("*").alias("n")).collect()}
-    out = None
-    for name, chosen in FEATURE_SETS.items():
+
+    def scores(name: str) -> DataFrame:
+        chosen = FEATURE_SETS[name]
         part = matrix.withColumn("features", F.array(*[F.col("features")[MODEL_FEATURES.index(f)] for f in chosen]))
-        scores = evaluate_period(fit_both(part, len(chosen)), _test_rows(part)).select(
+        return evaluate_period(fit_both(part, len(chosen)), _test_rows(part)).select(
             F.lit(name).alias("feature_set"), "model", F.array(*[F.lit(f) for f in chosen]).alias("feature_cols"),
             *[F.lit(sizes.get(s, 0)).cast("bigint").alias(f"{s}_size") for s in ("train", "test")], "f1_macro", "accuracy", "roc_auc")
-        out = scores if out is None else out.unionByName(scores)
+
+    with ThreadPoolExecutor(max_workers=len(FEATURE_SETS)) as pool:
+        parts = list(pool.map(scores, FEATURE_SETS))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
 
 
